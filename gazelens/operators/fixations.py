@@ -30,3 +30,26 @@ def widen_position(fixations: DataFrame) -> DataFrame:
     return fixations.withColumn("x", F.col("x").cast("double")).withColumn(
         "y", F.col("y").cast("double")
     )
+
+
+TRANSLATED_COLUMNS = ("log_partition", "log_offset", "ts_ms", "x", "y", "pupil_size", "duration_ms", "aoi")
+
+
+def translate(
+    fixations: DataFrame,
+    index,
+    keep=(),
+    min_duration_ms: float = MIN_DURATION_MS,
+    with_layout: bool = False,
+) -> DataFrame:
+    """Translated fixations: kept by duration, widened, with their area.
+
+    ``index`` is a ``RegionIndex``; ``keep`` names extra columns to carry.
+    Works on batch and streaming DataFrames alike.
+    """
+    base = content_filter(
+        duration_filter(fixations, min_duration_ms), keep=("log_partition", "log_offset", *keep)
+    )
+    located = widen_position(index.assign(base))
+    cols = [*TRANSLATED_COLUMNS, *keep] + (["layout", "region_id"] if with_layout else [])
+    return located.select(*cols)

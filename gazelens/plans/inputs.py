@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazelens.operators.aoi import RegionIndex
-from gazelens.operators.fixations import content_filter, duration_filter, widen_position
+from gazelens.operators.fixations import duration_filter, translate
 from gazelens.operators.records import (
     CLICK_COLUMNS,
     FIXATION_COLUMNS,
@@ -49,7 +49,6 @@ TOPIC_TABLES = {
     ROUTED_TOPIC: ROUTED_TABLE,
 }
 
-TRANSLATED = ("log_partition", "log_offset", "ts_ms", "x", "y", "pupil_size", "duration_ms", "aoi")
 
 
 def envelope(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -135,13 +134,7 @@ def translated(
     example ``log_time`` or ``participant``).
     """
     index = index or region_index(spark, tables_dir)
-    base = content_filter(
-        kept_fixations(spark, tables_dir, keep, min_duration_ms),
-        keep=("log_partition", "log_offset", *keep),
-    )
-    located = index.assign(base)
-    cols = [*TRANSLATED, *keep] + (["layout", "region_id"] if with_layout else [])
-    return widen_position(located).select(*cols)
+    return translate(fixations(spark, tables_dir, keep), index, keep, min_duration_ms, with_layout)
 
 
 def topic_events(spark, tables_dir) -> DataFrame:

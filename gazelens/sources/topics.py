@@ -25,11 +25,23 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def _read(spark: SparkSession, path: str, schema, streaming: bool, max_files_per_trigger: int | None):
     if streaming:
         reader = spark.readStream.schema(schema)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if _is_file(spark, path):
+            # A file stream watches a folder; a single table file is watched
+            # through its folder with a filter on its name.
+            folder, name = path.rstrip("/").rsplit("/", 1)
+            return reader.option("pathGlobFilter", name).parquet(folder)
         return reader.parquet(path)
     return spark.read.schema(schema).parquet(path)
 
