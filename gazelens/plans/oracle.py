@@ -41,10 +41,10 @@ WHERE r.rn = 1
 
 # The three per-area tables as their changelogs leave them.
 STORE_CHANGELOG_RESTORE_SQL = """
-WITH latest AS (
-  SELECT topic, log_partition, record_key, arg_max(payload, log_offset) AS payload
-  FROM (SELECT DISTINCT topic, log_partition, log_offset, record_key, payload FROM store_changelog)
-  GROUP BY topic, log_partition, record_key),
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY topic, log_partition, record_key ORDER BY log_offset DESC) AS rn
+  FROM (SELECT DISTINCT topic, log_partition, log_offset, record_key, payload FROM store_changelog)),
+latest AS (SELECT topic, log_partition, record_key, payload FROM ranked WHERE rn = 1),
 live AS (
   SELECT regexp_extract(topic, '^[^-]+-(.*)-changelog$', 1) AS store,
          decode(record_key) AS aoi, payload
