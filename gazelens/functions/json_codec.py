@@ -77,27 +77,27 @@ def _is_finite(d: Column) -> Column:
     return ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
 
 
-def _integral(raw: Column, kind: str) -> tuple[Column, Column]:
-    """Value and status of a long or int member given as raw text."""
+def _integral(raw: Column, exact: Column, dbl: Column, kind: str) -> tuple[Column, Column]:
+    """Value and status of a long or int member from its precomputed casts."""
     target = "bigint" if kind == "long" else "int"
     lo, hi = (_LONG_MIN, _LONG_MAX) if kind == "long" else (_INT_MIN, _INT_MAX)
-    exact = raw.try_cast(target)
-    dbl = raw.try_cast("double")
-    whole = dbl.isNotNull() & _is_finite(dbl) & ((dbl % 1) == 0) & (dbl >= lo) & (dbl < hi)
-    value = F.coalesce(exact, F.when(whole, dbl.cast(target)))
-    infinite = raw.isin(*_INF_TOKENS) | (dbl.isNotNull() & ~F.isnan(dbl) & ~_is_finite(dbl))
+    whole = _is_finite(dbl) & ((dbl % 1) == 0) & (dbl >= lo) & (dbl < hi)
+    value = F.when(raw.isNull(), F.lit(0).cast(target)).otherwise(
+        F.coalesce(exact, F.when(whole, dbl.cast(target)))
+    )
+    infinite = raw.isin(*_INF_TOKENS) | (~F.isnan(dbl) & ~_is_finite(dbl))
     status = (
-        F.when(raw.isNull(), F.lit(None))
-        .when(value.isNotNull(), F.lit(None))
-        .when(infinite, F.lit(NON_FINITE))
+        F.when(raw.isNull() | exact.isNotNull() | F.coalesce(whole, F.lit(False)), F.lit(None))
+        .when(F.coalesce(infinite, F.lit(False)), F.lit(NON_FINITE))
         .otherwise(F.lit(BAD_VALUE))
     )
-    return F.when(raw.isNull(), F.lit(0).cast(target)).otherwise(value), status
+    return value, status
 
 
-def _floating(raw: Column) -> tuple[Column, Column]:
-    dbl = F.when(raw == _NAN_TOKEN, F.lit(float("nan"))).otherwise(raw.try_cast("double"))
-    infinite = raw.isin(*_INF_TOKENS) | (dbl.isNotNull() & ~F.isnan(dbl) & ~_is_finite(dbl))
+def _floating(raw: Column, dbl: Column) -> tuple[Column, Column]:
+    """Value and status of a double member from its precomputed cast."""
+    infinite = raw.isin(*_INF_TOKENS) | (~F.isnan(dbl) & ~_is_finite(dbl))
+    infinite = F.coalesce(infinite, F.lit(False))
     status = (
         F.when(raw.isNull(), F.lit(None))
         .when(infinite, F.lit(NON_FINITE))
@@ -157,23 +157,44 @@ def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> Data
     out = out.select("*", F.explode(F.array(F.struct(*checks))).alias(extra))
     ex = F.col(extra)
 
-    # Stage the work so that no expression tree is copied into another:
-    # per-member values and statuses, then the record's reason, then output.
-    members = []
+    # Stage the work so that every cast is computed once and each projection
+    # stays small enough for the JIT: raw texts and casts, then per-member
+    # values and statuses, then the record's reason, then the output.
+    casts = []
     for f in fields:
         raw = obj[f.wire]
+        casts.append(raw.alias(f"__r_{f.column}"))
         if f.kind in ("long", "int"):
-            v, st = _integral(raw, f.kind)
+            target = "bigint" if f.kind == "long" else "int"
+            casts += [raw.try_cast(target).alias(f"__e_{f.column}"), raw.try_cast("double").alias(f"__d_{f.column}")]
         elif f.kind == "double":
-            v, st = _floating(raw)
+            casts.append(
+                F.when(raw == _NAN_TOKEN, F.lit(float("nan"))).otherwise(raw.try_cast("double")).alias(f"__d_{f.column}")
+            )
         else:
-            v, st = _text(raw, ex[f"structured_{f.wire}"])
-        members += [v.alias(f"__v_{f.column}"), st.alias(f"__s_{f.column}")]
+            casts.append(ex[f"structured_{f.wire}"].alias(f"__x_{f.column}"))
     out = out.select(
         *[F.col(c) for c in df.columns],
         corrupt.alias("__corrupt"),
         obj.isNull().alias("__no_object"),
         ex["shape_ok"].alias("__shape_ok"),
+        *casts,
+    )
+    members = []
+    for f in fields:
+        raw = F.col(f"__r_{f.column}")
+        if f.kind in ("long", "int"):
+            v, st = _integral(raw, F.col(f"__e_{f.column}"), F.col(f"__d_{f.column}"), f.kind)
+        elif f.kind == "double":
+            v, st = _floating(raw, F.col(f"__d_{f.column}"))
+        else:
+            v, st = _text(raw, F.col(f"__x_{f.column}"))
+        members += [v.alias(f"__v_{f.column}"), st.alias(f"__s_{f.column}")]
+    out = out.select(
+        *[F.col(c) for c in df.columns],
+        "__corrupt",
+        "__no_object",
+        "__shape_ok",
         *members,
     )
 

@@ -47,13 +47,13 @@ def after_resume_position(records: DataFrame, positions: DataFrame, group_id: st
     """Records at or after the group's committed offset in their partition.
 
     Partitions without a commit are read from the earliest offset.  The
-    positions table has one row per partition of one topic, so it is shipped
-    to every task instead of shuffling the records.
+    positions table has one row per partition of one topic; adaptive
+    execution ships it to the tasks when its measured size is small.
     """
     starts = positions.where((F.col("group_id") == group_id) & (F.col("topic") == topic)).select(
         "log_partition", F.col("committed_offset").alias("__start")
     )
-    joined = records.join(F.broadcast(starts), "log_partition", "left")
+    joined = records.join(starts, "log_partition", "left")
     return joined.where(
         F.col("__start").isNull() | (F.col("log_offset") >= F.col("__start"))
     ).drop("__start")
