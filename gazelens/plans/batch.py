@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gazelens.functions.avro_codec import with_avro_frames, with_decoded_frames
 from gazelens.operators import changelog as history
-from gazelens.operators import consumer, stats, store
+from gazelens.operators import consumer, sequences, stats, store
 from gazelens.operators.aoi import uniform_aoi
 from gazelens.operators.fixations import content_filter as project_content
 from gazelens.operators.records import (
@@ -22,6 +22,7 @@ from gazelens.operators.records import (
 )
 from gazelens.operators.routing import load_label as label_of, report_line, route
 from gazelens.plans import inputs
+from gazelens.plans.materialize import materialized
 from gazelens.plans.inputs import ROUTED_TABLE, TOPIC_TABLES
 from gazelens.schemas import (
     CLICK_COUNT_STORE,
@@ -363,34 +364,63 @@ def store_changelog_restore(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ history replay
-def _arrival_width(spark, tables_dir, *tables) -> int:
-    env = None
-    for t in tables:
-        e = inputs.envelope(spark, tables_dir, t).select("log_time")
-        env = e if env is None else env.unionByName(e)
-    return history.bucket_width_us(env)
+# The replay reads its input twice (bucket totals and running rows), so the
+# narrow input rows are materialised once instead of decoding twice.
 
 
 def stats_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each area's fixation statistics after every arriving fixation."""
-    width = _arrival_width(spark, tables_dir, inputs.FIXATION_TABLE)
-    t = inputs.translated(spark, tables_dir, keep=("log_time",))
-    return history.stats_history(t, width_us=width)
+    t = materialized(
+        inputs.translated(spark, tables_dir, keep=("log_time",)).select(
+            "log_partition", "log_offset", "log_time", "aoi", "duration_ms"
+        )
+    )
+    return history.stats_history(t)
 
 
 def click_count_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each area's click count after every arriving click."""
-    width = _arrival_width(spark, tables_dir, inputs.CLICK_TABLE)
-    return history.click_history(inputs.clicks(spark, tables_dir, keep=("log_time",)), width_us=width)
+    c = materialized(
+        inputs.clicks(spark, tables_dir, keep=("log_time",))
+        .where(F.col("aoi").isNotNull())
+        .select("log_partition", "log_offset", "log_time", "aoi")
+    )
+    return history.click_history(c)
 
 
 def fixation_click_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The joined row each arriving fixation or click produced."""
-    width = _arrival_width(spark, tables_dir, inputs.FIXATION_TABLE, inputs.CLICK_TABLE)
-    return history.joined_history(
-        inputs.translated(spark, tables_dir, keep=("log_time",)),
-        inputs.clicks(spark, tables_dir, keep=("log_time",)),
-        width_us=width,
+    merged = materialized(
+        history.arrival_merge(
+            inputs.translated(spark, tables_dir, keep=("log_time",)),
+            inputs.clicks(spark, tables_dir, keep=("log_time",)),
+        )
+    )
+    return history.joined_history_of_merged(merged)
+
+
+# ------------------------------------------------------------ gaze sequences
+def _sequence_input(spark, tables_dir) -> DataFrame:
+    # Read twice by the sequence operator (bucket ends and the rows), so the
+    # narrow rows are materialised once.
+    return materialized(
+        inputs.translated(spark, tables_dir, keep=("participant",)).select(
+            "participant", "ts_ms", "log_partition", "log_offset", "aoi", "duration_ms"
+        )
+    )
+
+
+def aoi_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consecutive fixation pairs per participant, by (from area, to area)."""
+    return sequences.transitions(_sequence_input(spark, tables_dir)).select(
+        "participant", "from_aoi", "to_aoi", "fixation_pairs"
+    )
+
+
+def aoi_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area: visits, fixations, dwell time and mean dwell per visit."""
+    return sequences.visits(_sequence_input(spark, tables_dir)).select(
+        "aoi", "visits", "fixation_count", "dwell_ms", "avg_visit_dwell_ms"
     )
 
 
