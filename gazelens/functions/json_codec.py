@@ -13,7 +13,7 @@ The decoder follows the rules of the producers' original reader:
 A record is *bad* when its payload is null or empty, is not valid JSON, is
 not a JSON object, holds a value that cannot be converted, or holds an
 infinite number.  Bad records are not dropped silently: the decoder returns a
-``reason`` column and ``split_decoded`` separates good rows from a quarantine.
+``reason`` column, so callers keep good rows and set the others aside.
 
 Everything is expressed with Spark's JSON reader and built-in expressions,
 so decoding stays inside whole-stage code generation on batch and stream.
@@ -221,15 +221,6 @@ def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> Data
     )
 
 
-def split_decoded(decoded: DataFrame, columns) -> tuple[DataFrame, DataFrame]:
-    """Good rows (given columns) and quarantined rows (id, reason, payload)."""
-    good = decoded.where(F.col("reason").isNull()).select(*columns)
-    bad = decoded.where(F.col("reason").isNotNull()).select(
-        "log_partition", "log_offset", "reason", "payload"
-    )
-    return good, bad
-
-
 # ---------------------------------------------------------------- encoding
 
 _NUMBER_TOKENS = ("NaN", "Infinity", "-Infinity")

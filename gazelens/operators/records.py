@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gazelens.functions.json_codec import decode_payloads, encode_json
 from gazelens.schemas import CLICK_FIELDS, FIXATION_FIELDS
@@ -27,26 +26,6 @@ def decode_click_topic(envelope: DataFrame) -> DataFrame:
     return decode_payloads(envelope, CLICK_FIELDS)
 
 
-def good_records(decoded: DataFrame, columns, keep=()) -> DataFrame:
-    """Rows that decoded cleanly, with ``columns`` plus any ``keep`` columns."""
-    return decoded.where(F.col("reason").isNull()).select(*columns, *keep)
-
-
-def quarantined_records(decoded: DataFrame) -> DataFrame:
-    """Rows that could not be decoded, with the first reason that applies."""
-    return decoded.where(F.col("reason").isNotNull()).select(
-        "log_partition", "log_offset", "reason", "payload"
-    )
-
-
-def fixation_records(envelope: DataFrame, keep=()) -> DataFrame:
-    return good_records(decode_fixation_topic(envelope), FIXATION_COLUMNS, keep)
-
-
-def click_records(envelope: DataFrame, keep=()) -> DataFrame:
-    return good_records(decode_click_topic(envelope), CLICK_COLUMNS, keep)
-
-
 def fixation_json(fixations: DataFrame) -> DataFrame:
     """Fixations re-encoded with wire names, one JSON text per record."""
     return fixations.select(

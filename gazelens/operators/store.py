@@ -17,10 +17,6 @@ _JSON_READ = {"allowNonNumericNumbers": "true"}
 _NON_FINITE = '"(TotalFixationDuration|AverageFixationDuration)":"(NaN|Infinity|-Infinity)"'
 
 
-def changelog_topic(store: str, app_id: str = "gazeflow") -> str:
-    return f"{app_id}-{store}-changelog"
-
-
 def store_of_topic(topic: Column) -> Column:
     """Store name: the topic text between the application id and ``-changelog``."""
     return F.regexp_extract(topic, r"^[^-]+-(.*)-changelog$", 1)

@@ -25,7 +25,6 @@ from gazelens.plans import inputs
 from gazelens.plans.materialize import materialized
 from gazelens.plans.inputs import ROUTED_TABLE, TOPIC_TABLES
 from gazelens.schemas import (
-    CLICK_COUNT_STORE,
     FIXATION_CLICK_STORE,
     FIXATION_STATS_STORE,
     HIGH_LOAD_KEY,
@@ -423,5 +422,3 @@ def aoi_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
         "aoi", "visits", "fixation_count", "dwell_ms", "avg_visit_dwell_ms"
     )
 
-
-STORES = (FIXATION_STATS_STORE, CLICK_COUNT_STORE, FIXATION_CLICK_STORE)

@@ -282,6 +282,3 @@ def gaze_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = read_latest(spark, f"{run}/snapshots", SNAPSHOT_SCHEMA)
     return _store(snap, FIXATION_CLICK_STORE, JOINED_COLUMNS)
 
-
-def routed_quarantine(spark: SparkSession, run_out: str) -> DataFrame:
-    return read_all_batches(spark, f"{run_out}/quarantine", QUARANTINE_SCHEMA)

@@ -160,7 +160,3 @@ _SPARK_TYPES = {
 def spark_type(kind: str) -> T.DataType:
     return _SPARK_TYPES[kind]
 
-
-def record_schema(fields) -> T.StructType:
-    """Typed schema of decoded records with the given wire fields."""
-    return T.StructType([T.StructField(f.column, spark_type(f.kind)) for f in fields])
