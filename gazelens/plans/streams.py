@@ -282,3 +282,44 @@ def gaze_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     snap = read_latest(spark, f"{run}/snapshots", SNAPSHOT_SCHEMA)
     return _store(snap, FIXATION_CLICK_STORE, JOINED_COLUMNS)
 
+
+
+MINUTE_STATS_SCHEMA = T.StructType(
+    [
+        T.StructField("aoi", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("fixation_count", T.LongType()),
+        T.StructField("total_duration_ms", T.DoubleType()),
+        T.StructField("avg_duration_ms", T.DoubleType()),
+    ]
+)
+MINUTE_CLICKS_SCHEMA = T.StructType(
+    [
+        T.StructField("aoi", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("click_count", T.LongType()),
+    ]
+)
+
+
+def stream_aoi_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-area, per-minute fixation statistics kept by a streaming job."""
+    run = new_run_dir(spark, "stream_aoi_minute_stats")
+    index = inputs.region_index(spark, tables_dir)
+    _finish(
+        jobs.start_minute_activity_job(
+            spark, index, f"{run}/snapshots", f"{run}/checkpoint", fixation_path=_paths(tables_dir)[0]
+        )
+    )
+    return read_latest(spark, f"{run}/snapshots", MINUTE_STATS_SCHEMA)
+
+
+def stream_click_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-area, per-minute click counts kept by a streaming job."""
+    run = new_run_dir(spark, "stream_click_minute_counts")
+    _finish(
+        jobs.start_minute_activity_job(
+            spark, None, f"{run}/snapshots", f"{run}/checkpoint", click_path=_paths(tables_dir)[1]
+        )
+    )
+    return read_latest(spark, f"{run}/snapshots", MINUTE_CLICKS_SCHEMA)

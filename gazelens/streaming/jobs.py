@@ -359,3 +359,46 @@ def start_publish_job(
         F.col("json").alias("value"),
     )
     return _start(out, checkpoint, trigger, path=out_path)
+
+
+# ------------------------------------------------------------------ activity over time
+def start_minute_activity_job(
+    spark: SparkSession,
+    index: RegionIndex | None,
+    snapshot_root: str,
+    checkpoint: str,
+    *,
+    fixation_path: str | None = None,
+    click_path: str | None = None,
+    trigger=None,
+    max_files_per_trigger=None,
+    dedupe_watermark=None,
+    keep_snapshots: int = 3,
+) -> StreamingQuery:
+    """Per area and minute of event time: fixation statistics or clicks.
+
+    Late records update the window of their own event time however late they
+    arrive, so no event-time watermark drops them; the state holds one row
+    per (area, minute) seen, which grows with elapsed time, not with volume.
+    Exactly one of ``fixation_path`` and ``click_path`` is given.
+    """
+    from gazelens.operators.stats import click_count, fixation_stats, minute_window
+
+    if fixation_path:
+        fx = decoded_fixation_stream(spark, fixation_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark)
+        live = fixation_stats(
+            translate(_good(fx), index).withColumn("window_start", minute_window()), keys=("aoi", "window_start")
+        )
+        publish = SnapshotPublisher(
+            snapshot_root,
+            transform=lambda b: b.select(
+                "aoi", "window_start", "fixation_count", "total_duration_ms",
+                (F.col("total_duration_ms") / F.col("fixation_count")).alias("avg_duration_ms"),
+            ),
+            keep=keep_snapshots,
+        )
+    else:
+        ck = decoded_click_stream(spark, click_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark)
+        live = click_count(_good(ck).withColumn("window_start", minute_window()), keys=("aoi", "window_start"))
+        publish = SnapshotPublisher(snapshot_root, keep=keep_snapshots)
+    return _start(live, checkpoint, trigger, handler=publish, mode="complete")

@@ -148,3 +148,18 @@ def test_stream_equals_batch(spark, topics):
     for k in streamed:
         assert streamed[k][0] == batched[k][0] and streamed[k][3] == batched[k][3]
         assert math.isclose(streamed[k][1], batched[k][1])
+
+
+def test_minute_windows_stream_equals_batch(spark, small_tables):
+    from gazelens.plans import batch, streams
+
+    for live, batched in (
+        (streams.stream_aoi_minute_stats, batch.aoi_minute_stats),
+        (streams.stream_click_minute_counts, batch.click_minute_counts),
+    ):
+        a = live(spark, small_tables)
+        b = batched(spark, small_tables)
+        key = ["aoi", "window_start"]
+        count = [c for c in a.columns if c.endswith("_count")][0]
+        assert a.count() == b.count()
+        assert a.select(*key, count).exceptAll(b.select(*key, count)).count() == 0
