@@ -32,18 +32,10 @@ MAX_BROADCAST_LAYOUTS = 100_000
 _PACKED = "__regions"
 
 
-def _region_struct() -> Column:
-    return F.struct(
-        F.unix_millis("valid_from").alias("vf"),
-        F.col("layout"),
-        F.col("priority"),
-        F.col("region_id"),
-        F.col("aoi"),
-        F.col("x0"),
-        F.col("x1"),
-        F.col("y0"),
-        F.col("y1"),
-    )
+# Up to this many layouts, or regions per layout, the per-row lookup is
+# unrolled into CASE expressions compiled by whole-stage code generation;
+# beyond it a higher-order ``filter`` over the packed array is used.
+MAX_UNROLLED = 32
 
 
 class RegionIndex:
@@ -59,7 +51,19 @@ class RegionIndex:
         self.regions = regions
         self.cell_px = cell_px
         # The size check is what allows shipping the table to every task.
-        self.region_count = regions.count()
+        sizes = (
+            regions.groupBy("valid_from", "layout")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("regions"),
+                F.count(F.lit(1)).alias("layouts"),
+                F.coalesce(F.max("n"), F.lit(0)).alias("widest"),
+            )
+            .first()
+        )
+        self.region_count = int(sizes["regions"])
+        self.layout_count = int(sizes["layouts"])
+        self.widest_layout = int(sizes["widest"])
         self.broadcast = self.region_count <= max_broadcast_regions
 
     def assign(
@@ -76,43 +80,58 @@ class RegionIndex:
         return self._assign_grid(df, ts, x, y, list(id_cols))
 
     # -- small table: one packed row per task, no shuffle ---------------------
-    def _assign_packed(self, df: DataFrame, ts: str, x: str, y: str) -> DataFrame:
-        packed = self.regions.agg(F.collect_list(_region_struct()).alias(_PACKED))
-        t, px, py = F.col(ts), F.col(x), F.col(y)
-        joined = df.join(F.broadcast(packed), how="cross")
-        in_force = F.array_max(
-            F.transform(
-                F.filter(_PACKED, lambda r: r["vf"] <= t),
-                lambda r: F.struct(r["vf"].alias("vf"), r["layout"].alias("layout")),
-            )
+    def _packed(self) -> DataFrame:
+        """One row: layout periods in time order, each with its regions in
+        resolution order (higher priority first, then smaller id)."""
+        per_layout = self.regions.groupBy(F.unix_millis("valid_from").alias("vf"), "layout").agg(
+            F.sort_array(
+                F.collect_list(
+                    F.struct(
+                        (-F.col("priority")).alias("rank"),
+                        F.col("region_id"),
+                        F.col("aoi"),
+                        F.col("x0"),
+                        F.col("x1"),
+                        F.col("y0"),
+                        F.col("y1"),
+                    )
+                )
+            ).alias("regions")
         )
-        joined = joined.withColumn("__in_force", in_force)
-        lay = F.col("__in_force")
-        hits = F.filter(
-            _PACKED,
-            lambda r: (r["vf"] == lay["vf"])
-            & (r["layout"] == lay["layout"])
-            & (r["x0"] <= px)
-            & (px < r["x1"])
-            & (r["y0"] <= py)
-            & (py < r["y1"]),
-        )
-        best = F.array_min(
-            F.transform(
-                hits,
-                lambda r: F.struct(
-                    (-r["priority"]).alias("rank"),
-                    r["region_id"].alias("region_id"),
-                    r["aoi"].alias("aoi"),
-                ),
-            )
+        # A layout applies until the next one starts; of layouts starting at
+        # the same instant the last in name order is the one in force.
+        periods = per_layout.withColumn("vt", F.lead("vf").over(Window.orderBy("vf", "layout")))
+        return periods.agg(
+            F.sort_array(F.collect_list(F.struct("vf", "layout", "vt", "regions"))).alias(_PACKED)
         )
+
+    def _assign_packed(self, df: DataFrame, ts: str, x: str, y: str) -> DataFrame:
+        t, px, py = F.col(ts), F.col(x), F.col(y)
+
+        def in_period(p):
+            return (p["vf"] <= t) & (p["vt"].isNull() | (t < p["vt"]))
+
+        def contains(r):
+            return (r["x0"] <= px) & (px < r["x1"]) & (r["y0"] <= py) & (py < r["y1"])
+
+        def first_match(arr, pred, n):
+            if 0 < n <= MAX_UNROLLED:
+                out = F.when(pred(F.get(arr, 0)), F.get(arr, 0))
+                for i in range(1, n):
+                    e = F.get(arr, i)
+                    out = out.when(pred(e), e)
+                return out
+            return F.get(F.filter(arr, pred), 0)
+
+        joined = df.join(F.broadcast(self._packed()), how="cross")
+        joined = joined.withColumn("__period", first_match(F.col(_PACKED), in_period, self.layout_count))
+        best = first_match(F.col("__period")["regions"], contains, self.widest_layout)
         return (
             joined.withColumn("__best", best)
-            .withColumn("layout", lay["layout"])
+            .withColumn("layout", F.col("__period")["layout"])
             .withColumn("region_id", F.col("__best")["region_id"])
             .withColumn("aoi", F.coalesce(F.col("__best")["aoi"], F.lit(UNASSIGNED)))
-            .drop(_PACKED, "__in_force", "__best")
+            .drop(_PACKED, "__period", "__best")
         )
 
     # -- large table: equi-join on grid cells, then best region per record ----

@@ -78,3 +78,24 @@ def test_uniform_aoi_is_md5_based(spark):
     names = ["BEST_SELLERS", "NEW_ARRIVALS", "TRENDING_COLLECTIONS", "CUSTOMER_REVIEWS", "SPECIAL_OFFERS"]
     assert got[1] == names[h % 5]
     assert df.select(uniform_aoi().alias("a")).where(F.col("a").isNull()).count() == 0
+
+
+def test_lambda_lookup_agrees(spark, monkeypatch):
+    import gazelens.operators.aoi as aoi
+
+    monkeypatch.setattr(aoi, "MAX_UNROLLED", 0)
+    _check(RegionIndex(_regions(spark)).assign(_points(spark)).collect())
+
+
+def test_same_start_layouts_and_empty_table(spark):
+    rows = [
+        (1, "a", "BEST_SELLERS", 0, 100, 0, 100, 1, T1),
+        (2, "b", "NEW_ARRIVALS", 0, 100, 0, 100, 1, T1),
+    ]
+    index = RegionIndex(spark.createDataFrame(rows, SCREEN_REGIONS_SCHEMA))
+    pts = spark.createDataFrame([(0, 1, _ms(T1), 5, 5)], "log_partition int, log_offset long, ts_ms long, x int, y int")
+    r = index.assign(pts).first()
+    assert (r.layout, r.aoi) == ("b", "NEW_ARRIVALS")
+    empty = RegionIndex(spark.createDataFrame([], SCREEN_REGIONS_SCHEMA))
+    r = empty.assign(pts).first()
+    assert (r.layout, r.region_id, r.aoi) == (None, None, "UNASSIGNED")
