@@ -39,6 +39,7 @@ from gazelens.schemas import (
     FIXATION_STATS_STORE,
     FIXATION_TOPIC,
     RECORD_ID,
+    ROUTED_TOPIC,
 )
 from gazelens.sources.topics import read_topic
 from gazelens.streaming.snapshots import BatchFanOut, SnapshotPublisher
@@ -55,16 +56,24 @@ def distinct_stream(df: DataFrame, keys=RECORD_ID, dedupe_watermark: str | None
     return df.dropDuplicates(list(keys))
 
 
+def topic_stream(spark, source, max_files_per_trigger=None) -> DataFrame:
+    """An envelope stream: ``source`` is a topic folder or an envelope
+    streaming DataFrame (for example from ``read_kafka_topic``)."""
+    if isinstance(source, DataFrame):
+        return source
+    return read_topic(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
+
+
 def decoded_fixation_stream(spark, path, *, max_files_per_trigger=None, dedupe_watermark=None) -> DataFrame:
     """Distinct fixation records of a topic stream, decoded, with ``reason``."""
-    env = read_topic(spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    env = topic_stream(spark, path, max_files_per_trigger)
     cols = (*FIXATION_COLUMNS, "log_time", "reason", "payload")
     return distinct_stream(decode_fixation_topic(env).select(*cols), RECORD_ID, dedupe_watermark)
 
 
 def decoded_click_stream(spark, path, *, max_files_per_trigger=None, dedupe_watermark=None) -> DataFrame:
     """Distinct click records of a topic stream, decoded, with ``reason``."""
-    env = read_topic(spark, path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    env = topic_stream(spark, path, max_files_per_trigger)
     cols = (*CLICK_COLUMNS, "log_time", "reason", "payload")
     return distinct_stream(decode_click_topic(env).select(*cols), RECORD_ID, dedupe_watermark)
 
@@ -126,7 +135,7 @@ def start_routed_source_job(
     The stream starts at the earliest offset of every partition; its position
     is kept in the checkpoint, so a restart resumes after the last batch.
     """
-    env = read_topic(spark, routed_path, streaming=True, max_files_per_trigger=max_files_per_trigger)
+    env = topic_stream(spark, routed_path, max_files_per_trigger)
     stream = distinct_stream(env)
 
     def records(b):
@@ -191,6 +200,32 @@ def kafka_frame(routed: DataFrame, topic: str) -> DataFrame:
     )
 
 
+def start_kafka_routing_job(
+    spark: SparkSession,
+    fixations,
+    index: RegionIndex,
+    bootstrap_servers: str,
+    checkpoint: str,
+    *,
+    topic: str = ROUTED_TOPIC,
+    schema_id: int = DEFAULT_SCHEMA_ID,
+    trigger=None,
+    dedupe_watermark=None,
+) -> StreamingQuery:
+    """The routing job writing straight to a Kafka topic, partition chosen
+    per record.  Needs the Spark Kafka connector; the Kafka sink is
+    at-least-once, so consumers should tolerate a replayed batch."""
+    stream = decoded_fixation_stream(spark, fixations, dedupe_watermark=dedupe_watermark)
+    out = kafka_frame(routed_frames(translate(_good(stream), index), schema_id), topic)
+    return (
+        out.writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or AVAILABLE_NOW))
+        .start()
+    )
+
+
 # ------------------------------------------------------------------ live tables
 def _fixation_side(stream: DataFrame, index: RegionIndex) -> DataFrame:
     t = translate(_good(stream), index)

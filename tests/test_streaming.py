@@ -163,3 +163,22 @@ def test_minute_windows_stream_equals_batch(spark, small_tables):
         count = [c for c in a.columns if c.endswith("_count")][0]
         assert a.count() == b.count()
         assert a.select(*key, count).exceptAll(b.select(*key, count)).count() == 0
+
+
+def test_live_tables_on_rocksdb_state(spark, topics):
+    from gazelens.session import RECOMMENDED_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    tmp, fx, ck = topics
+    old = spark.conf.get(key)
+    spark.conf.set(key, RECOMMENDED_CONF[key])
+    try:
+        snaps = str(tmp / "rocks-snapshots")
+        q = jobs.start_live_tables_job(
+            spark, RegionIndex(five_bands(spark)), snaps, str(tmp / "rocks-ckpt"), fixation_path=fx, click_path=ck
+        )
+        q.awaitTermination()
+        assert q.exception() is None
+        assert _joined(spark, snaps) == {"BEST_SELLERS": (2, 310.0, 155.0, 2)}
+    finally:
+        spark.conf.set(key, old)

@@ -145,3 +145,46 @@ def test_consumer_report_resumes(spark, folder):
     for r in resumed:
         assert r.line == full[(r.log_partition, r.log_offset)]
         assert r.line.startswith("Received fixation event: {") and r.line.endswith("- Cognitive load: " + r.label)
+
+
+def _python_area(regions, ts, x, y):
+    """Layout in force and containing region, by brute force."""
+    starts = sorted({(r.vf, r.layout) for r in regions})
+    in_force = [s for s in starts if s[0] <= ts]
+    if not in_force:
+        return None, None, "UNASSIGNED"
+    vf, layout = max(in_force)
+    hits = [r for r in regions if (r.vf, r.layout) == (vf, layout) and r.x0 <= x < r.x1 and r.y0 <= y < r.y1]
+    if not hits:
+        return layout, None, "UNASSIGNED"
+    best = min(hits, key=lambda r: (-r.priority, r.region_id))
+    return layout, best.region_id, best.aoi
+
+
+def test_area_stats_and_join_by_brute_force(spark, folder):
+    regions = spark.read.parquet(f"{folder}/screen_regions.parquet").select(
+        "region_id", "layout", "aoi", "x0", "x1", "y0", "y1", "priority", F.unix_millis("valid_from").alias("vf")
+    ).collect()
+    fixes = batch.fixation_json_decode(spark, folder).collect()
+    located = {}
+    stats = {}
+    for f in fixes:
+        located[(f.log_partition, f.log_offset)] = _python_area(regions, f.ts_ms, f.x, f.y)
+        d = f.duration_ms
+        if d >= 60 and not math.isnan(d):
+            aoi = located[(f.log_partition, f.log_offset)][2]
+            n, t = stats.get(aoi, (0, 0.0))
+            stats[aoi] = (n + 1, t + d)
+    got_regions = {(r.log_partition, r.log_offset): (r.layout, r.region_id, r.aoi) for r in batch.aoi_regions(spark, folder).collect()}
+    assert got_regions == located
+    got = {r.aoi: r for r in batch.fixation_stats(spark, folder).collect()}
+    assert set(got) == set(stats)
+    for aoi, (n, t) in stats.items():
+        assert got[aoi].fixation_count == n
+        assert math.isclose(got[aoi].total_duration_ms, t, rel_tol=1e-12)
+    clicks = {}
+    for c in batch.click_json_decode(spark, folder).collect():
+        if c.aoi is not None:
+            clicks[c.aoi] = clicks.get(c.aoi, 0) + 1
+    joined = {r.aoi: (r.fixation_count, r.click_count) for r in batch.fixation_click_join(spark, folder).collect()}
+    assert joined == {a: (stats[a][0], clicks[a]) for a in stats if a in clicks}
