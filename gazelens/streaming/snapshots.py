@@ -1,15 +1,17 @@
 """Per-batch outputs written atomically and idempotently from ``foreachBatch``.
 
-Each micro-batch writes its rows into ``<root>/batch_id=<n>``.  Spark's
-output committer adds ``_SUCCESS`` only once the whole folder is written, and
-readers take only folders that have it, so nobody sees half a batch.  A batch
-replayed after a failure finds its finished folder and skips the write, so a
-replay changes nothing.
+Each micro-batch writes its rows into a fresh attempt folder
+``<root>/batch_id=<n>/attempt=<uuid>``.  Spark's output committer adds
+``_SUCCESS`` only once the whole folder is written, and readers take only a
+finished attempt, so nobody sees half a batch.  A batch replayed after a
+failure finds its finished attempt and skips the write, so a replay changes
+nothing; an unfinished attempt of a crashed run is simply ignored.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,26 +24,41 @@ def batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id}"
 
 
+def _finished_attempt(spark: SparkSession, batch_path: str) -> str | None:
+    done = sorted(
+        d for d in workspace.list_dirs(spark, batch_path) if workspace.exists(spark, f"{d}/_SUCCESS")
+    )
+    return done[0] if done else None
+
+
 def finished_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(batch id, finished attempt folder) of every published batch."""
     out = []
     for d in workspace.list_dirs(spark, root):
         m = _BATCH.search(d.rstrip("/"))
-        if m and workspace.exists(spark, f"{d}/_SUCCESS"):
-            out.append((int(m.group(1)), d))
+        if not m:
+            continue
+        attempt = _finished_attempt(spark, d)
+        if attempt:
+            out.append((int(m.group(1)), attempt))
     return sorted(out)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=()) -> bool:
-    """Write one batch's rows unless that batch is already published."""
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=()) -> str | None:
+    """Write one batch's rows unless that batch is already published.
+
+    Returns the attempt folder written, or None when the batch was skipped.
+    """
     spark = df.sparkSession
     target = batch_dir(root, batch_id)
-    if workspace.exists(spark, f"{target}/_SUCCESS"):
-        return False
-    writer = df.write.mode("overwrite")
+    if _finished_attempt(spark, target):
+        return None
+    attempt = f"{target}/attempt=run-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
-    return True
+    writer.parquet(attempt)
+    return attempt
 
 
 def read_all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -49,7 +66,7 @@ def read_all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     dirs = [d for _, d in finished_batches(spark, root)]
     if not dirs:
         return workspace.empty_frame(spark, schema)
-    return spark.read.option("basePath", root).parquet(*dirs).drop("batch_id")
+    return spark.read.option("basePath", root).parquet(*dirs).drop("batch_id", "attempt")
 
 
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
@@ -71,15 +88,15 @@ class SnapshotPublisher:
         self.root = root
         self.transform = transform
         self.keep = keep
-        self.published: list[int] = []
+        self.published: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.transform(batch) if self.transform else batch
-        if write_batch(rows, self.root, batch_id):
-            self.published.append(batch_id)
+        written = write_batch(rows, self.root, batch_id)
+        if written:
+            self.published.append(written)
             while len(self.published) > self.keep:
-                old = self.published.pop(0)
-                workspace.delete_tree(batch.sparkSession, batch_dir(self.root, old))
+                workspace.delete_tree(batch.sparkSession, self.published.pop(0))
 
 
 class BatchFanOut:

@@ -120,6 +120,7 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     assert spark.read.parquet(finished_batches(spark, root)[-1][1]).first().n == 1
     pub(a, 1)
     pub(a, 2)
+    # batch 0 (published by this publisher) was pruned, keeping the newest two
     assert [i for i, _ in finished_batches(spark, root)] == [1, 2]
 
 
