@@ -14,14 +14,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="gazelens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+    sc = spark.sparkContext
+    if sc.master.startswith("local"):
+        # A single-machine session without the setting gets one private
+        # temporary folder for its lifetime.
+        return _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="gazelens-"))
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
