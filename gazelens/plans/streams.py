@@ -267,23 +267,22 @@ def event_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gaze_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole application; returns the final joined per-area table.
 
-    Runs the routing job, the click decoder (for its quarantine) and the
-    live tables job side by side, each with its own checkpoint.
+    One streaming query reads both topics; each micro-batch is decoded and
+    translated once and feeds the routed topic, the quarantine and the three
+    per-area tables.
     """
     run = new_run_dir(spark, "gaze_stream_app")
     fx, ck, _ = _paths(tables_dir)
     index = inputs.region_index(spark, tables_dir)
-    routing = jobs.start_routing_job(spark, fx, index, f"{run}/routing", f"{run}/checkpoint/routing")
-    click_decode = jobs.start_decode_job(spark, ck, "clicks", f"{run}/clicks", f"{run}/checkpoint/clicks")
-    live = jobs.start_live_tables_job(
-        spark, index, f"{run}/snapshots", f"{run}/checkpoint/tables", fixation_path=fx, click_path=ck
+    _finish(
+        jobs.start_gaze_app_job(
+            spark, index, fx, ck, f"{run}/out", f"{run}/checkpoint", SNAPSHOT_SCHEMA
+        )
     )
-    _finish(routing, click_decode, live)
-    snap = read_latest(spark, f"{run}/snapshots", SNAPSHOT_SCHEMA)
+    snap = read_latest(spark, f"{run}/out/snapshots", SNAPSHOT_SCHEMA)
     return _store(snap, FIXATION_CLICK_STORE, JOINED_COLUMNS)
 
 
-
 MINUTE_STATS_SCHEMA = T.StructType(
     [
         T.StructField("aoi", T.StringType()),

@@ -246,16 +246,33 @@ def _click_side(stream: DataFrame) -> DataFrame:
     )
 
 
-def live_area_totals(fixations: DataFrame | None, clicks: DataFrame | None, index: RegionIndex | None) -> DataFrame:
+def live_area_totals(
+    fixations: DataFrame | None,
+    clicks: DataFrame | None,
+    index: RegionIndex | None,
+    *,
+    translated_input: bool = False,
+) -> DataFrame:
     """One running row per area: fixation count, total duration, click count.
 
     Spark cannot join two streaming aggregates, so both streams are tagged,
     unioned and aggregated once; the joined table is the rows where both
     counts are positive.  Counts only grow, so no row is ever retracted.
+    With ``translated_input`` the fixations are already translated.
     """
     sides = []
     if fixations is not None:
-        sides.append(_fixation_side(fixations, index))
+        if translated_input:
+            sides.append(
+                fixations.select(
+                    "aoi",
+                    F.lit(1).cast("bigint").alias("is_fixation"),
+                    F.col("duration_ms"),
+                    F.lit(0).cast("bigint").alias("is_click"),
+                )
+            )
+        else:
+            sides.append(_fixation_side(fixations, index))
     if clicks is not None:
         sides.append(_click_side(clicks))
     merged = sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1])
@@ -437,3 +454,111 @@ def start_minute_activity_job(
         live = click_count(_good(ck).withColumn("window_start", minute_window()), keys=("aoi", "window_start"))
         publish = SnapshotPublisher(snapshot_root, keep=keep_snapshots)
     return _start(live, checkpoint, trigger, handler=publish, mode="complete")
+
+
+# ------------------------------------------------------------------ whole application
+def merge_totals(previous: DataFrame | None, increment: DataFrame) -> DataFrame:
+    """Per-area running totals plus one batch's totals (counts and sums add)."""
+    if previous is None:
+        return increment
+    both = previous.unionByName(increment)
+    return both.groupBy("aoi").agg(
+        F.sum("fixation_count").alias("fixation_count"),
+        F.sum("total_duration_ms").alias("total_duration_ms"),
+        F.sum("click_count").alias("click_count"),
+    )
+
+
+def totals_of_snapshot(snapshot: DataFrame) -> DataFrame:
+    """Running totals back from a published snapshot's two base tables."""
+    fx = snapshot.where(F.col("store") == FIXATION_STATS_STORE).select(
+        "aoi", "fixation_count", "total_duration_ms", F.lit(0).cast("bigint").alias("click_count")
+    )
+    ck = snapshot.where(F.col("store") == CLICK_COUNT_STORE).select(
+        "aoi", F.lit(0).cast("bigint").alias("fixation_count"),
+        F.lit(None).cast("double").alias("total_duration_ms"), "click_count",
+    )
+    return merge_totals(fx, ck)
+
+
+class GazeAppBatch:
+    """``foreachBatch`` handler of the whole application.
+
+    Each micro-batch is decoded and translated once; the same translated rows
+    feed the routed topic and the per-area tables, so a fixation's area and
+    load key agree between them.  Outputs are keyed by batch id and written
+    once, so a replayed batch changes nothing.
+    """
+
+    def __init__(self, index: RegionIndex, out_root: str, snapshot_schema, schema_id: int, keep: int):
+        from gazelens.streaming.snapshots import SnapshotPublisher
+
+        self.index = index
+        self.root = out_root
+        self.schema = snapshot_schema
+        self.schema_id = schema_id
+        self.publisher = SnapshotPublisher(f"{out_root}/snapshots", keep=keep)
+
+    def _previous(self, spark, batch_id):
+        from gazelens.streaming.snapshots import finished_batches
+
+        done = [d for i, d in finished_batches(spark, f"{self.root}/snapshots") if i < batch_id]
+        if not done:
+            return None
+        return totals_of_snapshot(spark.read.schema(self.schema).parquet(done[-1]))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from gazelens.streaming.snapshots import finished_batches, write_batch
+
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            fx = decode_fixation_topic(batch.where(F.col("topic") == FIXATION_TOPIC)).select(
+                *FIXATION_COLUMNS, "reason", "payload"
+            ).persist()
+            ck = decode_click_topic(batch.where(F.col("topic") == CLICK_TOPIC)).select(
+                *CLICK_COLUMNS, "reason", "payload"
+            )
+            write_batch(_bad(fx), f"{self.root}/quarantine/fixations", batch_id)
+            write_batch(_bad(ck), f"{self.root}/quarantine/clicks", batch_id)
+            translated = translate(_good(fx), self.index).persist()
+            write_batch(routed_frames(translated, self.schema_id), f"{self.root}/routed", batch_id, ("partition",))
+            if any(i == batch_id for i, _ in finished_batches(spark, f"{self.root}/snapshots")):
+                return
+            increment = live_area_totals(translated, ck.where(F.col("reason").isNull()), None, translated_input=True)
+            totals = merge_totals(self._previous(spark, batch_id), increment)
+            self.publisher(store_rows(totals), batch_id)
+        finally:
+            for df in (batch, locals().get("fx"), locals().get("translated")):
+                if df is not None:
+                    df.unpersist()
+
+
+def start_gaze_app_job(
+    spark: SparkSession,
+    index: RegionIndex,
+    fixations,
+    clicks,
+    out_root: str,
+    checkpoint: str,
+    snapshot_schema,
+    *,
+    schema_id: int = DEFAULT_SCHEMA_ID,
+    trigger=None,
+    max_files_per_trigger=None,
+    dedupe_watermark=None,
+    keep_snapshots: int = 3,
+) -> StreamingQuery:
+    """The whole application as one streaming query.
+
+    Both topics are read once and redelivered copies removed by record id;
+    each micro-batch then writes undecodable records to ``quarantine``,
+    routed fixations to ``routed`` (split by partition number) and a
+    snapshot of the three per-area tables to ``snapshots``.
+    """
+    cols = ["log_partition", "log_offset", "log_time", "record_key", "payload"]
+    fx = topic_stream(spark, fixations, max_files_per_trigger).select(F.lit(FIXATION_TOPIC).alias("topic"), *cols)
+    ck = topic_stream(spark, clicks, max_files_per_trigger).select(F.lit(CLICK_TOPIC).alias("topic"), *cols)
+    records = distinct_stream(fx.unionByName(ck), ("topic", *RECORD_ID), dedupe_watermark)
+    handler = GazeAppBatch(index, out_root, snapshot_schema, schema_id, keep_snapshots)
+    return _start(records, checkpoint, trigger, handler=handler)

@@ -183,3 +183,30 @@ def test_live_tables_on_rocksdb_state(spark, topics):
         assert _joined(spark, snaps) == {"BEST_SELLERS": (2, 310.0, 155.0, 2)}
     finally:
         spark.conf.set(key, old)
+
+
+def test_whole_app_restart_and_micro_batches(spark, topics):
+    from gazelens.plans.streams import ROUTED_OUTPUT_SCHEMA, SNAPSHOT_SCHEMA
+
+    tmp, fx, ck = topics
+    index = RegionIndex(five_bands(spark))
+    out, ckpt = str(tmp / "app"), str(tmp / "app-ckpt")
+
+    def run():
+        q = jobs.start_gaze_app_job(spark, index, fx, ck, out, ckpt, SNAPSHOT_SCHEMA, max_files_per_trigger=1)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run()
+    assert _joined(spark, f"{out}/snapshots") == {"BEST_SELLERS": (2, 310.0, 155.0, 2)}
+    copy = _fix_file(spark, BATCH1_FIX[1:2], 1)
+    _write(_fix_file(spark, BATCH2_FIX, 5), fx, "part-2")
+    _write(copy, fx, "part-3")  # a redelivered copy arriving in a later micro-batch
+    _write(_click_file(spark, BATCH2_CLICK, 5), ck, "part-2")
+    run()
+    assert _joined(spark, f"{out}/snapshots") == {
+        "BEST_SELLERS": (3, 420.0, 140.0, 2),
+        "NEW_ARRIVALS": (2, 499.0, 249.5, 1),
+    }
+    routed = read_all_batches(spark, f"{out}/routed", ROUTED_OUTPUT_SCHEMA).collect()
+    assert sorted(r.src_offset for r in routed) == [1, 2, 3, 4, 6, 7, 8]
