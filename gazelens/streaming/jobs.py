@@ -284,36 +284,47 @@ def live_area_totals(
 
 
 def store_rows(totals: DataFrame, stores=(FIXATION_STATS_STORE, CLICK_COUNT_STORE, FIXATION_CLICK_STORE)) -> DataFrame:
-    """The named per-area tables of one consistent snapshot, stacked."""
-    avg = F.col("total_duration_ms") / F.col("fixation_count")
-    fc, cc = F.col("fixation_count"), F.col("click_count")
-    parts = []
-    if FIXATION_STATS_STORE in stores:
-        parts.append(
-            totals.where(fc > 0).select(
-                F.lit(FIXATION_STATS_STORE).alias("store"), "aoi", "fixation_count", "total_duration_ms",
-                avg.alias("avg_duration_ms"), F.lit(None).cast("bigint").alias("click_count"),
-            )
+    """The named per-area tables of one consistent snapshot, stacked.
+
+    Each area row yields its entry in every store it belongs to, in one pass
+    over the totals.
+    """
+    fc, cc, total = F.col("fixation_count"), F.col("click_count"), F.col("total_duration_ms")
+    avg = total / fc
+    none_l, none_d = F.lit(None).cast("bigint"), F.lit(None).cast("double")
+
+    def entry(store, keep, f, t, a, c):
+        return F.when(
+            keep,
+            F.struct(
+                F.lit(store).alias("store"),
+                f.alias("fixation_count"),
+                t.alias("total_duration_ms"),
+                a.alias("avg_duration_ms"),
+                c.alias("click_count"),
+            ),
         )
+
+    entries = []
+    if FIXATION_STATS_STORE in stores:
+        entries.append(entry(FIXATION_STATS_STORE, fc > 0, fc, total, avg, none_l))
     if CLICK_COUNT_STORE in stores:
-        parts.append(
-            totals.where(cc > 0).select(
-                F.lit(CLICK_COUNT_STORE).alias("store"), "aoi", F.lit(None).cast("bigint").alias("fixation_count"),
-                F.lit(None).cast("double").alias("total_duration_ms"), F.lit(None).cast("double").alias("avg_duration_ms"),
-                "click_count",
-            )
-        )
+        entries.append(entry(CLICK_COUNT_STORE, cc > 0, none_l, none_d, none_d, cc))
     if FIXATION_CLICK_STORE in stores:
-        parts.append(
-            totals.where((fc > 0) & (cc > 0)).select(
-                F.lit(FIXATION_CLICK_STORE).alias("store"), "aoi", "fixation_count", "total_duration_ms",
-                avg.alias("avg_duration_ms"), "click_count",
-            )
+        entries.append(entry(FIXATION_CLICK_STORE, (fc > 0) & (cc > 0), fc, total, avg, cc))
+    e = F.col("__e")
+    return (
+        totals.select("aoi", F.explode(F.array(*entries)).alias("__e"))
+        .where(e.isNotNull())
+        .select(
+            e["store"].alias("store"),
+            "aoi",
+            e["fixation_count"].alias("fixation_count"),
+            e["total_duration_ms"].alias("total_duration_ms"),
+            e["avg_duration_ms"].alias("avg_duration_ms"),
+            e["click_count"].alias("click_count"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def start_live_tables_job(
@@ -443,6 +454,7 @@ def start_minute_activity_job(
         )
         publish = SnapshotPublisher(
             snapshot_root,
+            single_file=False,
             transform=lambda b: b.select(
                 "aoi", "window_start", "fixation_count", "total_duration_ms",
                 (F.col("total_duration_ms") / F.col("fixation_count")).alias("avg_duration_ms"),
@@ -452,7 +464,7 @@ def start_minute_activity_job(
     else:
         ck = decoded_click_stream(spark, click_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark)
         live = click_count(_good(ck).withColumn("window_start", minute_window()), keys=("aoi", "window_start"))
-        publish = SnapshotPublisher(snapshot_root, keep=keep_snapshots)
+        publish = SnapshotPublisher(snapshot_root, keep=keep_snapshots, single_file=False)
     return _start(live, checkpoint, trigger, handler=publish, mode="complete")
 
 
@@ -518,7 +530,7 @@ class GazeAppBatch:
             ).persist()
             ck = decode_click_topic(batch.where(F.col("topic") == CLICK_TOPIC)).select(
                 *CLICK_COLUMNS, "reason", "payload"
-            )
+            ).persist()
             write_batch(_bad(fx), f"{self.root}/quarantine/fixations", batch_id)
             write_batch(_bad(ck), f"{self.root}/quarantine/clicks", batch_id)
             translated = translate(_good(fx), self.index).persist()
@@ -526,10 +538,12 @@ class GazeAppBatch:
             if any(i == batch_id for i, _ in finished_batches(spark, f"{self.root}/snapshots")):
                 return
             increment = live_area_totals(translated, ck.where(F.col("reason").isNull()), None, translated_input=True)
-            totals = merge_totals(self._previous(spark, batch_id), increment)
+            # one row per area, read three times by the stacked stores
+            totals = merge_totals(self._previous(spark, batch_id), increment).persist()
             self.publisher(store_rows(totals), batch_id)
         finally:
-            for df in (batch, locals().get("fx"), locals().get("translated")):
+            for name in ("batch", "fx", "ck", "translated", "totals"):
+                df = locals().get(name)
                 if df is not None:
                     df.unpersist()
 

@@ -84,14 +84,18 @@ class SnapshotPublisher:
     ones it wrote in the same run; it never deletes anything it did not make.
     """
 
-    def __init__(self, root: str, transform=None, keep: int = 3):
+    def __init__(self, root: str, transform=None, keep: int = 3, single_file: bool = True):
         self.root = root
         self.transform = transform
         self.keep = keep
+        self.single_file = single_file
         self.published: list[str] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = self.transform(batch) if self.transform else batch
+        if self.single_file:
+            # a per-area table: one small file instead of one per shuffle partition
+            rows = rows.coalesce(1)
         written = write_batch(rows, self.root, batch_id)
         if written:
             self.published.append(written)
