@@ -15,8 +15,9 @@ not a JSON object, holds a value that cannot be converted, or holds an
 infinite number.  Bad records are not dropped silently: the decoder returns a
 ``reason`` column, so callers keep good rows and set the others aside.
 
-Everything is expressed with Spark's JSON reader and built-in expressions,
-so decoding stays inside whole-stage code generation on batch and stream.
+Everything is expressed with Spark's JSON reader and built-in expressions and
+works on batch and streaming DataFrames alike; the per-member conversions run
+inside whole-stage code generation.
 """
 
 from __future__ import annotations

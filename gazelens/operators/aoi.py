@@ -27,7 +27,7 @@ MAX_BROADCAST_REGIONS = 4096
 # Side of a grid cell, in pixels, for the shuffle-join resolver.
 GRID_CELL_PX = 64
 # Layout history shipped to every task by the shuffle-join resolver.
-MAX_BROADCAST_LAYOUTS = 100_000
+MAX_BROADCAST_LAYOUTS = 4096
 
 _PACKED = "__regions"
 

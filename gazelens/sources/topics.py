@@ -55,8 +55,13 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     slot.  Large inputs have many splits and are left as they are, so no
     shuffle is added where the scan is already parallel.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read as they are.
+        return df
+    if splits < slots:
         return df.repartition(slots)
     return df
 
