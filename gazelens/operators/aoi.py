@@ -123,6 +123,9 @@ class RegionIndex:
                 return out
             return F.get(F.filter(arr, pred), 0)
 
+        # The packed side is exactly one row (the whole, size-checked region
+        # table as an array), so this join pairs nothing: it hands every task
+        # the lookup table, like a broadcast variable, and adds one column.
         joined = df.join(F.broadcast(self._packed()), how="cross")
         joined = joined.withColumn("__period", first_match(F.col(_PACKED), in_period, self.layout_count))
         best = first_match(F.col("__period")["regions"], contains, self.widest_layout)
