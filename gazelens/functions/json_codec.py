@@ -47,8 +47,9 @@ NON_FINITE = "non_finite"
 _NAN_TOKEN = '"NaN"'
 _INF_TOKENS = ('"Infinity"', '"-Infinity"', '"+Infinity"')
 
-_LONG_MIN, _LONG_MAX = -9.223372036854775808e18, 9.223372036854775807e18
-_INT_MIN, _INT_MAX = -2147483648.0, 2147483647.0
+# Ranges of whole doubles that fit, as [min, end): -2^63..2^63 and -2^31..2^31.
+_LONG_MIN, _LONG_MAX = -9.223372036854775808e18, 9.223372036854775808e18
+_INT_MIN, _INT_MAX = -2147483648.0, 2147483648.0
 
 
 def _wrapped(text: Column) -> Column:
@@ -74,43 +75,41 @@ def _probe(text: Column, wire: str, dtype: T.DataType) -> Column:
     return F.from_json(_wrapped(text), schema, _LENIENT)["v"][wire]
 
 
-def _is_finite(d: Column) -> Column:
-    return ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
+# Member conversions are written as SQL expressions: each is one call into
+# the JVM, where building the same tree column by column would take hundreds.
+_INF_LIST = ", ".join(f"'{t}'" for t in _INF_TOKENS)
+_POS_INF = "CAST('Infinity' AS DOUBLE)"
 
 
-def _integral(raw: Column, exact: Column, dbl: Column, kind: str) -> tuple[Column, Column]:
-    """Value and status of a long or int member from its precomputed casts."""
-    target = "bigint" if kind == "long" else "int"
+def _sql_integral(r: str, e: str, d: str, kind: str) -> tuple[str, str]:
+    """Value and status (SQL) of a long or int member from its casts."""
+    target = "BIGINT" if kind == "long" else "INT"
     lo, hi = (_LONG_MIN, _LONG_MAX) if kind == "long" else (_INT_MIN, _INT_MAX)
-    whole = _is_finite(dbl) & ((dbl % 1) == 0) & (dbl >= lo) & (dbl < hi)
-    value = F.when(raw.isNull(), F.lit(0).cast(target)).otherwise(
-        F.coalesce(exact, F.when(whole, dbl.cast(target)))
-    )
-    infinite = raw.isin(*_INF_TOKENS) | (~F.isnan(dbl) & ~_is_finite(dbl))
+    whole = f"(NOT isnan({d}) AND abs({d}) != {_POS_INF} AND {d} % 1 = 0 AND {d} >= {lo!r} AND {d} < {hi!r})"
+    value = f"CASE WHEN {r} IS NULL THEN CAST(0 AS {target}) ELSE coalesce({e}, CASE WHEN {whole} THEN CAST({d} AS {target}) END) END"
+    infinite = f"({r} IN ({_INF_LIST}) OR (NOT isnan({d}) AND abs({d}) = {_POS_INF}))"
     status = (
-        F.when(raw.isNull() | exact.isNotNull() | F.coalesce(whole, F.lit(False)), F.lit(None))
-        .when(F.coalesce(infinite, F.lit(False)), F.lit(NON_FINITE))
-        .otherwise(F.lit(BAD_VALUE))
+        f"CASE WHEN {r} IS NULL OR {e} IS NOT NULL OR coalesce({whole}, false) THEN CAST(NULL AS STRING) "
+        f"WHEN coalesce({infinite}, false) THEN '{NON_FINITE}' ELSE '{BAD_VALUE}' END"
     )
     return value, status
 
 
-def _floating(raw: Column, dbl: Column) -> tuple[Column, Column]:
-    """Value and status of a double member from its precomputed cast."""
-    infinite = raw.isin(*_INF_TOKENS) | (~F.isnan(dbl) & ~_is_finite(dbl))
-    infinite = F.coalesce(infinite, F.lit(False))
+def _sql_floating(r: str, d: str) -> tuple[str, str]:
+    """Value and status (SQL) of a double member from its cast."""
+    infinite = f"coalesce({r} IN ({_INF_LIST}) OR (NOT isnan({d}) AND abs({d}) = {_POS_INF}), false)"
+    value = f"CASE WHEN {r} IS NULL THEN CAST(0.0 AS DOUBLE) WHEN NOT {infinite} THEN {d} END"
     status = (
-        F.when(raw.isNull(), F.lit(None))
-        .when(infinite, F.lit(NON_FINITE))
-        .when(dbl.isNull(), F.lit(BAD_VALUE))
+        f"CASE WHEN {r} IS NULL THEN CAST(NULL AS STRING) WHEN {infinite} THEN '{NON_FINITE}' "
+        f"WHEN {d} IS NULL THEN '{BAD_VALUE}' END"
     )
-    value = F.when(raw.isNull(), F.lit(0.0)).when(~infinite, dbl)
     return value, status
 
 
-def _text(raw: Column, structured: Column) -> tuple[Column, Column]:
-    status = F.when(F.coalesce(structured, F.lit(False)), F.lit(BAD_VALUE))
-    value = F.when(raw.isin(_NAN_TOKEN, *_INF_TOKENS), F.regexp_replace(raw, '"', "")).otherwise(raw)
+def _sql_text(r: str, x: str) -> tuple[str, str]:
+    """Value and status (SQL) of a string member; ``x`` marks objects/arrays."""
+    value = f"CASE WHEN {r} IN ('{_NAN_TOKEN}', {_INF_LIST}) THEN regexp_replace({r}, '\"', '') ELSE {r} END"
+    status = f"CASE WHEN coalesce({x}, false) THEN '{BAD_VALUE}' END"
     return value, status
 
 
@@ -163,17 +162,19 @@ def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> Data
     # values and statuses, then the record's reason, then the output.
     casts = []
     for f in fields:
-        raw = obj[f.wire]
-        casts.append(raw.alias(f"__r_{f.column}"))
+        raw = f"`{tmp}`.v.`{f.wire}`"
+        c = f.column
+        casts.append(F.expr(raw).alias(f"__r_{c}"))
         if f.kind in ("long", "int"):
-            target = "bigint" if f.kind == "long" else "int"
-            casts += [raw.try_cast(target).alias(f"__e_{f.column}"), raw.try_cast("double").alias(f"__d_{f.column}")]
+            target = "BIGINT" if f.kind == "long" else "INT"
+            casts.append(F.expr(f"try_cast({raw} AS {target})").alias(f"__e_{c}"))
+            casts.append(F.expr(f"try_cast({raw} AS DOUBLE)").alias(f"__d_{c}"))
         elif f.kind == "double":
             casts.append(
-                F.when(raw == _NAN_TOKEN, F.lit(float("nan"))).otherwise(raw.try_cast("double")).alias(f"__d_{f.column}")
+                F.expr(f"CASE WHEN {raw} = '{_NAN_TOKEN}' THEN CAST('NaN' AS DOUBLE) ELSE try_cast({raw} AS DOUBLE) END").alias(f"__d_{c}")
             )
         else:
-            casts.append(ex[f"structured_{f.wire}"].alias(f"__x_{f.column}"))
+            casts.append(F.expr(f"`{extra}`.`structured_{f.wire}`").alias(f"__x_{c}"))
     out = out.select(
         *[F.col(c) for c in df.columns],
         corrupt.alias("__corrupt"),
@@ -183,14 +184,15 @@ def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> Data
     )
     members = []
     for f in fields:
-        raw = F.col(f"__r_{f.column}")
+        c = f.column
+        r = f"`__r_{c}`"
         if f.kind in ("long", "int"):
-            v, st = _integral(raw, F.col(f"__e_{f.column}"), F.col(f"__d_{f.column}"), f.kind)
+            v, st = _sql_integral(r, f"`__e_{c}`", f"`__d_{c}`", f.kind)
         elif f.kind == "double":
-            v, st = _floating(raw, F.col(f"__d_{f.column}"))
+            v, st = _sql_floating(r, f"`__d_{c}`")
         else:
-            v, st = _text(raw, F.col(f"__x_{f.column}"))
-        members += [v.alias(f"__v_{f.column}"), st.alias(f"__s_{f.column}")]
+            v, st = _sql_text(r, f"`__x_{c}`")
+        members += [F.expr(v).alias(f"__v_{c}"), F.expr(st).alias(f"__s_{c}")]
     out = out.select(
         *[F.col(c) for c in df.columns],
         "__corrupt",
@@ -199,13 +201,13 @@ def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> Data
         *members,
     )
 
-    field_reasons = F.array(*[F.col(f"__s_{f.column}") for f in fields])
-    reason = (
-        F.when(payload.isNull() | (F.octet_length(payload) == 0), F.lit(EMPTY))
-        .when(F.col("__corrupt").isNotNull() & ~F.coalesce(F.col("__shape_ok"), F.lit(False)), F.lit(MALFORMED))
-        .when(F.col("__corrupt").isNotNull() | F.col("__no_object"), F.lit(NOT_OBJECT))
-        .when(F.array_contains(field_reasons, BAD_VALUE), F.lit(BAD_VALUE))
-        .when(F.array_contains(field_reasons, NON_FINITE), F.lit(NON_FINITE))
+    statuses = ", ".join(f"`__s_{f.column}`" for f in fields)
+    reason = F.expr(
+        f"CASE WHEN `{payload_col}` IS NULL OR octet_length(`{payload_col}`) = 0 THEN '{EMPTY}' "
+        f"WHEN __corrupt IS NOT NULL AND NOT coalesce(__shape_ok, false) THEN '{MALFORMED}' "
+        f"WHEN __corrupt IS NOT NULL OR __no_object THEN '{NOT_OBJECT}' "
+        f"WHEN array_contains(array({statuses}), '{BAD_VALUE}') THEN '{BAD_VALUE}' "
+        f"WHEN array_contains(array({statuses}), '{NON_FINITE}') THEN '{NON_FINITE}' END"
     )
     out = out.withColumn("reason", reason)
     good = F.col("reason").isNull()

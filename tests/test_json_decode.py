@@ -103,3 +103,19 @@ def test_encode_then_decode_round_trip(spark):
 def test_click_encode(spark):
     good = decode_payloads(envelope_df(spark, ['{"Timestamp":7,"X":"1","Y":2,"aoi":null}']), CLICK_FIELDS)
     assert click_json(good).first().json == '{"Timestamp":7,"X":1.0,"Y":2.0,"aoi":null}'
+
+
+def test_integer_range_edges(spark):
+    payloads = [
+        '{"Xpos":2147483647.0,"Ypos":-2147483648.0}',
+        '{"Xpos":2147483648.0}',
+        '{"Timestamp":9223372036854775807}',
+        '{"Timestamp":9223372036854775808}',
+        '{"Timestamp":"-9223372036854775808"}',
+    ]
+    rows = decode_payloads(envelope_df(spark, payloads), FIXATION_FIELDS).orderBy("log_offset").collect()
+    assert (rows[0].reason, rows[0].x, rows[0].y) == (None, 2147483647, -2147483648)
+    assert rows[1].reason == "bad_value"
+    assert (rows[2].reason, rows[2].ts_ms) == (None, 9223372036854775807)
+    assert rows[3].reason == "bad_value"
+    assert (rows[4].reason, rows[4].ts_ms) == (None, -9223372036854775808)
