@@ -1,4 +1,4 @@
-"""Readers for the message-log topics and the reference tables."""
+"""Readers for the message-log topics and the region, changelog and commit tables."""
 
 from gazelens.sources.topics import (
     distinct_records,

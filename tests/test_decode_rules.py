@@ -58,7 +58,7 @@ def _member(kind, v):
     return n, None
 
 
-def reference(payload, fields):
+def expected_decoding(payload, fields):
     if payload is None or len(payload) == 0:
         return "empty", None
     try:
@@ -80,12 +80,12 @@ def reference(payload, fields):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("table,fields", [("fixation_events", FIXATION_FIELDS), ("click_events", CLICK_FIELDS)])
-def test_decoder_matches_reference(spark, tables_root, scale, table, fields):
+def test_decoder_matches_plain_python_rules(spark, tables_root, scale, table, fields):
     env = read_topic(spark, f"{tables_root}/{scale}/{table}.parquet")
     rows = decode_payloads(env, fields).collect()
     checked = 0
     for r in rows:
-        want_reason, want = reference(r.payload, fields)
+        want_reason, want = expected_decoding(r.payload, fields)
         if want_reason == "skip":
             continue
         checked += 1
