@@ -14,7 +14,7 @@ known to arrive within that delay of each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +45,8 @@ from gazelens.sources.topics import read_topic
 from gazelens.streaming.snapshots import BatchFanOut, SnapshotPublisher
 
 AVAILABLE_NOW = {"availableNow": True}
+# Decoded fixation members that area lookup, routing and statistics use.
+APP_FIXATION_COLUMNS = ("log_partition", "log_offset", "ts_ms", "x", "y", "pupil_size", "duration_ms")
 FIXATION_LABEL = "fixations-stream"
 CLICK_LABEL = "clicks-stream"
 
@@ -64,18 +66,26 @@ def topic_stream(spark, source, max_files_per_trigger=None) -> DataFrame:
     return read_topic(spark, source, streaming=True, max_files_per_trigger=max_files_per_trigger)
 
 
-def decoded_fixation_stream(spark, path, *, max_files_per_trigger=None, dedupe_watermark=None) -> DataFrame:
-    """Distinct fixation records of a topic stream, decoded, with ``reason``."""
+def _bad_payload() -> Column:
+    # Only undecodable records keep their raw bytes (for the quarantine), so
+    # the de-duplication shuffle carries decoded values, not payloads.
+    return F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+
+
+def decoded_fixation_stream(spark, path, *, max_files_per_trigger=None, dedupe_watermark=None, columns=FIXATION_COLUMNS) -> DataFrame:
+    """Distinct fixation records of a topic stream, decoded map-side, with
+    ``reason`` (and the raw payload of undecodable records)."""
     env = topic_stream(spark, path, max_files_per_trigger)
-    cols = (*FIXATION_COLUMNS, "log_time", "reason", "payload")
-    return distinct_stream(decode_fixation_topic(env).select(*cols), RECORD_ID, dedupe_watermark)
+    decoded = decode_fixation_topic(env).select(*columns, "log_time", "reason", _bad_payload())
+    return distinct_stream(decoded, RECORD_ID, dedupe_watermark)
 
 
 def decoded_click_stream(spark, path, *, max_files_per_trigger=None, dedupe_watermark=None) -> DataFrame:
-    """Distinct click records of a topic stream, decoded, with ``reason``."""
+    """Distinct click records of a topic stream, decoded map-side, with
+    ``reason`` (and the raw payload of undecodable records)."""
     env = topic_stream(spark, path, max_files_per_trigger)
-    cols = (*CLICK_COLUMNS, "log_time", "reason", "payload")
-    return distinct_stream(decode_click_topic(env).select(*cols), RECORD_ID, dedupe_watermark)
+    decoded = decode_click_topic(env).select(*CLICK_COLUMNS, "log_time", "reason", _bad_payload())
+    return distinct_stream(decoded, RECORD_ID, dedupe_watermark)
 
 
 def _good(df: DataFrame) -> DataFrame:
@@ -185,7 +195,10 @@ def start_routing_job(
     records go to ``quarantine``.  Each batch is written under its batch id
     and skipped when replayed, so output is exactly-once across restarts.
     """
-    stream = decoded_fixation_stream(spark, fixation_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark)
+    stream = decoded_fixation_stream(
+        spark, fixation_path, max_files_per_trigger=max_files_per_trigger,
+        dedupe_watermark=dedupe_watermark, columns=APP_FIXATION_COLUMNS,
+    )
     outputs = {
         "routed": (lambda b: routed_frames(translate(_good(b), index), schema_id), ("partition",)),
         "quarantine": (_bad, ()),
@@ -345,7 +358,14 @@ def start_live_tables_job(
     With both topics the snapshot holds ``fixationStats``, ``clickCount`` and
     ``FixationClickStats``; with one topic only its own table.
     """
-    fx = decoded_fixation_stream(spark, fixation_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark) if fixation_path else None
+    fx = (
+        decoded_fixation_stream(
+            spark, fixation_path, max_files_per_trigger=max_files_per_trigger,
+            dedupe_watermark=dedupe_watermark, columns=APP_FIXATION_COLUMNS,
+        )
+        if fixation_path
+        else None
+    )
     ck = decoded_click_stream(spark, click_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark) if click_path else None
     stores = []
     if fx is not None:
@@ -371,7 +391,10 @@ def start_pupil_job(
     dedupe_watermark=None,
 ) -> StreamingQuery:
     """Keep per-area pupil size min, max and mean current; snapshot per batch."""
-    fx = decoded_fixation_stream(spark, fixation_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark)
+    fx = decoded_fixation_stream(
+        spark, fixation_path, max_files_per_trigger=max_files_per_trigger,
+        dedupe_watermark=dedupe_watermark, columns=APP_FIXATION_COLUMNS,
+    )
     live = pupil_stats(translate(_good(fx), index))
     return _start(live, checkpoint, trigger, handler=SnapshotPublisher(snapshot_root), mode="complete")
 
@@ -448,7 +471,10 @@ def start_minute_activity_job(
     from gazelens.operators.stats import click_count, fixation_stats, minute_window
 
     if fixation_path:
-        fx = decoded_fixation_stream(spark, fixation_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark)
+        fx = decoded_fixation_stream(
+            spark, fixation_path, max_files_per_trigger=max_files_per_trigger,
+            dedupe_watermark=dedupe_watermark, columns=APP_FIXATION_COLUMNS,
+        )
         live = fixation_stats(
             translate(_good(fx), index).withColumn("window_start", minute_window()), keys=("aoi", "window_start")
         )
@@ -496,10 +522,10 @@ def totals_of_snapshot(snapshot: DataFrame) -> DataFrame:
 class GazeAppBatch:
     """``foreachBatch`` handler of the whole application.
 
-    Each micro-batch is decoded and translated once; the same translated rows
-    feed the routed topic and the per-area tables, so a fixation's area and
-    load key agree between them.  Outputs are keyed by batch id and written
-    once, so a replayed batch changes nothing.
+    Each micro-batch is translated once; the same translated rows feed the
+    routed topic and the per-area tables, so a fixation's area and load key
+    agree between them.  Outputs are keyed by batch id and written once, so
+    a replayed batch changes nothing.
     """
 
     def __init__(self, index: RegionIndex, out_root: str, snapshot_schema, schema_id: int, keep: int):
@@ -525,24 +551,21 @@ class GazeAppBatch:
         spark = batch.sparkSession
         batch = batch.persist()
         try:
-            fx = decode_fixation_topic(batch.where(F.col("topic") == FIXATION_TOPIC)).select(
-                *FIXATION_COLUMNS, "reason", "payload"
-            ).persist()
-            ck = decode_click_topic(batch.where(F.col("topic") == CLICK_TOPIC)).select(
-                *CLICK_COLUMNS, "reason", "payload"
-            ).persist()
-            write_batch(_bad(fx), f"{self.root}/quarantine/fixations", batch_id)
-            write_batch(_bad(ck), f"{self.root}/quarantine/clicks", batch_id)
-            translated = translate(_good(fx), self.index).persist()
+            topic = F.col("topic")
+            write_batch(_bad(batch.where(topic == FIXATION_TOPIC)), f"{self.root}/quarantine/fixations", batch_id)
+            write_batch(_bad(batch.where(topic == CLICK_TOPIC)), f"{self.root}/quarantine/clicks", batch_id)
+            fx = _good(batch.where(topic == FIXATION_TOPIC)).select(*APP_FIXATION_COLUMNS)
+            translated = translate(fx, self.index).persist()
             write_batch(routed_frames(translated, self.schema_id), f"{self.root}/routed", batch_id, ("partition",))
             if any(i == batch_id for i, _ in finished_batches(spark, f"{self.root}/snapshots")):
                 return
-            increment = live_area_totals(translated, ck.where(F.col("reason").isNull()), None, translated_input=True)
-            # one row per area, read three times by the stacked stores
+            clicks = _good(batch.where(topic == CLICK_TOPIC)).select("aoi", "reason")
+            increment = live_area_totals(translated, clicks, None, translated_input=True)
+            # one row per area, read by each stacked store
             totals = merge_totals(self._previous(spark, batch_id), increment).persist()
             self.publisher(store_rows(totals), batch_id)
         finally:
-            for name in ("batch", "fx", "ck", "translated", "totals"):
+            for name in ("batch", "translated", "totals"):
                 df = locals().get(name)
                 if df is not None:
                     df.unpersist()
@@ -570,9 +593,17 @@ def start_gaze_app_job(
     routed fixations to ``routed`` (split by partition number) and a
     snapshot of the three per-area tables to ``snapshots``.
     """
-    cols = ["log_partition", "log_offset", "log_time", "record_key", "payload"]
-    fx = topic_stream(spark, fixations, max_files_per_trigger).select(F.lit(FIXATION_TOPIC).alias("topic"), *cols)
-    ck = topic_stream(spark, clicks, max_files_per_trigger).select(F.lit(CLICK_TOPIC).alias("topic"), *cols)
+    # Both topics are decoded map-side into one narrow layout, then copies
+    # are removed by (topic, record id); raw bytes travel only for bad rows.
+    fx = decode_fixation_topic(topic_stream(spark, fixations, max_files_per_trigger)).select(
+        F.lit(FIXATION_TOPIC).alias("topic"), *APP_FIXATION_COLUMNS,
+        F.lit(None).cast("string").alias("aoi"), "log_time", "reason", _bad_payload(),
+    )
+    ck = decode_click_topic(topic_stream(spark, clicks, max_files_per_trigger)).select(
+        F.lit(CLICK_TOPIC).alias("topic"), "log_partition", "log_offset",
+        *[F.lit(None).cast(t).alias(c) for c, t in (("ts_ms", "bigint"), ("x", "int"), ("y", "int"), ("pupil_size", "double"), ("duration_ms", "double"))],
+        "aoi", "log_time", "reason", _bad_payload(),
+    )
     records = distinct_stream(fx.unionByName(ck), ("topic", *RECORD_ID), dedupe_watermark)
     handler = GazeAppBatch(index, out_root, snapshot_schema, schema_id, keep_snapshots)
     return _start(records, checkpoint, trigger, handler=handler)

@@ -61,3 +61,15 @@ def test_tap_and_publish_equal_encoders(spark, odd):
     pub = streams.event_publish(spark, odd)
     assert pub.count() == tap.count()
     assert pub.where(F.col("record_key").isNotNull()).count() == 0
+
+
+def test_streaming_quarantine_equals_batch(spark, odd, tmp_path):
+    from gazelens.plans.streams import QUARANTINE_SCHEMA
+    from gazelens.streaming import jobs
+    from gazelens.streaming.snapshots import read_all_batches
+
+    q = jobs.start_decode_job(spark, f"{odd}/fixation_events.parquet", "fixations", str(tmp_path / "out"), str(tmp_path / "ck"))
+    q.awaitTermination()
+    assert q.exception() is None
+    streamed = read_all_batches(spark, str(tmp_path / "out" / "quarantine"), QUARANTINE_SCHEMA)
+    _same(streamed.select("log_partition", "log_offset", "reason", "payload"), batch.fixation_decode_quarantine(spark, odd))
