@@ -10,7 +10,8 @@ participant's whole history in a single task, and one participant can hold
 a large share of all rows.  So the order is cut into time buckets: ``lag``
 runs within (participant, bucket), and the first fixation of a bucket takes
 the last fixation of the participant's nearest earlier bucket, found on the
-small table of per-bucket first and last rows.
+small table of per-bucket first and last rows.  Buckets holding a burst are
+cut finer (see ``changelog.time_buckets``).
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gazelens.operators.changelog import time_buckets
+
 # Target fixations per (participant, time bucket).
 ROWS_PER_BUCKET = 250_000
 
@@ -47,7 +50,7 @@ def with_previous(
     """
     width = width_ms or _width_ms(df, ts, rows_per_bucket)
     prev = f"prev_{value_col}"
-    bucketed = df.withColumn("__bucket", F.floor(F.col(ts) / F.lit(width)))
+    bucketed = time_buckets(df, [partition_col], F.col(ts), width, rows_per_bucket)
     order = F.struct(*[F.col(c) for c in order_cols])
 
     # Last value of every (partition, bucket), and for each bucket the last

@@ -49,3 +49,12 @@ def test_transitions_and_visits(spark):
     assert got == expected_pairs
     v = {r.aoi: r.visits for r in visits(df, width_ms=13).collect()}
     assert v == expected_visits
+
+
+def test_previous_with_a_burst(spark):
+    rows = _rows(500, seed=5)
+    # most rows of the hot participant share a narrow instant range
+    rows = [(p, (ts % 3) if p == "HOT" else ts, part, off, aoi, d) for p, ts, part, off, aoi, d in rows]
+    df = spark.createDataFrame(rows, SCHEMA)
+    out = with_previous(df, "participant", ["ts_ms", "log_partition", "log_offset"], "aoi", width_ms=400, rows_per_bucket=30).collect()
+    assert {r.log_offset: r.prev_aoi for r in out} == _replay(rows)
