@@ -607,3 +607,64 @@ def start_gaze_app_job(
     records = distinct_stream(fx.unionByName(ck), ("topic", *RECORD_ID), dedupe_watermark)
     handler = GazeAppBatch(index, out_root, snapshot_schema, schema_id, keep_snapshots)
     return _start(records, checkpoint, trigger, handler=handler)
+
+
+# ------------------------------------------------------------------ consumer
+def start_consumer_report_job(
+    spark: SparkSession,
+    routed,
+    positions: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    *,
+    group_id: str,
+    topic: str = ROUTED_TOPIC,
+    schema_id: int = DEFAULT_SCHEMA_ID,
+    trigger=None,
+    max_files_per_trigger=None,
+) -> StreamingQuery:
+    """The routed-topic consumer as a streaming job.
+
+    Starts at the group's resume position in each partition (``positions``
+    as from ``consumer.resume_positions``; partitions without a commit start
+    at the earliest offset), decodes each record, labels it by partition and
+    writes per batch: ``report`` rows (partition, offset, label, line), the
+    bare ``lines`` as text, ``poison`` records that cannot be decoded, and
+    ``commits``: one new commit row per partition read, in the layout of the
+    offset-commit table, recorded after the batch's other outputs.
+    """
+    from gazelens.operators.consumer import after_resume_position
+    from gazelens.operators.routing import load_label, report_line
+
+    env = after_resume_position(topic_stream(spark, routed, max_files_per_trigger), positions, group_id, topic)
+    stream = distinct_stream(env)
+
+    def decoded(b):
+        return with_decoded_frames(b, schema_id)
+
+    def report(b):
+        d = decoded(b).where(F.col("reason").isNull())
+        return d.withColumn("label", load_label()).select(
+            "log_partition", "log_offset", "label", report_line().alias("line")
+        )
+
+    def poison(b):
+        return decoded(b).where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "reason", "payload")
+
+    def commits(b):
+        return b.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("committed_offset")).select(
+            F.lit(group_id).alias("group_id"),
+            F.lit(topic).alias("topic"),
+            "log_partition",
+            "committed_offset",
+            F.current_timestamp().alias("commit_time"),
+            F.lit(None).cast("string").alias("commit_metadata"),
+        )
+
+    outputs = {
+        "report": (report, ()),
+        "lines": (lambda b: report(b).select("line"), (), "text"),
+        "poison": (poison, ()),
+        "commits": (commits, ()),
+    }
+    return _start(stream, checkpoint, trigger, handler=BatchFanOut(out_root, outputs))

@@ -44,10 +44,12 @@ def finished_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(out)
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=()) -> str | None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=(), fmt: str = "parquet") -> str | None:
     """Write one batch's rows unless that batch is already published.
 
     Returns the attempt folder written, or None when the batch was skipped.
+    ``fmt`` is a Spark file format (``parquet``, or ``text`` for one string
+    column).
     """
     spark = df.sparkSession
     target = batch_dir(root, batch_id)
@@ -57,7 +59,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by=()) -> str
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(attempt)
+    writer.format(fmt).save(attempt)
     return attempt
 
 
@@ -106,7 +108,8 @@ class SnapshotPublisher:
 class BatchFanOut:
     """``foreachBatch`` handler writing several outputs of one micro-batch.
 
-    ``outputs`` maps a name to ``(function of the batch, partition columns)``.
+    ``outputs`` maps a name to ``(function of the batch, partition columns)``
+    or ``(function, partition columns, file format)``.
     The batch is cached once, so every output shares one decode.
     """
 
@@ -117,7 +120,9 @@ class BatchFanOut:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for name, (fn, parts) in self.outputs.items():
-                write_batch(fn(batch), f"{self.root}/{name}", batch_id, parts)
+            for name, spec in self.outputs.items():
+                fn, parts = spec[0], spec[1]
+                fmt = spec[2] if len(spec) > 2 else "parquet"
+                write_batch(fn(batch), f"{self.root}/{name}", batch_id, parts, fmt)
         finally:
             batch.unpersist()

@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 import pytest
 
 from gazelens.operators.aoi import RegionIndex
@@ -210,3 +212,27 @@ def test_whole_app_restart_and_micro_batches(spark, topics):
     }
     routed = read_all_batches(spark, f"{out}/routed", ROUTED_OUTPUT_SCHEMA).collect()
     assert sorted(r.src_offset for r in routed) == [1, 2, 3, 4, 6, 7, 8]
+
+
+def test_consumer_report_job_resumes_and_commits(spark, small_tables, tmp_path):
+    from gazelens.operators.consumer import resume_positions
+    from gazelens.plans import batch, inputs
+    from gazelens.schemas import OFFSET_COMMITS_SCHEMA
+
+    positions = resume_positions(inputs.commits(spark, small_tables))
+    out = str(tmp_path / "consumer")
+    q = jobs.start_consumer_report_job(
+        spark, f"{small_tables}/routed_fixations.parquet", positions, out, str(tmp_path / "ck"), group_id="load-readers"
+    )
+    q.awaitTermination()
+    assert q.exception() is None
+    report = read_all_batches(spark, f"{out}/report", "log_partition int, log_offset long, label string, line string")
+    expected = batch.routed_consumer_report(spark, small_tables)
+    assert report.count() == expected.count()
+    assert report.exceptAll(expected.select(*report.columns)).count() == 0
+    lines = spark.read.text(f"{out}/lines")
+    assert lines.count() == report.count()
+    new = read_all_batches(spark, f"{out}/commits", OFFSET_COMMITS_SCHEMA)
+    ends = {r.log_partition: r.end for r in spark.read.parquet(f"{small_tables}/routed_fixations.parquet").groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end")).collect()}
+    got = {r.log_partition: r.committed_offset for r in new.collect()}
+    assert got and all(got[p] == ends[p] for p in got)
