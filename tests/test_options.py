@@ -46,3 +46,15 @@ def test_small_inputs_are_spread_over_task_slots(spark, tables_root):
     assert read_topic(spark, path).rdd.getNumPartitions() == slots
     wide = raw.repartition(slots * 2)
     assert spread_small_input(wide) is wide
+
+
+def test_kafka_sink_layout(spark):
+    from gazelens.streaming.jobs import kafka_frame
+
+    routed = spark.createDataFrame(
+        [(0, 1, 1, b"high CL", b"\x00\x00\x00\x00\x01")],
+        "src_partition int, src_offset long, partition int, record_key binary, value binary",
+    )
+    row = kafka_frame(routed, "fixations-out").first()
+    assert kafka_frame(routed, "fixations-out").columns == ["topic", "key", "value", "partition"]
+    assert (row.topic, row.key, row.partition) == ("fixations-out", b"high CL", 1)
