@@ -188,3 +188,17 @@ def test_area_stats_and_join_by_brute_force(spark, folder):
             clicks[c.aoi] = clicks.get(c.aoi, 0) + 1
     joined = {r.aoi: (r.fixation_count, r.click_count) for r in batch.fixation_click_join(spark, folder).collect()}
     assert joined == {a: (stats[a][0], clicks[a]) for a in stats if a in clicks}
+
+
+def test_results_do_not_depend_on_partitioning(spark, folder):
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    results = []
+    try:
+        for n in ("1", "7"):
+            spark.conf.set(key, n)
+            rows = batch.fixation_click_join(spark, folder).collect()
+            results.append({r.aoi: (r.fixation_count, round(r.total_duration_ms, 6), r.click_count) for r in rows})
+    finally:
+        spark.conf.set(key, old)
+    assert results[0] == results[1]
