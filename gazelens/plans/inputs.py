@@ -51,8 +51,9 @@ TOPIC_TABLES = {
 
 
 
-def envelope(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return read_topic(spark, table_path(tables_dir, table))
+def envelope(spark: SparkSession, tables_dir: str, table: str, *, spread: bool = True) -> DataFrame:
+    """A topic table; ``spread`` evens out few-split inputs before decoding."""
+    return read_topic(spark, table_path(tables_dir, table), spread=spread)
 
 
 def regions(spark: SparkSession, tables_dir: str) -> DataFrame:
