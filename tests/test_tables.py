@@ -202,3 +202,18 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
     finally:
         spark.conf.set(key, old)
     assert results[0] == results[1]
+
+
+def test_results_do_not_depend_on_row_order(spark, tables_root, tmp_path):
+    src = f"{tables_root}/odd"
+    shuffled = str(tmp_path / "shuffled")
+    for t in ("fixation_events", "click_events", "screen_regions"):
+        df = spark.read.parquet(f"{src}/{t}.parquet")
+        # the same rows in another order and split
+        df.orderBy(F.rand(seed=3)).repartition(3).write.parquet(f"{shuffled}/{t}.parquet")
+    def key(rows):
+        return {r.aoi: (r.fixation_count, round(r.total_duration_ms, 6), r.click_count) for r in rows}
+    assert key(batch.fixation_click_join(spark, src).collect()) == key(batch.fixation_click_join(spark, shuffled).collect())
+    a = batch.stats_changelog(spark, src).select("log_partition", "log_offset", "fixation_count")
+    b = batch.stats_changelog(spark, shuffled).select("log_partition", "log_offset", "fixation_count")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
