@@ -7,7 +7,7 @@ import pytest
 from gazelens.operators import consumer, store
 from gazelens.plans import batch, oracle
 from gazelens.schemas import OFFSET_COMMITS_SCHEMA, STORE_CHANGELOG_SCHEMA
-from tests.helpers import UTC, envelope_df, write_tables
+from tests.helpers import UTC, write_tables
 
 T0 = dt.datetime(2026, 4, 6, tzinfo=UTC)
 
