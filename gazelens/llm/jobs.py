@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelens.llm import decontamination, language, line_dedup, quality_model, quality_rules, sentencepiece_bpe, simhash, url_filter
+from gazelens.llm import decontamination, language, line_dedup, ppm, quality_model, quality_rules, repeated_text, sentencepiece_bpe, simhash, url_filter
 from gazelens.llm.columns import sha256_hex
 
 ALLOWED_SITES = ["com/", "www.example.com/en/"]
@@ -66,6 +66,12 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes removed because a passage of 400 bytes also stands elsewhere, and a digest of the rest."""
+    found = repeated_text.remove_repeated_text(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the quality model's score, from a model that never saw a label of the held-out fold."""
     docs = _table(spark, tables_dir, "documents")
@@ -79,6 +85,15 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filter.judge_urls(_table(spark, tables_dir, "pages"), ALLOWED_SITES, BLOCKED_SITES)
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log probability under a byte model and a word baseline that never saw the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = ppm.score_texts(docs, docs.where(fold("doc_id", 7) != 2))
+    return scored.withColumn("held_out", fold("doc_id", 7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its language as predicted from a model that never saw the held-out fold."""
     docs = _table(spark, tables_dir, "documents")
