@@ -7,8 +7,7 @@ any of them is known scores it.  The scores of a text's words are added up.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,44 +27,50 @@ REMEMBERED_WORDS = 300_000
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 
+class FrequencyTable:
+    """Log frequencies per language, relative to the likeliest language, of words or n-grams."""
+
+    def __init__(self, entries: Iterable[tuple[str, int, int]], languages: int):
+        self.places: dict[str, int] = {}
+        places = self.places
+        cells = [(places.setdefault(key, len(places)), lang, count) for key, lang, count in entries]
+        counts = np.full((len(places), languages), 0.5)
+        if cells:
+            rows, langs, values = np.array(cells, np.int64).T
+            np.add.at(counts, (rows, langs), values)
+        shares = np.log(counts / counts.sum(axis=0, keepdims=True)) if cells else counts
+        self.scores = (shares - shares.max(axis=1, keepdims=True)).astype(np.float32) if cells else shares
+
+    def find(self, keys: list[str]) -> np.ndarray:
+        """The scores of the keys that are known, one row each."""
+        return self.scores[[self.places[key] for key in keys if key in self.places]]
+
+
 class LanguageModel:
-    """Log frequencies per language of words and of character n-grams."""
+    """Scores words by their frequency in each language, and unseen words by their n-grams."""
 
     def __init__(self, counts: list[tuple[str, str, int]]):
         self.languages = sorted({lang for lang, _, _ in counts})
         place = {lang: k for k, lang in enumerate(self.languages)}
-        words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(place)))
-        grams = [defaultdict(lambda: np.zeros(len(place))) for _ in range(LONGEST_NGRAM + 1)]
-        for lang, word, count in counts:
-            words[word][place[lang]] += count
-            for size in range(1, LONGEST_NGRAM + 1):
-                for gram in self._cut(word, size):
-                    grams[size][gram][place[lang]] += count
-        self.words = self._log_shares(words)
-        self.grams = [self._log_shares(table) for table in grams]
+        self.words = FrequencyTable(((word, place[lang], n) for lang, word, n in counts), len(place))
+        self.grams = {
+            size: FrequencyTable(((gram, place[lang], n) for lang, word, n in counts for gram in self._cut(word, size)), len(place))
+            for size in range(LONGEST_NGRAM, 0, -1)
+        }
 
     @staticmethod
     def _cut(word: str, size: int) -> list[str]:
         marked = f" {word} "
         return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
-    @staticmethod
-    def _log_shares(table: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-        if not table:
-            return {}
-        values = np.array(list(table.values())) + 0.5
-        shares = np.log(values / values.sum(axis=0))
-        # Only differences between languages matter.
-        return dict(zip(table, (shares - shares.max(axis=1, keepdims=True)).astype(np.float32)))
-
     def word_score(self, word: str) -> np.ndarray:
         """One value per language, 0 for the likeliest."""
-        if word in self.words:
-            return self.words[word]
-        for size in range(LONGEST_NGRAM, 0, -1):
-            known = [self.grams[size][g] for g in self._cut(word, size) if g in self.grams[size]]
-            if known:
-                return np.mean(known, axis=0)
+        if word in self.words.places:
+            return self.words.scores[self.words.places[word]]
+        for size, table in self.grams.items():
+            known = table.find(self._cut(word, size))
+            if len(known):
+                return known.mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
     def token_score(self, token: str) -> np.ndarray:
@@ -86,7 +91,7 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     words = sample.select("lang", F.explode(F.split(F.lower("text"), _NOT_LETTERS)).alias("word")).where("word <> ''")
     counts = words.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(MAX_WORDS)
-    return LanguageModel([tuple(row) for row in counts.collect()])
+    return LanguageModel([tuple(row) for row in counts.toLocalIterator()])
 
 
 def predict_language(

@@ -171,8 +171,8 @@ def train_bytes(counted: DataFrame, order: int = ORDER, most: int = MODEL_SEQUEN
         F.array(*(F.col("sequence").bitwiseAND(F.lit((1 << 8 * n) - 1)).bitwiseOR(F.lit(1 << 8 * n)) for n in range(1, order + 2)))
     )
     counts = materialized(counted.select(ends.alias("sequence"), "count").groupBy("sequence").agg(F.sum("count").alias("count")))
-    kept = most_frequent(counts, most).toPandas()
-    return ByteModel(kept["sequence"].to_numpy(np.int64), kept["count"].to_numpy(np.int64), order)
+    kept = most_frequent(counts, most).toArrow()
+    return ByteModel(kept["sequence"].to_numpy(), kept["count"].to_numpy(), order)
 
 
 def score_texts(

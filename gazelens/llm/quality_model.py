@@ -175,9 +175,12 @@ def train(
             found = model.features(buckets, texts_of(block))
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float32())), block.column("label")], ["features", "label"])
 
-    rows = sample.mapInArrow(run, "features array<float>, label double").orderBy("features", "label").toPandas()
-    if len(rows):
-        model.fit(np.vstack(rows.features.to_list()).astype(np.float64), rows.label.to_numpy())
+    rows = sample.mapInArrow(run, "features array<float>, label double").toArrow()
+    if rows.num_rows:
+        features = rows["features"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1).astype(np.float64)
+        # Tasks may return in any order; a fixed order of rows gives a fixed model.
+        order = np.lexsort(features.T)
+        model.fit(features[order], rows["label"].to_numpy()[order])
     return model
 
 
