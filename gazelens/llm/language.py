@@ -19,7 +19,7 @@ from gazelens.llm.blocks import text_blocks, texts_of
 #: Documents per language that training takes on average, chosen by a hash of their text.
 SAMPLE_DOCS = 3000
 #: Words of the training vocabulary, the most frequent of the sample.
-MAX_WORDS = 200_000
+MAX_WORDS = 50_000
 LONGEST_NGRAM = 4
 UNDETERMINED = "und"
 REMEMBERED_WORDS = 300_000
@@ -41,9 +41,14 @@ class FrequencyTable:
         shares = np.log(counts / counts.sum(axis=0, keepdims=True)) if cells else counts
         self.scores = (shares - shares.max(axis=1, keepdims=True)).astype(np.float32) if cells else shares
 
-    def find(self, keys: list[str]) -> np.ndarray:
-        """The scores of the keys that are known, one row each."""
-        return self.scores[[self.places[key] for key in keys if key in self.places]]
+    def means(self, groups: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Mean scores of the known keys of each group, and how many are known."""
+        found = [[at for key in group if (at := self.places.get(key, -1)) >= 0] for group in groups]
+        counts = np.array([len(group) for group in found], np.int64)
+        rows = np.repeat(np.arange(len(groups)), counts)
+        sums = np.zeros((len(groups), self.scores.shape[1]))
+        np.add.at(sums, rows, self.scores[[at for group in found for at in group]])
+        return sums / np.maximum(counts, 1)[:, None], counts
 
 
 class LanguageModel:
@@ -63,20 +68,27 @@ class LanguageModel:
         marked = f" {word} "
         return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
-    def word_score(self, word: str) -> np.ndarray:
-        """One value per language, 0 for the likeliest."""
-        if word in self.words.places:
-            return self.words.scores[self.words.places[word]]
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """One value per word and language, 0 for the likeliest language."""
+        scores, known = self.words.means([[word] for word in words])
+        unseen = np.flatnonzero(known == 0)
         for size, table in self.grams.items():
-            known = table.find(self._cut(word, size))
-            if len(known):
-                return known.mean(axis=0)
-        return np.zeros(len(self.languages), np.float32)
+            scores[unseen], known = table.means([self._cut(words[k], size) for k in unseen])
+            unseen = unseen[known == 0]
+        return scores
 
-    def token_score(self, token: str) -> np.ndarray:
-        """The sum over the words of a stretch without white space."""
-        words = "".join(c if c.isalpha() else " " for c in token).lower().split()
-        return sum((self.word_score(w) for w in words), np.zeros(len(self.languages), np.float32))
+    def token_scores(self, tokens: list[str]) -> np.ndarray:
+        """For each stretch without white space, the sum over its words."""
+        words = [_words(token) for token in tokens]
+        sums = np.zeros((len(tokens), len(self.languages)), np.float32)
+        flat = [word for token in words for word in token]
+        np.add.at(sums, np.repeat(np.arange(len(tokens)), [len(token) for token in words]), self.word_scores(flat))
+        return sums
+
+
+def _words(token: str) -> list[str]:
+    token = token.lower()
+    return [token] if token.isalpha() else "".join(c if c.isalpha() else " " for c in token).split()
 
 
 def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
@@ -119,9 +131,8 @@ def predict_language(
                 places.clear()
                 new = list(dict.fromkeys(flat))
                 scores = np.zeros((max(len(scores), len(new)), len(model.languages)), np.float32)
-            for token in new:
-                scores[len(places)] = model.token_score(token)
-                places[token] = len(places)
+            scores[len(places) : len(places) + len(new)] = model.token_scores(new)
+            places.update(zip(new, range(len(places), len(places) + len(new))))
             rows = scores[np.fromiter(map(places.__getitem__, flat), np.int64, len(flat))]
             ends = np.cumsum([len(text) for text in tokens])
             totals = np.vstack([np.zeros((1, rows.shape[1])), np.cumsum(rows, axis=0, dtype=np.float64)])
