@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazelens.llm.blocks import text_blocks, texts_of
+from gazelens.llm.lookup import IntegerMap
 
 SPACE = "▁"
 UNKNOWN_SURFACE = " ⁇ "
@@ -76,7 +77,7 @@ class Vocabulary:
 
     @cached_property
     def merges(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted pair keys, the piece each pair gives, and the rank of that piece (lower merges first)."""
+        """Pair keys, the piece each pair gives, and the rank of that piece (lower merges first)."""
         scores = {i: self.library.get_score(i) for i in self.mergeable.values()}
         order = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         found = []
@@ -88,6 +89,10 @@ class Vocabulary:
         keys, made, ranks = (np.array(c, np.int64) for c in zip(*sorted(found)))
         return keys, made.astype(np.int32), ranks.astype(np.int32)
 
+    @cached_property
+    def pairs(self) -> IntegerMap:
+        return IntegerMap(self.merges[0])
+
     def _symbol(self, part: str) -> int | None:
         return int(self.char_symbols[ord(part)]) if len(part) == 1 else self.mergeable.get(part)
 
@@ -112,16 +117,19 @@ class Vocabulary:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of all words, flat, and the number of ids of each word."""
-        keys, made, ranks = self.merges
+        _, made, ranks = self.merges
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         symbols, owner = self.char_symbols[points], np.repeat(np.arange(len(words)), lengths)
         done: list[tuple[np.ndarray, np.ndarray]] = []
+        # For every symbol, what it merges to with its right neighbour; looked up again only where a merge changed either.
+        at, changed = np.full(len(symbols), -1, np.int32), np.ones(len(symbols), bool)
         while len(symbols) > 1:
-            pairs = symbols[:-1].astype(np.int64) << 32 | symbols[1:]
-            at = np.minimum(np.searchsorted(keys, pairs), len(keys) - 1)
-            known = (keys[at] == pairs) & (owner[:-1] == owner[1:])
-            rank = np.append(np.where(known, ranks[at], _NO_RANK), _NO_RANK).astype(np.int32)
+            stale = np.flatnonzero(changed[:-1] | changed[1:])
+            pairs = symbols[stale].astype(np.int64) << 32 | symbols[stale + 1]
+            at[stale] = np.where(owner[stale] == owner[stale + 1], self.pairs.find(pairs), -1)
+            at[-1] = -1
+            rank = np.where(at >= 0, ranks[at], _NO_RANK).astype(np.int32)
             starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
             best = np.minimum.reduceat(rank, starts)
             sizes = np.diff(np.append(starts, len(symbols)))
@@ -147,7 +155,9 @@ class Vocabulary:
             finished = keep & ~active
             done.append((symbols[finished], owner[finished]))
             keep &= active
-            symbols, owner = symbols[keep], owner[keep]
+            changed = np.zeros(len(symbols), bool)
+            changed[hit] = True
+            symbols, owner, at, changed = symbols[keep], owner[keep], at[keep], changed[keep]
         done.append((symbols, owner))
         symbols, owner = (np.concatenate(c) for c in zip(*done))
         order = np.argsort(owner, kind="stable")
