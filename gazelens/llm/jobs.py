@@ -37,9 +37,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: number of tokens, and digests of its token ids and of the text decoded from them."""
-    model = tokenizer_model()
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
-    rows = sentencepiece_bpe.decode(sentencepiece_bpe.encode(docs, model).select("doc_id", "token_ids"), model)
+    rows = sentencepiece_bpe.encode(docs, tokenizer_model(), decoded_column="decoded")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     return rows.select(
         "doc_id",

@@ -81,7 +81,7 @@ def drop_repeated_lines(
     batches: int = BATCHES,
     prefix: str = "dedup_",
 ) -> DataFrame:
-    """`docs` with the columns `<prefix>text`, `<prefix>lines` and `<prefix>dropped` added.
+    """`docs` with the columns `<prefix>text`, `<prefix>lines` and `<prefix>dropped` added, or replaced if they exist.
 
     A line of at least `shortest` characters that several documents hold stays
     only in the document with the smallest id, there as often as it comes.  The
@@ -107,9 +107,11 @@ def drop_repeated_lines(
         places = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("gone"))
         return F.array_join(F.transform(places, lambda place: F.get(parts, place)), "\n")
 
-    return joined.select(
-        "row.*",
+    measured = joined.select(
+        "row",
         F.when(F.col("gone").isNull(), text).otherwise(bound(F.split(text, "\n"), remaining)).alias(f"{prefix}text"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long").alias(f"{prefix}lines"),
         F.coalesce(F.size(F.array_distinct("gone")), F.lit(0)).cast("long").alias(f"{prefix}dropped"),
     )
+    added = measured.columns[1:]
+    return measured.select(*(F.col("row")[name].alias(name) for name in docs.columns if name not in added), *added)

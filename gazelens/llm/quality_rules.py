@@ -5,10 +5,9 @@ documents of each host that hold them are counted.  A line above the limit is
 taken for part of the host's page frame and does not count as content; a
 document that is left with too little content is rejected.
 
-Copies of one document share all their lines without any of them being page
-frame.  A frame line stands in documents that otherwise differ, so the documents
-are also counted by their other lines, through the smallest and largest line
-hash of each, and a line is frame only if most of its documents differ.
+Copies of one document share their lines without any of them being page frame.
+A frame line stands in documents whose main text differs, so a line counts as
+frame only if its documents have many different longest lines.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ MOST_REPEATED = 50
 SYMBOLS = "[#*$%&|<>]"
 #: Documents of a host that may hold a line before it counts as page frame.
 LINE_LIMIT = 20
-#: Share of those documents that must differ in their other lines.
-DIFFERING_SHARE = 0.75
+#: Different longest lines among those documents, as a share of their number, from which on they are no copies.
+DIFFERING_SHARE = 0.5
 #: Share of a document's characters that must remain without frame lines.
 LEAST_CONTENT = 0.3
 _SPACES = r"[ \t\n\x0B\f\r]+"
@@ -97,11 +96,11 @@ def depleted_documents(
     )
     held = texts.select(
         "host",
-        F.xxhash64(F.array_min("lines")["line"], F.array_max("lines")["line"]).alias("ends"),
+        F.array_max(F.transform("lines", lambda one: F.struct(one["chars"], one["line"])))["line"].alias("longest"),
         F.explode(F.array_distinct("lines")["line"]).alias("line"),
     )
     frame = (
-        held.groupBy("host", "line", "ends").count()
+        held.groupBy("host", "line", "longest").count()
         .groupBy("host", "line").agg(F.sum("count").alias("docs"), F.count("*").alias("differing"))
         .where((F.col("docs") > line_limit) & (F.col("differing") >= F.col("docs") * differing_share))
         .select("host", "line")

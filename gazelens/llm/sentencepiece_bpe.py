@@ -261,19 +261,30 @@ def read_model(path: str) -> bytes:
         return file.read()
 
 
-def encode(docs: DataFrame, model: bytes, text_column: str = "text", ids_column: str = "token_ids") -> DataFrame:
-    """`docs` with the ids of every whole text, without begin or end marks; a null text is empty."""
-    kept = [name for name in docs.columns if name != ids_column]
-    source = docs.select(kept)
+def encode(
+    docs: DataFrame, model: bytes, text_column: str = "text", ids_column: str = "token_ids", decoded_column: str | None = None
+) -> DataFrame:
+    """`docs` with the ids of every whole text, without begin or end marks; a null text is empty.
+
+    With `decoded_column`, the ids are also decoded again, in the same pass.
+    Columns of these names that `docs` already has are replaced.
+    """
+    added = [ids_column] + [decoded_column] * bool(decoded_column)
+    source = docs.select([name for name in docs.columns if name not in added or name == text_column])
     vocabulary = _vocabulary(model)
-    schema = source.withColumn(ids_column, F.lit(None).cast("array<int>")).schema
+    kinds = {ids_column: "array<int>", decoded_column: "string"}
+    schema = source.select("*", *(F.lit(None).cast(kinds[name]).alias(name) for name in added)).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _WordMemory(vocabulary)
         for block in text_blocks(batches, text_column):
             ids, counts = memory.encode([t and vocabulary.library.normalize(t) for t in texts_of(block, text_column)])
             offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([*block.columns, pa.ListArray.from_arrays(offsets, ids)], [*kept, ids_column])
+            columns = [*block.columns, pa.ListArray.from_arrays(offsets, ids)]
+            if decoded_column:
+                texts = (vocabulary.decode(ids[a:b].tolist()) for a, b in zip(offsets, offsets[1:]))
+                columns.append(pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return source.mapInArrow(run, schema)
 
