@@ -40,8 +40,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    model = jobs.tokenizer_model()
-    coded = sentencepiece_bpe.decode(sentencepiece_bpe.encode(docs, model), model)
+    coded = sentencepiece_bpe.encode(docs, jobs.tokenizer_model(), decoded_column="decoded")
     return coded.select(
         "doc_id",
         "lang",
