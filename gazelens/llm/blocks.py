@@ -25,6 +25,8 @@ def text_blocks(
             stop = max(start + 1, int(np.searchsorted(ends, before + block_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    # Workers live on between tasks; what Arrow holds in reserve would add up beside the next task's needs.
+    pa.default_memory_pool().release_unused()
 
 
 def texts_of(block: pa.RecordBatch, column: str = "text") -> list[str]:

@@ -27,7 +27,7 @@ SPACE = "▁"
 UNKNOWN_SURFACE = " ⁇ "
 _NO_RANK = np.iinfo(np.int32).max
 #: Words remembered by a task before its memory is emptied.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 150_000
 
 
 def _replace_each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
