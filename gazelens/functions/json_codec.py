@@ -22,6 +22,8 @@ inside whole-stage code generation.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,27 +54,36 @@ _LONG_MIN, _LONG_MAX = -9.223372036854775808e18, 9.223372036854775808e18
 _INT_MIN, _INT_MAX = -2147483648.0, 2147483648.0
 
 
+# Member that marks the end of a payload, with a value that no payload can know.
+_END = "__end"
+_END_MARK = uuid.uuid4().hex
+
+
 def _wrapped(text: Column) -> Column:
-    # Wrapping the payload as the value of a member lets one parse tell a
-    # malformed document from a valid non-object one, and rejects trailing
-    # garbage after the top-level value.
-    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+    # The payload becomes the first of two elements of a list.  One parse then
+    # tells a malformed document from a valid non-object one, and a payload that
+    # closes the list, or adds to it, does not leave the end mark second and last.
+    return F.concat(F.lit('{"v":['), text, F.lit(f',{{"{_END}":"{_END_MARK}"}}]}}'))
 
 
-def _raw_schema(fields) -> T.StructType:
-    inner = T.StructType([T.StructField(f.wire, T.StringType()) for f in fields])
+def _schema(members) -> T.StructType:
+    inner = T.ArrayType(T.StructType([*members, T.StructField(_END, T.StringType())]))
     return T.StructType([T.StructField("v", inner), T.StructField("_corrupt", T.StringType())])
 
 
+def _raw_schema(fields) -> T.StructType:
+    return _schema([T.StructField(f.wire, T.StringType()) for f in fields])
+
+
 def _probe(text: Column, wire: str, dtype: T.DataType) -> Column:
     """Non-null when member ``wire`` of the payload parses as ``dtype``."""
-    schema = T.StructType(
-        [
-            T.StructField("v", T.StructType([T.StructField(wire, dtype)])),
-            T.StructField("_corrupt", T.StringType()),
-        ]
-    )
-    return F.from_json(_wrapped(text), schema, _LENIENT)["v"][wire]
+    return F.from_json(_wrapped(text), _schema([T.StructField(wire, dtype)]), _LENIENT)["v"][0][wire]
+
+
+def _double(raw: str) -> str:
+    """SQL cast of decimal text; the parser behind it would also take ``12d``, ``3f`` and ``0x1p3``."""
+    foreign = f"lower(right(rtrim({raw}), 1)) IN ('d', 'f') OR instr(lower({raw}), 'x') > 0"
+    return f"CASE WHEN {foreign} THEN NULL ELSE try_cast({raw} AS DOUBLE) END"
 
 
 # Member conversions are written as SQL expressions: each is one call into
@@ -113,6 +124,12 @@ def _sql_text(r: str, x: str) -> tuple[str, str]:
     return value, status
 
 
+def _complete(parsed: Column) -> Column:
+    """Whether a parse as plain texts holds the payload and the end mark, and nothing else."""
+    parts = lambda p: p["_corrupt"].isNull() & (F.size(p["v"]) == 2) & F.get(p["v"], 1).contains(_END_MARK)
+    return F.get(F.transform(F.array(parsed), parts), 0)
+
+
 def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> DataFrame:
     """Append the decoded members of ``fields`` and a ``reason`` column.
 
@@ -128,8 +145,9 @@ def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> Data
     # on decoded values can then not be pushed below the parse (which would
     # inline one copy of it per reference), so each payload is parsed once.
     out = df.select("*", F.explode(F.array(parsed)).alias(tmp))
-    obj = F.col(tmp)["v"]
-    corrupt = F.col(tmp)["_corrupt"]
+    obj = F.get(F.col(tmp)["v"], 0)
+    whole = (F.size(F.col(tmp)["v"]) == 2) & (F.get(F.col(tmp)["v"], 1)[_END] == _END_MARK)
+    corrupt = F.when(F.col(tmp)["_corrupt"].isNotNull() | ~F.coalesce(whole, F.lit(False)), F.lit(True))
 
     # Rare-path checks that need a second parse run only for the rows that
     # need them, in their own generator, so the main projection below stays
@@ -142,7 +160,7 @@ def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> Data
     checks = [
         F.when(
             corrupt.isNotNull(),
-            F.from_json(_wrapped(text), "v string, _corrupt string", _LENIENT)["_corrupt"].isNull(),
+            _complete(F.from_json(_wrapped(text), "v array<string>, _corrupt string", _LENIENT)),
         ).alias("shape_ok")
     ]
     for f in fields:
@@ -162,16 +180,16 @@ def decode_payloads(df: DataFrame, fields, payload_col: str = "payload") -> Data
     # values and statuses, then the record's reason, then the output.
     casts = []
     for f in fields:
-        raw = f"`{tmp}`.v.`{f.wire}`"
+        raw = f"get(`{tmp}`.v, 0).`{f.wire}`"
         c = f.column
         casts.append(F.expr(raw).alias(f"__r_{c}"))
         if f.kind in ("long", "int"):
             target = "BIGINT" if f.kind == "long" else "INT"
             casts.append(F.expr(f"try_cast({raw} AS {target})").alias(f"__e_{c}"))
-            casts.append(F.expr(f"try_cast({raw} AS DOUBLE)").alias(f"__d_{c}"))
+            casts.append(F.expr(_double(raw)).alias(f"__d_{c}"))
         elif f.kind == "double":
             casts.append(
-                F.expr(f"CASE WHEN {raw} = '{_NAN_TOKEN}' THEN CAST('NaN' AS DOUBLE) ELSE try_cast({raw} AS DOUBLE) END").alias(f"__d_{c}")
+                F.expr(f"CASE WHEN {raw} = '{_NAN_TOKEN}' THEN CAST('NaN' AS DOUBLE) ELSE {_double(raw)} END").alias(f"__d_{c}")
             )
         else:
             casts.append(F.expr(f"`{extra}`.`structured_{f.wire}`").alias(f"__x_{c}"))

@@ -77,8 +77,9 @@ def transitions(fixations: DataFrame, **kw) -> DataFrame:
     """Consecutive fixation pairs per participant: (from area, to area) counts.
 
     Pairs with equal areas are refixations; the others are transitions.
+    Fixations without a participant belong to no sequence and are left out.
     """
-    seq = with_previous(fixations, "participant", ["ts_ms", "log_partition", "log_offset"], "aoi", **kw)
+    seq = with_previous(fixations.where("participant is not null"), "participant", ["ts_ms", "log_partition", "log_offset"], "aoi", **kw)
     return (
         seq.where(F.col("prev_aoi").isNotNull())
         .groupBy("participant", F.col("prev_aoi").alias("from_aoi"), F.col("aoi").alias("to_aoi"))
@@ -88,8 +89,11 @@ def transitions(fixations: DataFrame, **kw) -> DataFrame:
 
 def visits(fixations: DataFrame, **kw) -> DataFrame:
     """Per area: visits (runs of consecutive fixations of one participant in
-    the area), fixations, total dwell time and mean dwell per visit."""
-    seq = with_previous(fixations, "participant", ["ts_ms", "log_partition", "log_offset"], "aoi", **kw)
+    the area), fixations, total dwell time and mean dwell per visit.
+
+    Fixations without a participant belong to no visit and are left out.
+    """
+    seq = with_previous(fixations.where("participant is not null"), "participant", ["ts_ms", "log_partition", "log_offset"], "aoi", **kw)
     starts = F.col("prev_aoi").isNull() | (F.col("prev_aoi") != F.col("aoi"))
     return (
         seq.groupBy("aoi")

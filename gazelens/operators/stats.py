@@ -68,9 +68,17 @@ def pupil_stats(translated: DataFrame, keys=("aoi",)) -> DataFrame:
     )
 
 
+# Timestamps count microseconds in a long; a minute is spared for rounding down.
+MAX_TIMESTAMP_MS = (2**63 - 1) // 1000 - 60000
+
+
 def minute_window(ts: str = "ts_ms"):
-    """Start of the one-minute tumbling window holding epoch-ms ``ts``."""
-    return F.timestamp_millis(F.floor(F.col(ts) / F.lit(60000)) * F.lit(60000))
+    """Start of the one-minute tumbling window holding epoch-ms ``ts``.
+
+    Times that no timestamp can hold (some 290,000 years away) share a null window.
+    """
+    t = F.col(ts)
+    return F.when(t.between(-MAX_TIMESTAMP_MS, MAX_TIMESTAMP_MS), F.timestamp_millis(t - F.pmod(t, F.lit(60000))))
 
 
 def duration_quantiles(translated: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -118,8 +126,12 @@ LATENESS_BUCKETS = (
 
 
 def lateness_profile(events: DataFrame) -> DataFrame:
-    """Records per (topic, lateness bucket), lateness = arrival - event time."""
-    lag = F.unix_millis("log_time") - F.col("ts_ms")
+    """Records per (topic, lateness bucket), lateness = arrival - event time.
+
+    A difference beyond the range of a long counts as the nearest long.
+    """
+    furthest = F.when(F.col("ts_ms") < 0, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    lag = F.coalesce(F.try_subtract(F.unix_millis("log_time"), F.col("ts_ms")), furthest)
     bucket = F.when(lag < 0, "future")
     for name, bound in LATENESS_BUCKETS:
         bucket = bucket.when(lag < bound, name)

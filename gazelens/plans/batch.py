@@ -13,6 +13,7 @@ from gazelens.functions.avro_codec import with_avro_frames, with_decoded_frames
 from gazelens.operators import changelog as history
 from gazelens.operators import consumer, sequences, stats, store
 from gazelens.operators.aoi import uniform_aoi
+from gazelens.operators.fixations import CONTENT_COLUMNS, TRANSLATED_COLUMNS
 from gazelens.operators.fixations import content_filter as project_content
 from gazelens.operators.records import (
     CLICK_COLUMNS,
@@ -40,6 +41,10 @@ ROUTED_COLUMNS = (
     "log_partition", "log_offset", "record_key", "ts_ms", "x", "y", "pupil_size", "duration_ms", "aoi",
 )
 CONSUMER_GROUP = "load-readers"
+# Side of a heatmap cell; it divides a 1920 x 1080 screen evenly.
+HEATMAP_CELL_PX = 40
+# What per-area duration statistics read of a fixation.
+AREA_DURATION = ("aoi", "duration_ms")
 
 
 # ------------------------------------------------------------ decoding
@@ -66,7 +71,7 @@ def click_decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ fixation pipeline
 def content_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five attributes the analysis uses, per decoded fixation."""
-    return project_content(inputs.fixations(spark, tables_dir))
+    return project_content(inputs.fixations(spark, tables_dir, columns=CONTENT_COLUMNS))
 
 
 def duration_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,35 +86,33 @@ def translate_fixations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aoi_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layout, region and area of every decoded fixation (all durations)."""
-    fx = inputs.fixations(spark, tables_dir).select("log_partition", "log_offset", "ts_ms", "x", "y")
-    located = inputs.region_index(spark, tables_dir).assign(fx)
-    return located.select("log_partition", "log_offset", "layout", "region_id", "aoi")
+    return inputs.located_fixations(spark, tables_dir, ("layout", "region_id", "aoi"))
 
 
 def aoi_uniform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeatable uniform area of every decoded fixation."""
-    fx = inputs.fixations(spark, tables_dir)
+    fx = inputs.fixations(spark, tables_dir, columns=("ts_ms", "x", "y"))
     return fx.select("log_partition", "log_offset", uniform_aoi().alias("aoi"))
 
 
 # ------------------------------------------------------------ routing
-def _routed(spark, tables_dir) -> DataFrame:
-    return route(inputs.translated(spark, tables_dir))
+def _routed(spark, tables_dir, columns=TRANSLATED_COLUMNS) -> DataFrame:
+    return route(inputs.translated(spark, tables_dir, columns=columns))
 
 
 def load_branch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Branch 0 (under 250 ms) or 1 (250 ms or more) per translated fixation."""
-    return _routed(spark, tables_dir).select("log_partition", "log_offset", "duration_ms", "branch")
+    return _routed(spark, tables_dir, ("duration_ms",)).select("log_partition", "log_offset", "duration_ms", "branch")
 
 
 def load_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing key of each translated fixation."""
-    return _routed(spark, tables_dir).select("log_partition", "log_offset", "record_key")
+    return _routed(spark, tables_dir, ("duration_ms",)).select("log_partition", "log_offset", "record_key")
 
 
 def load_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Output partition chosen from each routing key."""
-    return _routed(spark, tables_dir).select("log_partition", "log_offset", "record_key", "partition")
+    return _routed(spark, tables_dir, ("duration_ms",)).select("log_partition", "log_offset", "record_key", "partition")
 
 
 def branch_union(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,45 +133,45 @@ def avro_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ per-area statistics
 def fixation_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixation count, total and mean duration per screen area."""
-    return stats.fixation_stats(inputs.translated(spark, tables_dir)).select(*STATS_COLUMNS)
+    return stats.fixation_stats(inputs.translated(spark, tables_dir, columns=AREA_DURATION)).select(*STATS_COLUMNS)
 
 
 def click_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per area label as sent."""
-    return stats.click_count(inputs.clicks(spark, tables_dir))
+    return stats.click_count(inputs.clicks(spark, tables_dir, columns=("aoi",)))
 
 
 def fixation_click_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area: how long people looked at it and how often they clicked it."""
     return stats.fixation_click_join(
-        stats.fixation_stats(inputs.translated(spark, tables_dir)),
-        stats.click_count(inputs.clicks(spark, tables_dir)),
+        stats.fixation_stats(inputs.translated(spark, tables_dir, columns=AREA_DURATION)),
+        stats.click_count(inputs.clicks(spark, tables_dir, columns=("aoi",))),
     )
 
 
 def join_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas on one side of the fixation-click join only, and both."""
     return stats.join_coverage(
-        stats.fixation_stats(inputs.translated(spark, tables_dir)),
-        stats.click_count(inputs.clicks(spark, tables_dir)),
+        stats.fixation_stats(inputs.translated(spark, tables_dir, columns=AREA_DURATION)),
+        stats.click_count(inputs.clicks(spark, tables_dir, columns=("aoi",))),
     )
 
 
 def load_class_stats_by_aoi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixation statistics per area and load class."""
-    return stats.fixation_stats(_routed(spark, tables_dir), keys=("aoi", "record_key")).select(
+    return stats.fixation_stats(_routed(spark, tables_dir, AREA_DURATION), keys=("aoi", "record_key")).select(
         "aoi", "record_key", "fixation_count", "total_duration_ms", "avg_duration_ms"
     )
 
 
 def pupil_stats_by_aoi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Min, max and mean pupil size per area."""
-    return stats.pupil_stats(inputs.translated(spark, tables_dir))
+    return stats.pupil_stats(inputs.translated(spark, tables_dir, columns=("aoi", "pupil_size")))
 
 
 def participant_task_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixation statistics per participant, task and area."""
-    t = inputs.translated(spark, tables_dir, keep=("participant", "task"))
+    t = inputs.translated(spark, tables_dir, keep=("participant", "task"), columns=AREA_DURATION)
     return stats.fixation_stats(t, keys=("participant", "task", "aoi")).select(
         "participant", "task", "aoi", "fixation_count", "total_duration_ms", "avg_duration_ms"
     )
@@ -176,7 +179,7 @@ def participant_task_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def aoi_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixation statistics per area and minute of event time."""
-    t = inputs.translated(spark, tables_dir).withColumn("window_start", stats.minute_window())
+    t = inputs.translated(spark, tables_dir, columns=("ts_ms", *AREA_DURATION)).withColumn("window_start", stats.minute_window())
     return stats.fixation_stats(t, keys=("aoi", "window_start")).select(
         "aoi", "window_start", "fixation_count", "total_duration_ms", "avg_duration_ms"
     )
@@ -184,32 +187,45 @@ def aoi_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fixation_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate p50, p90 and p99 fixation duration per area."""
-    return stats.duration_quantiles(inputs.translated(spark, tables_dir))
+    return stats.duration_quantiles(inputs.translated(spark, tables_dir, columns=AREA_DURATION))
 
 
 def approx_distinct_participants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct participants per area."""
-    t = inputs.translated(spark, tables_dir, keep=("participant",))
+    t = inputs.translated(spark, tables_dir, keep=("participant",), columns=("aoi",))
     return stats.distinct_participants(t)
 
 
 def fixation_stats_by_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fixation statistics per screen layout and area."""
-    t = inputs.translated(spark, tables_dir, with_layout=True)
+    t = inputs.translated(spark, tables_dir, with_layout=True, columns=AREA_DURATION)
     return stats.fixation_stats(t, keys=("layout", "aoi")).select(
         "layout", "aoi", "fixation_count", "total_duration_ms", "avg_duration_ms"
     )
 
 
+def fixation_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixations per layout and square screen cell, wherever the areas lie."""
+    t = inputs.translated(spark, tables_dir, with_layout=True, columns=("x", "y"))
+    cell = lambda position: F.floor(F.col(position) / HEATMAP_CELL_PX).cast("int").alias(f"cell_{position}")
+    return t.groupBy("layout", cell("x"), cell("y")).agg(F.count(F.lit(1)).alias("fixation_count"))
+
+
+def click_area_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks per label as sent, layout in force and area at the clicked position."""
+    c = inputs.located_clicks(spark, tables_dir)
+    return c.groupBy("label", "layout", F.col("aoi").alias("located_aoi")).agg(F.count(F.lit(1)).alias("click_count"))
+
+
 def click_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per area and minute of event time."""
-    c = inputs.clicks(spark, tables_dir).withColumn("window_start", stats.minute_window())
+    c = inputs.clicks(spark, tables_dir, columns=("ts_ms", "aoi")).withColumn("window_start", stats.minute_window())
     return stats.click_count(c, keys=("aoi", "window_start"))
 
 
 def unknown_click_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click labels outside the five area names, with their bytes in hex."""
-    return stats.unknown_click_areas(stats.click_count(inputs.clicks(spark, tables_dir)))
+    return stats.unknown_click_areas(stats.click_count(inputs.clicks(spark, tables_dir, columns=("aoi",))))
 
 
 def event_lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazelens.operators.aoi import RegionIndex
-from gazelens.operators.fixations import duration_filter, translate
+from gazelens.operators.fixations import CONTENT_COLUMNS, TRANSLATED_COLUMNS, duration_filter, translate
 from gazelens.operators.records import (
     CLICK_COLUMNS,
     FIXATION_COLUMNS,
@@ -82,26 +82,38 @@ def decoded_clicks(spark, tables_dir) -> DataFrame:
     return decode_click_topic(envelope(spark, tables_dir, CLICK_TABLE))
 
 
-# The decode projection parses each payload once.  A filter placed directly
-# on it would be pushed below it with the parse inlined into the predicate,
-# so records are first de-duplicated (an aggregate that predicates on decoded
-# values cannot cross) and only then split into good and bad.
+# De-duplication shuffles every column it is given, and Spark cannot drop them
+# afterwards.  Each builder below therefore filters first and takes the names of
+# the columns its job reads; the record id is always among them.
 
 
-def _distinct_decoded(decoded: DataFrame, columns, keep) -> DataFrame:
-    return distinct_records(decoded.select(*columns, *keep, "reason"))
+def _narrow(rows: DataFrame, columns) -> DataFrame:
+    return distinct_records(rows.select(*dict.fromkeys([*RECORD_ID, *columns])))
 
 
-def fixations(spark, tables_dir, keep=()) -> DataFrame:
-    """Distinct decoded fixations (all members) that decoded cleanly."""
-    rows = _distinct_decoded(decoded_fixations(spark, tables_dir), FIXATION_COLUMNS, keep)
-    return rows.where(F.col("reason").isNull()).drop("reason")
+def _good(decoded: DataFrame) -> DataFrame:
+    return decoded.where(F.col("reason").isNull())
 
 
-def clicks(spark, tables_dir, keep=()) -> DataFrame:
-    """Distinct decoded clicks that decoded cleanly."""
-    rows = _distinct_decoded(decoded_clicks(spark, tables_dir), CLICK_COLUMNS, keep)
-    return rows.where(F.col("reason").isNull()).drop("reason")
+def fixations(spark, tables_dir, keep=(), columns=FIXATION_COLUMNS) -> DataFrame:
+    """Distinct fixations that decoded cleanly, with ``columns`` and ``keep``."""
+    return _narrow(_good(decoded_fixations(spark, tables_dir)), [*columns, *keep])
+
+
+def clicks(spark, tables_dir, keep=(), columns=CLICK_COLUMNS) -> DataFrame:
+    """Distinct clicks that decoded cleanly, with ``columns`` and ``keep``."""
+    return _narrow(_good(decoded_clicks(spark, tables_dir)), [*columns, *keep])
+
+
+def located_fixations(spark, tables_dir, columns) -> DataFrame:
+    """Distinct fixations of any duration with ``columns``, which may name layout, region_id and aoi."""
+    return _narrow(region_index(spark, tables_dir).assign(_good(decoded_fixations(spark, tables_dir))), columns)
+
+
+def located_clicks(spark, tables_dir) -> DataFrame:
+    """Distinct clicks with their label as sent and the layout and area at their position."""
+    labelled = _good(decoded_clicks(spark, tables_dir)).withColumnRenamed("aoi", "label")
+    return _narrow(region_index(spark, tables_dir).assign(labelled), ("label", "layout", "aoi"))
 
 
 def fixation_quarantine(spark, tables_dir) -> DataFrame:
@@ -118,7 +130,8 @@ def click_quarantine(spark, tables_dir) -> DataFrame:
 
 def kept_fixations(spark, tables_dir, keep=(), min_duration_ms=MIN_DURATION_MS) -> DataFrame:
     """Distinct decoded fixations that pass the duration filter."""
-    return duration_filter(fixations(spark, tables_dir, keep), min_duration_ms)
+    kept = duration_filter(_good(decoded_fixations(spark, tables_dir)), min_duration_ms)
+    return _narrow(kept, [*CONTENT_COLUMNS, *keep])
 
 
 def translated(
@@ -128,19 +141,21 @@ def translated(
     index: RegionIndex | None = None,
     with_layout: bool = False,
     min_duration_ms=MIN_DURATION_MS,
+    columns=TRANSLATED_COLUMNS,
 ) -> DataFrame:
     """Distinct translated fixations: kept, widened, with their area.
 
     ``keep`` names extra decoded or envelope columns to carry along (for
-    example ``log_time`` or ``participant``).
+    example ``log_time`` or ``participant``), ``columns`` the translated ones.
     """
     index = index or region_index(spark, tables_dir)
-    return translate(fixations(spark, tables_dir, keep), index, keep, min_duration_ms, with_layout)
+    rows = translate(_good(decoded_fixations(spark, tables_dir)), index, keep, min_duration_ms, with_layout)
+    return _narrow(rows, [*columns, *keep, *(["layout", "region_id"] if with_layout else [])])
 
 
 def topic_events(spark, tables_dir) -> DataFrame:
     """Distinct decoded fixations and clicks with topic, event and arrival time."""
     cols = ["log_partition", "log_offset", "log_time", "ts_ms"]
-    fx = fixations(spark, tables_dir, keep=("log_time",)).select(F.lit(FIXATION_TOPIC).alias("topic"), *cols)
-    ck = clicks(spark, tables_dir, keep=("log_time",)).select(F.lit(CLICK_TOPIC).alias("topic"), *cols)
+    fx = fixations(spark, tables_dir, columns=cols).select(F.lit(FIXATION_TOPIC).alias("topic"), *cols)
+    ck = clicks(spark, tables_dir, columns=cols).select(F.lit(CLICK_TOPIC).alias("topic"), *cols)
     return fx.unionByName(ck)

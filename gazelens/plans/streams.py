@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gazelens.operators.consumer import resume_positions
 from gazelens.operators.records import CLICK_COLUMNS, FIXATION_COLUMNS
 from gazelens.plans import inputs
 from gazelens.plans.inputs import CLICK_TABLE, FIXATION_TABLE, ROUTED_TABLE
 from gazelens.schemas import (
+    OFFSET_COMMITS_SCHEMA,
     CLICK_COUNT_STORE,
     CLICK_FIELDS,
     FIXATION_CLICK_STORE,
@@ -74,6 +76,8 @@ PUPIL_SCHEMA = T.StructType(
         T.StructField("avg_pupil_size", T.DoubleType()),
     ]
 )
+REPORT_SCHEMA = "log_partition int, log_offset bigint, label string, line string"
+CONSUMER_GROUP = "load-readers"
 STATS_COLUMNS = ("aoi", "fixation_count", "total_duration_ms", "avg_duration_ms")
 JOINED_COLUMNS = (*STATS_COLUMNS, "click_count")
 
@@ -322,3 +326,38 @@ def stream_click_minute_counts(spark: SparkSession, tables_dir: str) -> DataFram
         )
     )
     return read_latest(spark, f"{run}/snapshots", MINUTE_CLICKS_SCHEMA)
+
+
+# ------------------------------------------------------------------ consumer
+def _consume(spark, tables_dir, job: str, positions: DataFrame) -> str:
+    """Run the consumer of the routed topic over the whole table; returns its output folder."""
+    run = new_run_dir(spark, job)
+    _finish(
+        jobs.start_consumer_report_job(
+            spark, _paths(tables_dir)[2], positions, f"{run}/out", f"{run}/checkpoint", group_id=CONSUMER_GROUP
+        )
+    )
+    return f"{run}/out"
+
+
+def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One announcement per routed record, all of them also appended to a text folder."""
+    everything = resume_positions(inputs.commits(spark, tables_dir)).limit(0)
+    return read_all_batches(spark, f"{_consume(spark, tables_dir, 'load_report', everything)}/report", REPORT_SCHEMA)
+
+
+def routed_consumer_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announcements of the records after the group's committed positions, as the consumer job writes them."""
+    positions = resume_positions(inputs.commits(spark, tables_dir))
+    out = _consume(spark, tables_dir, "routed_consumer_report", positions)
+    return read_all_batches(spark, f"{out}/report", REPORT_SCHEMA)
+
+
+def consumer_commit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last position that the consumer job committed in each partition it read."""
+    positions = resume_positions(inputs.commits(spark, tables_dir))
+    out = _consume(spark, tables_dir, "consumer_commit_log", positions)
+    log = read_all_batches(spark, f"{out}/commits", OFFSET_COMMITS_SCHEMA)
+    last = F.max_by(F.struct("commit_time", "commit_metadata"), F.struct("committed_offset", "commit_time"))
+    found = log.groupBy("group_id", "topic", "log_partition").agg(F.max("committed_offset").alias("committed_offset"), last.alias("last"))
+    return found.select("group_id", "topic", "log_partition", "committed_offset", "last.commit_time", "last.commit_metadata")

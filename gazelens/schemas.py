@@ -124,30 +124,6 @@ CLICK_FIELDS = (
     WireField("aoi", "aoi", "string"),
 )
 
-# Translated fixation (routed topic) members, in Avro field order.
-TRANSLATED_FIELDS = (
-    WireField("Timestamp", "ts_ms", "long"),
-    WireField("Xpos", "x", "double"),
-    WireField("Ypos", "y", "double"),
-    WireField("PupilSize", "pupil_size", "double"),
-    WireField("FixationDuration", "duration_ms", "double"),
-    WireField("AOI", "aoi", "string"),
-)
-
-# The Avro schema of a translated fixation, as registered for the routed topic.
-TRANSLATED_FIXATION_AVSC = """{
-  "type": "record",
-  "name": "TranslatedFixation",
-  "namespace": "gazelens.model",
-  "fields": [
-    {"name": "Timestamp", "type": "long"},
-    {"name": "Xpos", "type": "double"},
-    {"name": "Ypos", "type": "double"},
-    {"name": "PupilSize", "type": "double"},
-    {"name": "FixationDuration", "type": "double"},
-    {"name": "AOI", "type": "string"}
-  ]
-}"""
 
 _SPARK_TYPES = {
     "long": T.LongType(),
@@ -159,4 +135,3 @@ _SPARK_TYPES = {
 
 def spark_type(kind: str) -> T.DataType:
     return _SPARK_TYPES[kind]
-

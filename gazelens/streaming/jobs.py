@@ -32,6 +32,7 @@ from gazelens.operators.records import (
 from gazelens.operators.routing import route
 from gazelens.operators.stats import pupil_stats
 from gazelens.schemas import (
+    OFFSET_COMMITS_SCHEMA,
     CLICK_COUNT_STORE,
     CLICK_TOPIC,
     DEFAULT_SCHEMA_ID,
@@ -42,7 +43,7 @@ from gazelens.schemas import (
     ROUTED_TOPIC,
 )
 from gazelens.sources.topics import read_topic
-from gazelens.streaming.snapshots import BatchFanOut, SnapshotPublisher
+from gazelens.streaming.snapshots import BatchFanOut, SnapshotPublisher, read_all_batches, read_latest, write_batch
 
 AVAILABLE_NOW = {"availableNow": True}
 # Decoded fixation members that area lookup, routing and statistics use.
@@ -632,27 +633,34 @@ def start_consumer_report_job(
     bare ``lines`` as text, ``poison`` records that cannot be decoded, and
     ``commits``: one new commit row per partition read, in the layout of the
     offset-commit table, recorded after the batch's other outputs.
+
+    The start positions are saved at the first start.  A restart reads on from
+    the checkpoint with the same ones, so the commits of an earlier run never
+    hide records that arrive later with lower offsets.  Commits never fall.
     """
     from gazelens.operators.consumer import after_resume_position
     from gazelens.operators.routing import load_label, report_line
 
-    env = after_resume_position(topic_stream(spark, routed, max_files_per_trigger), positions, group_id, topic)
-    stream = distinct_stream(env)
-
-    def decoded(b):
-        return with_decoded_frames(b, schema_id)
+    write_batch(positions, f"{out_root}/starts", 0)
+    starts = read_latest(spark, f"{out_root}/starts", positions.schema)
+    env = after_resume_position(topic_stream(spark, routed, max_files_per_trigger), starts, group_id, topic)
+    stream = with_decoded_frames(distinct_stream(env), schema_id)
 
     def report(b):
-        d = decoded(b).where(F.col("reason").isNull())
+        d = b.where(F.col("reason").isNull())
         return d.withColumn("label", load_label()).select(
             "log_partition", "log_offset", "label", report_line().alias("line")
         )
 
     def poison(b):
-        return decoded(b).where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "reason", "payload")
+        return b.where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "reason", "payload")
 
     def commits(b):
-        return b.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("committed_offset")).select(
+        earlier = read_all_batches(b.sparkSession, f"{out_root}/commits", OFFSET_COMMITS_SCHEMA)
+        earlier = earlier.groupBy("log_partition").agg(F.max("committed_offset").alias("earlier"))
+        read = b.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next"))
+        both = read.join(earlier, "log_partition", "left").withColumn("committed_offset", F.greatest("next", "earlier"))
+        return both.select(
             F.lit(group_id).alias("group_id"),
             F.lit(topic).alias("topic"),
             "log_partition",

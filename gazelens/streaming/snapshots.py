@@ -68,7 +68,7 @@ def read_all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     dirs = [d for _, d in finished_batches(spark, root)]
     if not dirs:
         return workspace.empty_frame(spark, schema)
-    return spark.read.option("basePath", root).parquet(*dirs).drop("batch_id", "attempt")
+    return spark.read.schema(schema).option("basePath", root).parquet(*dirs).drop("batch_id", "attempt")
 
 
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:

@@ -40,6 +40,8 @@ def test_transitions_and_visits(spark):
     expected_pairs = {}
     expected_visits = {}
     for p, ts, part, off, aoi, d in rows:
+        if p is None:
+            continue  # no participant, no sequence
         if prev[off] is not None:
             k = (p, prev[off], aoi)
             expected_pairs[k] = expected_pairs.get(k, 0) + 1

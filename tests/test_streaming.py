@@ -236,3 +236,27 @@ def test_consumer_report_job_resumes_and_commits(spark, small_tables, tmp_path):
     ends = {r.log_partition: r.end for r in spark.read.parquet(f"{small_tables}/routed_fixations.parquet").groupBy("log_partition").agg((F.max("log_offset") + 1).alias("end")).collect()}
     got = {r.log_partition: r.committed_offset for r in new.collect()}
     assert got and all(got[p] == ends[p] for p in got)
+
+
+def test_consumer_sees_every_record_once_across_restarts(spark, small_tables, tmp_path):
+    from gazelens.operators.consumer import resume_positions
+    from gazelens.schemas import OFFSET_COMMITS_SCHEMA
+
+    routed = spark.read.parquet(f"{small_tables}/routed_fixations.parquet").where("log_partition = 0").dropDuplicates(["log_offset"])
+    half = routed.agg(F.percentile_approx("log_offset", 0.5)).first()[0]
+    topic, out, mark = str(tmp_path / "topic"), str(tmp_path / "out"), str(tmp_path / "ck")
+    commits = spark.createDataFrame([], OFFSET_COMMITS_SCHEMA)
+    for part in (routed.where(F.col("log_offset") > half), routed.where(F.col("log_offset") <= half)):
+        part.coalesce(1).write.mode("append").parquet(topic)
+        query = jobs.start_consumer_report_job(spark, topic, resume_positions(commits), out, mark, group_id="load-readers")
+        query.awaitTermination()
+        assert query.exception() is None
+        commits = read_all_batches(spark, f"{out}/commits", OFFSET_COMMITS_SCHEMA)
+    seen = [
+        r.log_offset
+        for name in ("report", "poison")
+        for r in read_all_batches(spark, f"{out}/{name}", "log_partition int, log_offset long").collect()
+    ]
+    assert sorted(seen) == sorted(r.log_offset for r in routed.collect())
+    end = max(seen) + 1
+    assert [r.committed_offset for r in commits.collect()] == [end, end]

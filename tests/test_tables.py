@@ -217,3 +217,21 @@ def test_results_do_not_depend_on_row_order(spark, tables_root, tmp_path):
     a = batch.stats_changelog(spark, src).select("log_partition", "log_offset", "fixation_count")
     b = batch.stats_changelog(spark, shuffled).select("log_partition", "log_offset", "fixation_count")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_heatmap_and_click_areas_agree_with_the_plain_counts(spark, folder):
+    cells = batch.fixation_heatmap(spark, folder).collect()
+    assert all(-100 < r.cell_x < 100 for r in cells)
+    by_layout = {}
+    for r in cells:
+        by_layout[r.layout] = by_layout.get(r.layout, 0) + r.fixation_count
+    expected = {}
+    for r in batch.fixation_stats_by_layout(spark, folder).collect():
+        expected[r.layout] = expected.get(r.layout, 0) + r.fixation_count
+    assert by_layout == expected
+    labels = {}
+    for r in batch.click_area_check(spark, folder).collect():
+        assert r.located_aoi is not None
+        labels[r.label] = labels.get(r.label, 0) + r.click_count
+    labels.pop(None, None)
+    assert labels == {r.aoi: r.click_count for r in batch.click_count(spark, folder).collect()}
