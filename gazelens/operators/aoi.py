@@ -21,198 +21,99 @@ from pyspark.sql import functions as F
 
 from gazelens.schemas import AOI_NAMES, DEFAULT_AOI_SEED, UNASSIGNED
 
-# Up to this many regions are shipped to every task as one packed row; a
-# larger table goes through a shuffle join on screen-grid cells instead.
-MAX_BROADCAST_REGIONS = 4096
-# Side of a grid cell, in pixels, for the shuffle-join resolver.
-GRID_CELL_PX = 64
-# Layout history shipped to every task by the shuffle-join resolver.
-MAX_BROADCAST_LAYOUTS = 4096
-
-_PACKED = "__regions"
+# Side of a screen cell in pixels, and how many cells the grid has each way.
+# Whatever lies beyond the grid belongs to its outermost cells.
+CELL_PX = 128
+GRID_CELLS = 32
+# Lookup tables of up to this many rows are broadcast; larger ones are joined by a shuffle.
+MAX_BROADCAST_ROWS = 200_000
+# Up to this many candidates are compared in generated code, more by a higher-order function.
+MAX_UNROLLED = 32
 
 
-# Up to this many layouts, or regions per layout, the per-row lookup is
-# unrolled into CASE expressions compiled by whole-stage code generation;
-# beyond it a higher-order ``filter`` over the packed array is used.
-MAX_UNROLLED = 32
+def _first_match(candidates: str, matches, most: int) -> Column:
+    """The first element of the array ``candidates`` (of up to ``most``) that ``matches``."""
+    found = F.col(candidates)
+    if most > MAX_UNROLLED:
+        return F.get(F.filter(found, matches), 0)
+    out = F.when(matches(F.get(found, 0)), F.get(found, 0))
+    for i in range(1, most):
+        out = out.when(matches(F.get(found, i)), F.get(found, i))
+    return out
 
 
 class RegionIndex:
-    """Resolves (event time, x, y) to (layout, region_id, aoi)."""
-
-    def __init__(
-        self,
-        regions: DataFrame,
-        *,
-        max_broadcast_regions: int = MAX_BROADCAST_REGIONS,
-        cell_px: int = GRID_CELL_PX,
-    ):
-        self.regions = regions
-        self.cell_px = cell_px
-        # The size check is what allows shipping the table to every task.
-        sizes = (
-            regions.groupBy("valid_from", "layout")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .agg(
-                F.coalesce(F.sum("n"), F.lit(0)).alias("regions"),
-                F.count(F.lit(1)).alias("layouts"),
-                F.coalesce(F.max("n"), F.lit(0)).alias("widest"),
-            )
-            .first()
-        )
-        self.region_count = int(sizes["regions"])
-        self.layout_count = int(sizes["layouts"])
-        self.widest_layout = int(sizes["widest"])
-        self.broadcast = self.region_count <= max_broadcast_regions
-
-    def assign(
-        self,
-        df: DataFrame,
-        ts: str = "ts_ms",
-        x: str = "x",
-        y: str = "y",
-        id_cols=("log_partition", "log_offset"),
-    ) -> DataFrame:
-        """Append ``layout``, ``region_id`` and ``aoi`` to ``df``."""
-        if self.broadcast:
-            return self._assign_packed(df, ts, x, y)
-        return self._assign_grid(df, ts, x, y, list(id_cols))
-
-    # -- small table: one packed row per task, no shuffle ---------------------
-    def _packed(self) -> DataFrame:
-        """One row: layout periods in time order, each with its regions in
-        resolution order (higher priority first, then smaller id)."""
-        per_layout = self.regions.groupBy(F.unix_millis("valid_from").alias("vf"), "layout").agg(
-            F.sort_array(
-                F.collect_list(
-                    F.struct(
-                        (-F.col("priority")).alias("rank"),
-                        F.col("region_id"),
-                        F.col("aoi"),
-                        F.col("x0"),
-                        F.col("x1"),
-                        F.col("y0"),
-                        F.col("y1"),
-                    )
-                )
-            ).alias("regions")
-        )
-        # A layout applies until the next one starts; of layouts starting at
-        # the same instant the last in name order is the one in force.
-        periods = per_layout.withColumn("vt", F.lead("vf").over(Window.orderBy("vf", "layout")))
-        return periods.agg(
-            F.sort_array(F.collect_list(F.struct("vf", "layout", "vt", "regions"))).alias(_PACKED)
-        )
+    """Resolves (event time, x, y) to (layout, region_id, aoi) by two equi-joins.
 
-    def _assign_packed(self, df: DataFrame, ts: str, x: str, y: str) -> DataFrame:
-        t, px, py = F.col(ts), F.col(x), F.col(y)
+    The time from the first layout to the last is cut into slots and the screen
+    into cells.  A slot leads to the few layouts in force during it, and a cell of
+    a layout to the few regions that touch it, in the order in which they apply.
+    Neither table repeats a key, so the joins keep one row per record and work on
+    streams too.
+    """
 
-        def in_period(p):
-            return (p["vf"] <= t) & (p["vt"].isNull() | (t < p["vt"]))
-
-        def contains(r):
-            return (r["x0"] <= px) & (px < r["x1"]) & (r["y0"] <= py) & (py < r["y1"])
-
-        def first_match(arr, pred, n):
-            if 0 < n <= MAX_UNROLLED:
-                out = F.when(pred(F.get(arr, 0)), F.get(arr, 0))
-                for i in range(1, n):
-                    e = F.get(arr, i)
-                    out = out.when(pred(e), e)
-                return out
-            return F.get(F.filter(arr, pred), 0)
-
-        # The packed side is exactly one row (the whole, size-checked region
-        # table as an array), so this join pairs nothing: it hands every task
-        # the lookup table, like a broadcast variable, and adds one column.
-        joined = df.join(F.broadcast(self._packed()), how="cross")
-        joined = joined.withColumn("__period", first_match(F.col(_PACKED), in_period, self.layout_count))
-        best = first_match(F.col("__period")["regions"], contains, self.widest_layout)
-        return (
-            joined.withColumn("__best", best)
-            .withColumn("layout", F.col("__period")["layout"])
-            .withColumn("region_id", F.col("__best")["region_id"])
-            .withColumn("aoi", F.coalesce(F.col("__best")["aoi"], F.lit(UNASSIGNED)))
-            .drop(_PACKED, "__period", "__best")
+    def __init__(self, regions: DataFrame, *, max_broadcast_rows: int = MAX_BROADCAST_ROWS, cell_px: int = CELL_PX):
+        self.cell_px = cell_px
+        regions = regions.withColumn("__from", F.unix_millis("valid_from"))
+        # Of layouts that start at the same instant the last in name order is in force.
+        starts = regions.groupBy("__from").agg(F.max("layout").alias("layout"))
+        span = starts.agg(F.min("__from").alias("first"), F.max("__from").alias("last"), F.count("*").alias("n")).first()
+        self.first, self.last = span["first"] or 0, span["last"] or 0
+        self.slot_ms = (self.last - self.first) // max(span["n"], 1) + 1
+        self.periods, self.cells = self._periods(starts), self._cells(regions)
+        sizes = [t.agg(F.count("*").alias("rows"), F.max(F.size("__found")).alias("most")) for t in (self.periods, self.cells)]
+        (periods, self.most_periods), (cells, self.most_regions) = (size.first() for size in sizes)
+        self.broadcast = max(periods, cells) <= max_broadcast_rows
+
+    def _slot(self, ts: Column) -> Column:
+        inside = F.least(F.greatest(ts, F.lit(self.first - 1)), F.lit(self.last))
+        return F.floor((inside - self.first) / self.slot_ms)
+
+    def _cell(self, position: Column) -> Column:
+        return F.floor(F.least(F.greatest(position / self.cell_px, F.lit(-1.0)), F.lit(float(GRID_CELLS))))
+
+    def _periods(self, starts: DataFrame) -> DataFrame:
+        """Per time slot, the layouts in force during it with their times."""
+        until = F.lead("__from").over(Window.orderBy("__from")).alias("until")
+        periods = starts.select(F.col("__from").alias("start"), until, "layout")
+        slots = F.sequence(self._slot(F.col("start")), self._slot(F.coalesce(F.col("until") - 1, F.lit(self.last))))
+        found = F.sort_array(F.collect_list(F.struct("start", "until", "layout"))).alias("__found")
+        return periods.withColumn("__slot", F.explode(slots)).groupBy("__slot").agg(found)
+
+    def _cells(self, regions: DataFrame) -> DataFrame:
+        """Per layout and screen cell, the regions that touch it, first choice first."""
+        across = F.sequence(self._cell(F.col("x0")), self._cell(F.col("x1") - 1))
+        down = F.sequence(self._cell(F.col("y0")), self._cell(F.col("y1") - 1))
+        touching = regions.where("x0 < x1 and y0 < y1").withColumn("__cx", F.explode(across)).withColumn("__cy", F.explode(down))
+        choice = F.struct((-F.col("priority")).alias("rank"), "region_id", "aoi", "x0", "x1", "y0", "y1")
+        return touching.groupBy("__from", F.col("layout").alias("__layout"), "__cx", "__cy").agg(
+            F.sort_array(F.collect_list(choice)).alias("__found")
         )
 
-    # -- large table: equi-join on grid cells, then best region per record ----
-    def _assign_grid(self, df: DataFrame, ts: str, x: str, y: str, id_cols) -> DataFrame:
-        c = self.cell_px
-        layouts = self.regions.select(F.unix_millis("valid_from").alias("vf"), "layout").distinct()
-        n_layouts = layouts.count()
-        if n_layouts > MAX_BROADCAST_LAYOUTS:
-            raise ValueError(
-                f"{n_layouts} screen layouts exceed the {MAX_BROADCAST_LAYOUTS} that can be shipped to tasks"
-            )
-        periods = layouts.withColumn(
-            "vt", F.lead("vf").over(Window.orderBy("vf", "layout"))
-        ).agg(F.collect_list(F.struct("vf", "layout", "vt")).alias("__periods"))
-        t = F.col(ts)
-        with_layout = (
-            df.join(F.broadcast(periods), how="cross")
-            .withColumn(
-                "__in_force",
-                F.array_max(
-                    F.transform(
-                        F.filter("__periods", lambda p: p["vf"] <= t),
-                        lambda p: F.struct(p["vf"].alias("vf"), p["layout"].alias("layout")),
-                    )
-                ),
-            )
-            .drop("__periods")
-            .withColumn("__cx", F.floor(F.col(x) / c))
-            .withColumn("__cy", F.floor(F.col(y) / c))
-        )
-        cells = (
-            self.regions.select(
-                F.unix_millis("valid_from").alias("__c_vf"),
-                F.col("layout").alias("__c_layout"),
-                F.col("region_id").alias("__c_region_id"),
-                F.col("aoi").alias("__c_aoi"),
-                F.col("priority").alias("__c_priority"),
-                F.col("x0").alias("__c_x0"),
-                F.col("x1").alias("__c_x1"),
-                F.col("y0").alias("__c_y0"),
-                F.col("y1").alias("__c_y1"),
-            )
-            .where((F.col("__c_x1") > F.col("__c_x0")) & (F.col("__c_y1") > F.col("__c_y0")))
-            .withColumn("__cx", F.explode(F.sequence(F.floor(F.col("__c_x0") / c), F.floor((F.col("__c_x1") - 1) / c))))
-            .withColumn("__cy", F.explode(F.sequence(F.floor(F.col("__c_y0") / c), F.floor((F.col("__c_y1") - 1) / c))))
-        )
-        px, py = F.col(x), F.col(y)
-        contains = (
-            (F.col("__in_force")["vf"] == F.col("__c_vf"))
-            & (F.col("__in_force")["layout"] == F.col("__c_layout"))
-            & (F.col("__c_x0") <= px)
-            & (px < F.col("__c_x1"))
-            & (F.col("__c_y0") <= py)
-            & (py < F.col("__c_y1"))
-        )
-        candidates = with_layout.join(cells, ["__cx", "__cy"], "left").select(
-            *[F.col(cname) for cname in df.columns],
-            F.col("__in_force"),
-            F.when(
-                contains,
-                F.struct(
-                    (-F.col("__c_priority")).alias("rank"),
-                    F.col("__c_region_id").alias("region_id"),
-                    F.col("__c_aoi").alias("aoi"),
-                ),
-            ).alias("__cand"),
-        )
-        others = [cname for cname in df.columns if cname not in id_cols]
-        best = candidates.groupBy(*id_cols).agg(
-            *[F.first(cname).alias(cname) for cname in others],
-            F.first("__in_force").alias("__in_force"),
-            F.min("__cand").alias("__best"),
+    def _look_up(self, df: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+        return df.join(F.broadcast(table) if self.broadcast else table, keys, "left")
+
+    def assign(self, df: DataFrame, ts: str = "ts_ms", x: str = "x", y: str = "y") -> DataFrame:
+        """Append ``layout``, ``region_id`` and ``aoi`` to ``df``."""
+        t, px, py = F.col(ts), F.col(x), F.col(y)
+        in_force = lambda p: (p["start"] <= t) & (p["until"].isNull() | (t < p["until"]))
+        contains = lambda r: (r["x0"] <= px) & (px < r["x1"]) & (r["y0"] <= py) & (py < r["y1"])
+        timed = self._look_up(df.withColumn("__slot", self._slot(t)), self.periods, ["__slot"])
+        period = timed.select(*df.columns, _first_match("__found", in_force, self.most_periods or 1).alias("__period"))
+        placed = period.select(
+            *df.columns,
+            F.col("__period.start").alias("__from"),
+            F.col("__period.layout").alias("__layout"),
+            self._cell(px).alias("__cx"),
+            self._cell(py).alias("__cy"),
         )
-        return (
-            best.withColumn("layout", F.col("__in_force")["layout"])
-            .withColumn("region_id", F.col("__best")["region_id"])
-            .withColumn("aoi", F.coalesce(F.col("__best")["aoi"], F.lit(UNASSIGNED)))
-            .select(*df.columns, "layout", "region_id", "aoi")
+        found = self._look_up(placed, self.cells, ["__from", "__layout", "__cx", "__cy"])
+        best = found.select(*df.columns, "__layout", _first_match("__found", contains, self.most_regions or 1).alias("__best"))
+        return best.select(
+            *df.columns,
+            F.col("__layout").alias("layout"),
+            F.col("__best.region_id").alias("region_id"),
+            F.coalesce("__best.aoi", F.lit(UNASSIGNED)).alias("aoi"),
         )
 
 

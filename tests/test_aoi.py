@@ -55,18 +55,43 @@ def _check(rows):
         assert got[p[0]] == (p[4], p[5], p[6]), p
 
 
-def test_packed_lookup(spark):
+def test_broadcast_lookup(spark):
     index = RegionIndex(_regions(spark))
     assert index.broadcast
     _check(index.assign(_points(spark)).collect())
 
 
-def test_grid_join_lookup_agrees(spark):
-    index = RegionIndex(_regions(spark), max_broadcast_regions=0, cell_px=128)
+def test_shuffle_lookup_agrees(spark):
+    index = RegionIndex(_regions(spark), max_broadcast_rows=0, cell_px=64)
     assert not index.broadcast
     _check(index.assign(_points(spark)).collect())
 
 
+def test_far_positions_times_and_regions(spark):
+    far = 2**31 - 1
+    rows = [(1, "a", "BEST_SELLERS", -far, far, -far, far, 1, T1), (2, "a", "NEW_ARRIVALS", 90000, 90010, 0, 10, 2, T1)]
+    index = RegionIndex(spark.createDataFrame(rows, SCREEN_REGIONS_SCHEMA))
+    points = [(1, 2**63 - 1, 90005.5, 0.0), (2, -(2**63), 5.0, 5.0), (3, _ms(T2), float("nan"), 5.0), (4, _ms(T2), -9e9, 5.0), (5, _ms(T2), -9e8, 5.0)]
+    found = index.assign(spark.createDataFrame(points, "id int, ts_ms long, x double, y double")).collect()
+    assert {r.id: r.aoi for r in found} == {1: "NEW_ARRIVALS", 2: "UNASSIGNED", 3: "UNASSIGNED", 4: "UNASSIGNED", 5: "BEST_SELLERS"}
+
+
+def test_thousands_of_layouts_and_regions_in_a_stream(spark, tmp_path):
+    hour = 3_600_000
+    layouts = spark.range(5000).selectExpr(
+        "id as region_id", "concat('layout ', id) as layout", "concat('area ', id) as aoi", "0 as x0", "100 as x1", "0 as y0", "100 as y1",
+        "1 as priority", f"timestamp_millis(id * {hour}) as valid_from",
+    )
+    index = RegionIndex(layouts)
+    spark.range(0, 5000, 7).selectExpr("id", f"id * {hour} + 5 as ts_ms", "50 as x", "99 as y").write.parquet(f"{tmp_path}/points")
+    points = spark.readStream.schema("id long, ts_ms long, x int, y int").parquet(f"{tmp_path}/points")
+    out = index.assign(points).writeStream.format("parquet").option("checkpointLocation", f"{tmp_path}/state")
+    out.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/out")
+    assert found.count() == 715
+    assert found.where("aoi != concat('area ', id) or layout != concat('layout ', id)").count() == 0
+
+
 def test_uniform_aoi_is_md5_based(spark):
     df = spark.createDataFrame([(1700000000100, 100, 200), (5, -3, 0)], "ts_ms long, x int, y int")
     got = [r.aoi for r in df.select(uniform_aoi().alias("aoi")).collect()]

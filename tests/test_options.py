@@ -13,7 +13,7 @@ def test_grid_lookup_equals_packed_lookup_on_sample_data(spark, tables_root):
     regions = inputs.regions(spark, folder)
     fx = inputs.fixations(spark, folder).select("log_partition", "log_offset", "ts_ms", "x", "y")
     packed = RegionIndex(regions).assign(fx)
-    grid = RegionIndex(regions, max_broadcast_regions=0, cell_px=100).assign(fx)
+    grid = RegionIndex(regions, max_broadcast_rows=0, cell_px=100).assign(fx)
     cols = ["log_partition", "log_offset", "layout", "region_id", "aoi"]
     a, b = packed.select(*cols), grid.select(*cols)
     assert a.count() == b.count()
