@@ -68,6 +68,8 @@ def pupil_stats(translated: DataFrame, keys=("aoi",)) -> DataFrame:
     )
 
 
+# First and last epoch millisecond of the years 1 to 9999, which dates can name.
+DATED_MS = (-62_135_596_800_000, 253_402_300_799_999)
 # Timestamps count microseconds in a long; a minute is spared for rounding down.
 MAX_TIMESTAMP_MS = (2**63 - 1) // 1000 - 60000
 

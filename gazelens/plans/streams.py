@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from gazelens.operators.consumer import resume_positions
 from gazelens.operators.records import CLICK_COLUMNS, FIXATION_COLUMNS
+from gazelens.operators.store import restore_tables
 from gazelens.plans import inputs
 from gazelens.plans.inputs import CLICK_TABLE, FIXATION_TABLE, ROUTED_TABLE
 from gazelens.schemas import (
@@ -78,6 +79,7 @@ PUPIL_SCHEMA = T.StructType(
 )
 REPORT_SCHEMA = "log_partition int, log_offset bigint, label string, line string"
 CONSUMER_GROUP = "load-readers"
+APPLICATION_GROUP = "gazeflow"
 STATS_COLUMNS = ("aoi", "fixation_count", "total_duration_ms", "avg_duration_ms")
 JOINED_COLUMNS = (*STATS_COLUMNS, "click_count")
 
@@ -143,7 +145,8 @@ def fixation_routing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ live tables
 def _snapshot(spark, tables_dir, job, *, fixations=True, clicks=True) -> DataFrame:
     run = new_run_dir(spark, job)
-    fx_path, ck_path, _ = _paths(tables_dir)
+    topics = dict(zip(("fixations", "clicks"), _paths(tables_dir)))
+    read = [kind for kind, wanted in (("fixations", fixations), ("clicks", clicks)) if wanted]
     index = inputs.region_index(spark, tables_dir) if fixations else None
     _finish(
         jobs.start_live_tables_job(
@@ -151,9 +154,10 @@ def _snapshot(spark, tables_dir, job, *, fixations=True, clicks=True) -> DataFra
             index,
             f"{run}/snapshots",
             f"{run}/checkpoint",
-            fixation_path=fx_path if fixations else None,
-            click_path=ck_path if clicks else None,
-        )
+            fixation_path=topics["fixations"] if fixations else None,
+            click_path=topics["clicks"] if clicks else None,
+        ),
+        *[jobs.start_quarantine_job(spark, topics[kind], kind, f"{run}/{kind}", f"{run}/checkpoint-{kind}") for kind in read],
     )
     return read_latest(spark, f"{run}/snapshots", SNAPSHOT_SCHEMA)
 
@@ -186,12 +190,12 @@ def stream_materialize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fixation_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = _snapshot(spark, tables_dir, "fixation_monitor")
+    snap = _snapshot(spark, tables_dir, "fixation_monitor", clicks=False)
     return _store(snap, FIXATION_STATS_STORE, STATS_COLUMNS).where(F.col("fixation_count") > 0)
 
 
 def click_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = _snapshot(spark, tables_dir, "click_monitor")
+    snap = _snapshot(spark, tables_dir, "click_monitor", fixations=False)
     return _store(snap, CLICK_COUNT_STORE, ("aoi", "click_count")).where(F.col("click_count") > 0)
 
 
@@ -287,45 +291,52 @@ def gaze_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store(snap, FIXATION_CLICK_STORE, JOINED_COLUMNS)
 
 
-MINUTE_STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("aoi", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("fixation_count", T.LongType()),
-        T.StructField("total_duration_ms", T.DoubleType()),
-        T.StructField("avg_duration_ms", T.DoubleType()),
-    ]
-)
-MINUTE_CLICKS_SCHEMA = T.StructType(
-    [
-        T.StructField("aoi", T.StringType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("click_count", T.LongType()),
-    ]
-)
+def live_tables_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-area tables after their state was lost: restored, then read on from the committed positions."""
+    run = new_run_dir(spark, "live_tables_recovery")
+    fx, ck, _ = _paths(tables_dir)
+    _finish(
+        jobs.start_gaze_app_job(
+            spark, inputs.region_index(spark, tables_dir), fx, ck, f"{run}/out", f"{run}/checkpoint", SNAPSHOT_SCHEMA,
+            starting_tables=restore_tables(inputs.changelog(spark, tables_dir)),
+            positions=resume_positions(inputs.commits(spark, tables_dir)),
+            group_id=APPLICATION_GROUP,
+        )
+    )
+    return read_latest(spark, f"{run}/out/snapshots", SNAPSHOT_SCHEMA)
+
+
+FIXATION_MINUTES = "aoi string, window_start timestamp, fixation_count bigint, total_duration_ms double, late_count bigint"
+CLICK_MINUTES = "aoi string, window_start timestamp, click_count bigint"
+LATE_AFTER = "10 minutes"
+
+
+def _minutes(spark, tables_dir, job: str, schema: str, **topic) -> DataFrame:
+    run = new_run_dir(spark, job)
+    index = inputs.region_index(spark, tables_dir) if "fixation_path" in topic else None
+    _finish(jobs.start_minute_activity_job(spark, index, f"{run}/out", f"{run}/checkpoint", **topic))
+    return jobs.minute_totals(read_all_batches(spark, f"{run}/out/minutes", schema))
+
+
+def _with_mean(minutes: DataFrame, *more: str) -> DataFrame:
+    mean = F.try_divide("total_duration_ms", "fixation_count").alias("avg_duration_ms")
+    return minutes.select("aoi", "window_start", "fixation_count", "total_duration_ms", mean, *more)
 
 
 def stream_aoi_minute_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-area, per-minute fixation statistics kept by a streaming job."""
-    run = new_run_dir(spark, "stream_aoi_minute_stats")
-    index = inputs.region_index(spark, tables_dir)
-    _finish(
-        jobs.start_minute_activity_job(
-            spark, index, f"{run}/snapshots", f"{run}/checkpoint", fixation_path=_paths(tables_dir)[0]
-        )
-    )
-    return read_latest(spark, f"{run}/snapshots", MINUTE_STATS_SCHEMA)
+    return _with_mean(_minutes(spark, tables_dir, "stream_aoi_minute_stats", FIXATION_MINUTES, fixation_path=_paths(tables_dir)[0]))
+
+
+def aoi_minute_stats_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-area, per-minute fixation statistics; fixations that arrive over ten minutes late are only counted."""
+    topic = {"fixation_path": _paths(tables_dir)[0], "late_after": LATE_AFTER}
+    return _with_mean(_minutes(spark, tables_dir, "aoi_minute_stats_stream", FIXATION_MINUTES, **topic), "late_count")
 
 
 def stream_click_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-area, per-minute click counts kept by a streaming job."""
-    run = new_run_dir(spark, "stream_click_minute_counts")
-    _finish(
-        jobs.start_minute_activity_job(
-            spark, None, f"{run}/snapshots", f"{run}/checkpoint", click_path=_paths(tables_dir)[1]
-        )
-    )
-    return read_latest(spark, f"{run}/snapshots", MINUTE_CLICKS_SCHEMA)
+    return _minutes(spark, tables_dir, "stream_click_minute_counts", CLICK_MINUTES, click_path=_paths(tables_dir)[1])
 
 
 # ------------------------------------------------------------------ consumer

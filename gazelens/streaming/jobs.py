@@ -29,8 +29,7 @@ from gazelens.operators.records import (
     decode_fixation_topic,
     fixation_json,
 )
-from gazelens.operators.routing import route
-from gazelens.operators.stats import pupil_stats
+from gazelens.operators.routing import load_label, report_line, route
 from gazelens.schemas import (
     OFFSET_COMMITS_SCHEMA,
     CLICK_COUNT_STORE,
@@ -43,7 +42,17 @@ from gazelens.schemas import (
     ROUTED_TOPIC,
 )
 from gazelens.sources.topics import read_topic
-from gazelens.streaming.snapshots import BatchFanOut, SnapshotPublisher, read_all_batches, read_latest, write_batch
+from gazelens.operators.consumer import after_resume_position
+from gazelens.operators.stats import DATED_MS, click_count, minute_window, pupil_stats
+from gazelens.streaming.snapshots import (
+    BEFORE_FIRST,
+    BatchFanOut,
+    SnapshotPublisher,
+    finished_batches,
+    read_all_batches,
+    read_latest,
+    write_batch,
+)
 
 AVAILABLE_NOW = {"availableNow": True}
 # Decoded fixation members that area lookup, routing and statistics use.
@@ -131,6 +140,26 @@ def start_decode_job(
     return _start(stream, checkpoint, trigger, handler=BatchFanOut(out_root, outputs))
 
 
+def start_quarantine_job(
+    spark: SparkSession,
+    topic_path: str,
+    kind: str,
+    out_root: str,
+    checkpoint: str,
+    *,
+    trigger=None,
+    max_files_per_trigger=None,
+) -> StreamingQuery:
+    """The undecodable records of a topic, for jobs that keep only aggregates.
+
+    Good records are dropped before the de-duplication, so its state holds the
+    ids of bad records alone.
+    """
+    decode = decode_fixation_topic if kind == "fixations" else decode_click_topic
+    bad = _bad(decode(topic_stream(spark, topic_path, max_files_per_trigger)))
+    return _start(distinct_stream(bad), checkpoint, trigger, handler=BatchFanOut(out_root, {"quarantine": (lambda b: b, ())}))
+
+
 def start_routed_source_job(
     spark: SparkSession,
     routed_path: str,
@@ -146,21 +175,15 @@ def start_routed_source_job(
     The stream starts at the earliest offset of every partition; its position
     is kept in the checkpoint, so a restart resumes after the last batch.
     """
-    env = topic_stream(spark, routed_path, max_files_per_trigger)
-    stream = distinct_stream(env)
+    stream = with_decoded_frames(distinct_stream(topic_stream(spark, routed_path, max_files_per_trigger)), schema_id)
 
     def records(b):
-        d = with_decoded_frames(b, schema_id)
-        return d.where(F.col("reason").isNull()).select(
+        return _good(b).select(
             "log_partition", "log_offset", F.col("record_key").cast("string").alias("record_key"),
             "ts_ms", "x", "y", "pupil_size", "duration_ms", "aoi",
         )
 
-    def poison(b):
-        d = with_decoded_frames(b, schema_id)
-        return d.where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "reason", "payload")
-
-    outputs = {"records": (records, ()), "poison": (poison, ())}
+    outputs = {"records": (records, ()), "poison": (_bad, ())}
     return _start(stream, checkpoint, trigger, handler=BatchFanOut(out_root, outputs))
 
 
@@ -357,7 +380,8 @@ def start_live_tables_job(
     """Keep the per-area tables current and publish a snapshot per batch.
 
     With both topics the snapshot holds ``fixationStats``, ``clickCount`` and
-    ``FixationClickStats``; with one topic only its own table.
+    ``FixationClickStats``; with one topic only its own table.  Undecodable
+    records are not in the tables; ``start_quarantine_job`` sets them aside.
     """
     fx = (
         decoded_fixation_stream(
@@ -452,47 +476,66 @@ def start_publish_job(
 def start_minute_activity_job(
     spark: SparkSession,
     index: RegionIndex | None,
-    snapshot_root: str,
+    out_root: str,
     checkpoint: str,
     *,
     fixation_path: str | None = None,
     click_path: str | None = None,
+    late_after: str | None = None,
     trigger=None,
     max_files_per_trigger=None,
     dedupe_watermark=None,
-    keep_snapshots: int = 3,
 ) -> StreamingQuery:
     """Per area and minute of event time: fixation statistics or clicks.
 
-    Late records update the window of their own event time however late they
-    arrive, so no event-time watermark drops them; the state holds one row
-    per (area, minute) seen, which grows with elapsed time, not with volume.
+    Every micro-batch appends to ``minutes`` what it adds to each minute it
+    touches; ``minute_totals`` sums these rows.  So a late record counts in its
+    own minute, while the job keeps no minute in its state and rewrites none.
+    Undecodable records go to ``quarantine``.
+
+    With ``late_after``, an interval such as ``10 minutes``, a fixation whose
+    minute had ended that long before the record arrived is late: it goes to
+    ``late`` and adds to ``late_count`` only.  Fixations with an event time
+    outside the years 1 to 9999 then go to ``undated``.
     Exactly one of ``fixation_path`` and ``click_path`` is given.
     """
-    from gazelens.operators.stats import click_count, fixation_stats, minute_window
-
-    if fixation_path:
-        fx = decoded_fixation_stream(
-            spark, fixation_path, max_files_per_trigger=max_files_per_trigger,
-            dedupe_watermark=dedupe_watermark, columns=APP_FIXATION_COLUMNS,
+    reading = {"max_files_per_trigger": max_files_per_trigger, "dedupe_watermark": dedupe_watermark}
+    outputs = {"quarantine": (_bad, ())}
+    if click_path:
+        stream = decoded_click_stream(spark, click_path, **reading)
+        outputs["minutes"] = (
+            lambda b: click_count(_good(b).withColumn("window_start", minute_window()), keys=("aoi", "window_start")), (),
         )
-        live = fixation_stats(
-            translate(_good(fx), index).withColumn("window_start", minute_window()), keys=("aoi", "window_start")
-        )
-        publish = SnapshotPublisher(
-            snapshot_root,
-            single_file=False,
-            transform=lambda b: b.select(
-                "aoi", "window_start", "fixation_count", "total_duration_ms",
-                (F.col("total_duration_ms") / F.col("fixation_count")).alias("avg_duration_ms"),
-            ),
-            keep=keep_snapshots,
+        return _start(stream, checkpoint, trigger, handler=BatchFanOut(out_root, outputs))
+
+    late = F.lit(False)
+    if late_after:
+        late = F.expr(f"window_start + interval 1 minute <= log_time - interval {late_after}")
+    dated = F.col("ts_ms").between(*DATED_MS) if late_after else F.lit(True)
+
+    def located(b):
+        rows = translate(_good(b), index, keep=("log_time",))
+        return rows.withColumn("window_start", minute_window())
+
+    def minutes(b):
+        return located(b).where(dated).groupBy("aoi", "window_start").agg(
+            F.count(F.when(~late, 1)).alias("fixation_count"),
+            F.coalesce(F.sum(F.when(~late, F.col("duration_ms"))), F.lit(0.0)).alias("total_duration_ms"),
+            F.count(F.when(late, 1)).alias("late_count"),
         )
-    else:
-        ck = decoded_click_stream(spark, click_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark)
-        live = click_count(_good(ck).withColumn("window_start", minute_window()), keys=("aoi", "window_start"))
-        publish = SnapshotPublisher(snapshot_root, keep=keep_snapshots, single_file=False)
-    return _start(live, checkpoint, trigger, handler=publish, mode="complete")
+
+    outputs["minutes"] = (minutes, ())
+    if late_after:
+        outputs["late"] = (lambda b: located(b).where(dated & late), ())
+        outputs["undated"] = (lambda b: located(b).where(~dated), ())
+    stream = decoded_fixation_stream(spark, fixation_path, columns=APP_FIXATION_COLUMNS, **reading)
+    return _start(stream, checkpoint, trigger, handler=BatchFanOut(out_root, outputs))
+
+
+def minute_totals(minutes: DataFrame) -> DataFrame:
+    """The current value of every (area, minute) from the rows appended for it."""
+    keys = ["aoi", "window_start"]
+    return minutes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in minutes.columns if c not in keys])
 
 
 # ------------------------------------------------------------------ whole application
@@ -530,8 +573,6 @@ class GazeAppBatch:
     """
 
     def __init__(self, index: RegionIndex, out_root: str, snapshot_schema, schema_id: int, keep: int):
-        from gazelens.streaming.snapshots import SnapshotPublisher
-
         self.index = index
         self.root = out_root
         self.schema = snapshot_schema
@@ -539,16 +580,12 @@ class GazeAppBatch:
         self.publisher = SnapshotPublisher(f"{out_root}/snapshots", keep=keep)
 
     def _previous(self, spark, batch_id):
-        from gazelens.streaming.snapshots import finished_batches
-
         done = [d for i, d in finished_batches(spark, f"{self.root}/snapshots") if i < batch_id]
         if not done:
             return None
         return totals_of_snapshot(spark.read.schema(self.schema).parquet(done[-1]))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from gazelens.streaming.snapshots import finished_batches, write_batch
-
         spark = batch.sparkSession
         batch = batch.persist()
         try:
@@ -572,6 +609,12 @@ class GazeAppBatch:
                     df.unpersist()
 
 
+def _saved_positions(spark: SparkSession, positions: DataFrame, out_root: str) -> DataFrame:
+    """The start positions of a job's first start, saved then and read at every later one."""
+    write_batch(positions, f"{out_root}/starts", 0)
+    return read_latest(spark, f"{out_root}/starts", positions.schema)
+
+
 def start_gaze_app_job(
     spark: SparkSession,
     index: RegionIndex,
@@ -586,6 +629,9 @@ def start_gaze_app_job(
     max_files_per_trigger=None,
     dedupe_watermark=None,
     keep_snapshots: int = 3,
+    starting_tables: DataFrame | None = None,
+    positions: DataFrame | None = None,
+    group_id: str | None = None,
 ) -> StreamingQuery:
     """The whole application as one streaming query.
 
@@ -593,14 +639,27 @@ def start_gaze_app_job(
     each micro-batch then writes undecodable records to ``quarantine``,
     routed fixations to ``routed`` (split by partition number) and a
     snapshot of the three per-area tables to ``snapshots``.
+
+    A job whose state was lost goes on from ``starting_tables`` (as from
+    ``store.restore_tables``) and reads each topic partition from the position
+    of ``group_id`` in ``positions`` (as from ``consumer.resume_positions``).
+    Both are saved at the first start, and restarts use the saved ones.
     """
+    fixations = topic_stream(spark, fixations, max_files_per_trigger)
+    clicks = topic_stream(spark, clicks, max_files_per_trigger)
+    if starting_tables is not None:
+        write_batch(store_rows(totals_of_snapshot(starting_tables)), f"{out_root}/snapshots", BEFORE_FIRST)
+    if positions is not None:
+        starts = _saved_positions(spark, positions, out_root)
+        fixations = after_resume_position(fixations, starts, group_id, FIXATION_TOPIC)
+        clicks = after_resume_position(clicks, starts, group_id, CLICK_TOPIC)
     # Both topics are decoded map-side into one narrow layout, then copies
     # are removed by (topic, record id); raw bytes travel only for bad rows.
-    fx = decode_fixation_topic(topic_stream(spark, fixations, max_files_per_trigger)).select(
+    fx = decode_fixation_topic(fixations).select(
         F.lit(FIXATION_TOPIC).alias("topic"), *APP_FIXATION_COLUMNS,
         F.lit(None).cast("string").alias("aoi"), "log_time", "reason", _bad_payload(),
     )
-    ck = decode_click_topic(topic_stream(spark, clicks, max_files_per_trigger)).select(
+    ck = decode_click_topic(clicks).select(
         F.lit(CLICK_TOPIC).alias("topic"), "log_partition", "log_offset",
         *[F.lit(None).cast(t).alias(c) for c, t in (("ts_ms", "bigint"), ("x", "int"), ("y", "int"), ("pupil_size", "double"), ("duration_ms", "double"))],
         "aoi", "log_time", "reason", _bad_payload(),
@@ -638,11 +697,7 @@ def start_consumer_report_job(
     the checkpoint with the same ones, so the commits of an earlier run never
     hide records that arrive later with lower offsets.  Commits never fall.
     """
-    from gazelens.operators.consumer import after_resume_position
-    from gazelens.operators.routing import load_label, report_line
-
-    write_batch(positions, f"{out_root}/starts", 0)
-    starts = read_latest(spark, f"{out_root}/starts", positions.schema)
+    starts = _saved_positions(spark, positions, out_root)
     env = after_resume_position(topic_stream(spark, routed, max_files_per_trigger), starts, group_id, topic)
     stream = with_decoded_frames(distinct_stream(env), schema_id)
 

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazelens.streaming import workspace
 
-_BATCH = re.compile(r"batch_id=(\d+)$")
+# The tables a job starts from, if any, are the snapshot before its first batch.
+BEFORE_FIRST = -1
+_BATCH = re.compile(r"batch_id=(-?\d+)$")
 
 
 def batch_dir(root: str, batch_id: int) -> str:
@@ -86,23 +88,25 @@ class SnapshotPublisher:
     ones it wrote in the same run; it never deletes anything it did not make.
     """
 
-    def __init__(self, root: str, transform=None, keep: int = 3, single_file: bool = True):
+    def __init__(self, root: str, transform=None, keep: int = 3):
         self.root = root
         self.transform = transform
         self.keep = keep
-        self.single_file = single_file
-        self.published: list[str] = []
+        self.published: list[tuple[str, bool]] = []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         rows = self.transform(batch) if self.transform else batch
-        if self.single_file:
-            # a per-area table: one small file instead of one per shuffle partition
-            rows = rows.coalesce(1)
+        own_folder = not workspace.exists(spark, batch_dir(self.root, batch_id))
         written = write_batch(rows, self.root, batch_id)
         if written:
-            self.published.append(written)
-            while len(self.published) > self.keep:
-                workspace.delete_tree(batch.sparkSession, self.published.pop(0))
+            self.published.append((written, own_folder))
+        while len(self.published) > self.keep:
+            attempt, own_folder = self.published.pop(0)
+            workspace.delete_tree(spark, attempt)
+            folder = attempt.rsplit("/", 1)[0]
+            if own_folder and not workspace.list_dirs(spark, folder):
+                workspace.delete_tree(spark, folder)
 
 
 class BatchFanOut:

@@ -26,7 +26,9 @@ def work_root(spark: SparkSession) -> str:
     if sc.master.startswith("local"):
         # A single-machine session without the setting gets one private
         # temporary folder for its lifetime.
-        return _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="gazelens-"))
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="gazelens-")
+        return _LOCAL_ROOTS[sc.applicationId]
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
