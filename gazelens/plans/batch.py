@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gazelens.functions.avro_codec import with_avro_frames, with_decoded_frames
 from gazelens.operators import changelog as history
-from gazelens.operators import consumer, sequences, stats, store
+from gazelens.operators import archive, consumer, looks, participants, sequences, sessions, stats, store
 from gazelens.operators.aoi import uniform_aoi
 from gazelens.operators.fixations import CONTENT_COLUMNS, TRANSLATED_COLUMNS
 from gazelens.operators.fixations import content_filter as project_content
@@ -26,6 +26,8 @@ from gazelens.plans import inputs
 from gazelens.plans.materialize import materialized
 from gazelens.plans.inputs import ROUTED_TABLE, TOPIC_TABLES
 from gazelens.schemas import (
+    CLICK_TOPIC,
+    FIXATION_TOPIC,
     FIXATION_CLICK_STORE,
     FIXATION_STATS_STORE,
     HIGH_LOAD_KEY,
@@ -35,6 +37,8 @@ from gazelens.schemas import (
     ROUTED_TOPIC,
 )
 from gazelens.sources.topics import distinct_records
+from gazelens.streaming.snapshots import read_all_batches, write_batch
+from gazelens.streaming.workspace import new_run_dir
 
 STATS_COLUMNS = ("aoi", "fixation_count", "total_duration_ms", "avg_duration_ms")
 ROUTED_COLUMNS = (
@@ -439,3 +443,49 @@ def aoi_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
         "aoi", "visits", "fixation_count", "dwell_ms", "avg_visit_dwell_ms"
     )
 
+
+# ------------------------------------------------------------ participants and sessions
+def _session_areas(spark, tables_dir) -> DataFrame:
+    columns = ("ts_ms", *AREA_DURATION)
+    return sessions.session_areas(inputs.translated(spark, tables_dir, keep=("participant",), with_layout=True, columns=columns))
+
+
+def participant_session_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fixations and dwell time per participant session, layout and area."""
+    return _session_areas(spark, tables_dir).select(*sessions.SESSION, "layout", "aoi", "fixation_count", "dwell_ms")
+
+
+def aoi_first_look(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per layout and area: in how many sessions people looked at it, and how long it took them."""
+    return sessions.first_looks(_session_areas(spark, tables_dir))
+
+
+def participant_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participant names that mean the same person."""
+    return participants.identities(inputs.fixations(spark, tables_dir, columns=("participant",)))
+
+
+def click_preceding_fixation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per labelled click: when its area was last looked at before, and how long before."""
+    clicks = materialized(inputs.clicks(spark, tables_dir, columns=("aoi", "ts_ms")).where("aoi is not null"))
+    seen = materialized(inputs.translated(spark, tables_dir, columns=("aoi", "ts_ms")).select("aoi", "ts_ms").distinct())
+    lead = F.try_subtract("ts_ms", "last_fixation_ms").alias("lead_ms")
+    return looks.last_looks(clicks, seen).select("log_partition", "log_offset", "aoi", "last_fixation_ms", lead)
+
+
+def event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write both topics without resends, split by event date; return the rows kept and left out per date."""
+    folder = new_run_dir(spark, "event_archive")
+    parts = []
+    for topic, records, quarantine in (
+        (FIXATION_TOPIC, inputs.archived_fixations, inputs.fixation_quarantine),
+        (CLICK_TOPIC, inputs.archived_clicks, inputs.click_quarantine),
+    ):
+        rows = archive.without_resends(records(spark, tables_dir))
+        # Rebalancing brings a date together in few files and splits a very large one.
+        write_batch(rows.hint("rebalance", "event_date"), f"{folder}/{topic}", 0, ("event_date",))
+        write_batch(quarantine(spark, tables_dir), f"{folder}/quarantine/{topic}", 0)
+        stored = read_all_batches(spark, f"{folder}/{topic}", "event_date date, resends long")
+        counts = stored.groupBy("event_date").agg(F.count("*").alias("records"), F.sum("resends").alias("resends"))
+        parts.append(counts.select(F.lit(topic).alias("topic"), "event_date", "records", "resends"))
+    return parts[0].unionByName(parts[1])

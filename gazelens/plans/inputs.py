@@ -128,6 +128,21 @@ def click_quarantine(spark, tables_dir) -> DataFrame:
     return rows.where(F.col("reason").isNotNull())
 
 
+def _archived(decoded: DataFrame, columns) -> DataFrame:
+    digest = F.sha2("payload", 256).alias("payload_digest")
+    return distinct_records(_good(decoded).select(*columns, "log_time", digest))
+
+
+def archived_fixations(spark, tables_dir) -> DataFrame:
+    """Distinct fixations with their arrival time and a digest of the payload as sent."""
+    return _archived(decoded_fixations(spark, tables_dir), FIXATION_COLUMNS)
+
+
+def archived_clicks(spark, tables_dir) -> DataFrame:
+    """Distinct clicks with their arrival time and a digest of the payload as sent."""
+    return _archived(decoded_clicks(spark, tables_dir), CLICK_COLUMNS)
+
+
 def kept_fixations(spark, tables_dir, keep=(), min_duration_ms=MIN_DURATION_MS) -> DataFrame:
     """Distinct decoded fixations that pass the duration filter."""
     kept = duration_filter(_good(decoded_fixations(spark, tables_dir)), min_duration_ms)
