@@ -61,8 +61,9 @@ class RegionIndex:
         self.first, self.last = span["first"] or 0, span["last"] or 0
         self.slot_ms = (self.last - self.first) // max(span["n"], 1) + 1
         self.periods, self.cells = self._periods(starts), self._cells(regions)
-        sizes = [t.agg(F.count("*").alias("rows"), F.max(F.size("__found")).alias("most")) for t in (self.periods, self.cells)]
-        (periods, self.most_periods), (cells, self.most_regions) = (size.first() for size in sizes)
+        size = lambda table: table.agg(F.count("*").alias("rows"), F.max(F.size("__found")).alias("most"))
+        sizes = size(self.periods).crossJoin(size(self.cells).toDF("cells", "most_in_cell")).first()
+        periods, self.most_periods, cells, self.most_regions = sizes
         self.broadcast = max(periods, cells) <= max_broadcast_rows
 
     def _slot(self, ts: Column) -> Column:

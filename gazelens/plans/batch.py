@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gazelens.functions.avro_codec import with_avro_frames, with_decoded_frames
 from gazelens.operators import changelog as history
-from gazelens.operators import archive, consumer, looks, participants, sequences, sessions, stats, store
+from gazelens.operators import archive, consumer, looks, participants, segments, sequences, sessions, stats, store
 from gazelens.operators.aoi import uniform_aoi
 from gazelens.operators.fixations import CONTENT_COLUMNS, TRANSLATED_COLUMNS
 from gazelens.operators.fixations import content_filter as project_content
@@ -465,6 +465,11 @@ def participant_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return participants.identities(inputs.fixations(spark, tables_dir, columns=("participant",)))
 
 
+def participant_gaze_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Participants in four segments by how they divide their attention among the areas."""
+    return segments.gaze_segments(inputs.translated(spark, tables_dir, keep=("participant",), columns=AREA_DURATION))
+
+
 def click_preceding_fixation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per labelled click: when its area was last looked at before, and how long before."""
     clicks = materialized(inputs.clicks(spark, tables_dir, columns=("aoi", "ts_ms")).where("aoi is not null"))
