@@ -318,7 +318,7 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     ends = None
     for topic, table in TOPIC_TABLES.items():
         # offsets only: a plain column scan, nothing to decode
-        e = consumer.end_offsets(inputs.envelope(spark, tables_dir, table, spread=False), topic)
+        e = consumer.end_offsets(inputs.envelope(spark, tables_dir, table, decoding=False), topic)
         ends = e if ends is None else ends.unionByName(e)
     return consumer.consumer_lag(consumer_resume_positions(spark, tables_dir), ends)
 

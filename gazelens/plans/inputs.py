@@ -49,11 +49,14 @@ TOPIC_TABLES = {
     ROUTED_TOPIC: ROUTED_TABLE,
 }
 
+# Session setting: over how many partitions batch jobs spread raw records before decoding them.
+DECODE_PARTITIONS = "spark.gazelens.decodePartitions"
 
 
-def envelope(spark: SparkSession, tables_dir: str, table: str, *, spread: bool = True) -> DataFrame:
-    """A topic table; ``spread`` evens out few-split inputs before decoding."""
-    return read_topic(spark, table_path(tables_dir, table), spread=spread)
+def envelope(spark: SparkSession, tables_dir: str, table: str, *, decoding: bool = True) -> DataFrame:
+    """A topic table, spread as the session asks where its payloads will be decoded."""
+    partitions = spark.conf.get(DECODE_PARTITIONS, None) if decoding else None
+    return read_topic(spark, table_path(tables_dir, table), partitions=int(partitions) if partitions else None)
 
 
 def regions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,39 +46,22 @@ def _read(spark: SparkSession, path: str, schema, streaming: bool, max_files_per
     return spark.read.schema(schema).parquet(path)
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer input splits.
-
-    A topic stored as a few large row groups yields fewer splits than there
-    are task slots, and payload decoding is the costly per-record step.  A
-    round-robin spread moves the raw records once so decoding uses every
-    slot.  Large inputs have many splits and are left as they are, so no
-    shuffle is added where the scan is already parallel.
-    """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) read as they are.
-        return df
-    if splits < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_topic(
     spark: SparkSession,
     path: str,
     *,
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
-    spread: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Read a topic table (folder or file of Parquet) in the envelope layout."""
+    """Read a topic table (folder or file of Parquet) in the envelope layout.
+
+    A table stored as a few large row groups is read by as few tasks.  With
+    ``partitions`` its raw records are spread over that many before decoding, at
+    the price of a shuffle; tables of many files do not need it.
+    """
     df = _read(spark, path, ENVELOPE_SCHEMA, streaming, max_files_per_trigger)
-    if spread and not streaming:
-        df = spread_small_input(df)
-    return df
+    return df.repartition(partitions) if partitions and not streaming else df
 
 
 def read_kafka_topic(

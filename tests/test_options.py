@@ -2,7 +2,7 @@
 
 from gazelens.operators.aoi import RegionIndex
 from gazelens.plans import inputs
-from gazelens.sources.topics import read_topic, spread_small_input
+from gazelens.sources.topics import read_topic
 from gazelens.streaming import jobs
 from gazelens.streaming.snapshots import read_latest
 from gazelens.plans.streams import SNAPSHOT_SCHEMA
@@ -38,14 +38,17 @@ def test_watermarked_dedupe_gives_same_tables(spark, tables_root, tmp_path):
     assert out["exact"].select(*cols).exceptAll(out["bounded"].select(*cols)).count() == 0
 
 
-def test_small_inputs_are_spread_over_task_slots(spark, tables_root):
-    path = f"{tables_root}/sf0.001/fixation_events.parquet"
-    slots = spark.sparkContext.defaultParallelism
-    raw = read_topic(spark, path, spread=False)
-    assert raw.rdd.getNumPartitions() < slots
-    assert read_topic(spark, path).rdd.getNumPartitions() == slots
-    wide = raw.repartition(slots * 2)
-    assert spread_small_input(wide) is wide
+def test_raw_records_are_spread_only_on_request(spark, tables_root):
+    from gazelens.plans import inputs
+
+    folder = f"{tables_root}/sf0.001"
+    as_stored = read_topic(spark, f"{folder}/fixation_events.parquet").rdd.getNumPartitions()
+    assert inputs.envelope(spark, folder, "fixation_events").rdd.getNumPartitions() == as_stored
+    spark.conf.set(inputs.DECODE_PARTITIONS, "7")
+    try:
+        assert inputs.envelope(spark, folder, "fixation_events").rdd.getNumPartitions() == 7
+    finally:
+        spark.conf.unset(inputs.DECODE_PARTITIONS)
 
 
 def test_kafka_sink_layout(spark):
