@@ -1,7 +1,9 @@
 """Score texts by prediction by partial matching over bytes.
 
 Training counts, over all documents, which byte follows each context of up to
-`ORDER` bytes.  The model is the trie of the most frequent of these sequences.
+`ORDER` bytes.  The model is the trie of all these sequences, held as a table that
+grows with the corpus.  Tasks that read texts carry its most frequent sequences;
+what they do not find there is summed up per document and joined with the table.
 A context predicts the bytes seen in it by their counts and leaves an escape
 probability for all others, estimated from the number of different bytes seen;
 an escape goes to the next shorter context, where the bytes that the longer one
@@ -16,10 +18,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazelens.llm.blocks import bytes_of, text_blocks
@@ -28,8 +31,8 @@ from gazelens.plans.materialize import materialized
 
 #: Bytes of context.
 ORDER = 5
-#: Sequences that the model keeps at most; rarer ones are left to shorter contexts.
-MODEL_SEQUENCES = 600_000
+#: Sequences whose chances are sent to every task; the others are joined.
+COMMON_SEQUENCES = 600_000
 #: Words whose counts are sent to every task; the others are joined.
 COMMON_WORDS = 100_000
 END = b"\n"
@@ -116,63 +119,79 @@ def most_frequent(counted: DataFrame, most: int) -> DataFrame:
     return counted.where(F.lit(False) if least is None else F.floor(F.log2("count") * 8) >= least)
 
 
-class ByteModel:
-    """Log10 probabilities of known sequences, and of escapes from known contexts."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int = ORDER):
-        self.order = order
-        known, logs, contexts, escapes = [], [], [], []
-        shorter, lower, occurrences = np.zeros(0, np.int64), np.zeros(0), np.zeros_like
-        for length in range(1, order + 2):
-            inside = (keys >> 8 * length) == 1
-            own = np.argsort(keys[inside])
-            own, count = keys[inside][own], counts[inside][own].astype(float)
-            if not len(own):
-                break
-            parents, first, kinds = np.unique(own >> 8, return_index=True, return_counts=True)
-            # Sequences that the model leaves out add to the escape: all occurrences of the context count.
-            total = np.maximum(np.add.reduceat(count, first), occurrences(parents))
-            chance = (count - 0.5) / np.repeat(total, kinds)
-            # What the next shorter context gives to the bytes seen here is excluded after an escape.
-            suffix = (own & ((1 << 8 * (length - 1)) - 1)) | 1 << 8 * (length - 1)
-            ruled_out = lower[np.searchsorted(shorter, suffix)] if length > 1 else np.full(len(own), 1 / 256)
-            left = np.maximum(1 - np.add.reduceat(ruled_out, first), 1e-9)
-            known.append(own)
-            logs.append(np.log10(chance))
-            contexts.append(parents)
-            escapes.append(np.log10((1 - np.add.reduceat(chance, first)) / left))
-            shorter, lower = own, chance
-            occurrences = lambda wanted, own=own, count=count: np.where(
-                own[at := np.minimum(np.searchsorted(own, wanted), len(own) - 1)] == wanted, count[at], 0
-            )
-        join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
-        self.sequences, self.logs = IntegerMap(join(known, np.int64)), join(logs, np.float32)
-        self.contexts, self.escapes = IntegerMap(join(contexts, np.int64)), join(escapes, np.float32)
-
-    def log_chances(self, data: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Log10 probability of the byte at each place, given the bytes before it."""
-        out = np.zeros(len(places))
-        open_ = np.arange(len(places))
-        for length in range(self.order + 1, 0, -1):
-            keys = sequences(data, places[open_], length)
-            at = self.sequences.find(keys)
-            hit = at >= 0
-            out[open_[hit]] += self.logs[at[hit]]
-            open_, keys = open_[~hit], keys[~hit]
-            context = self.contexts.find(keys >> 8)
-            out[open_] += np.where(context >= 0, self.escapes[context] if len(self.escapes) else 0, 0)
-        out[open_] -= np.log10(256)
-        return out
-
-
-def train_bytes(counted: DataFrame, order: int = ORDER, most: int = MODEL_SEQUENCES) -> ByteModel:
+class ByteModel(NamedTuple):
+    """The trie as tables, and the log10 probabilities of the 256 bytes without context."""
+
+    #: (sequence, length, count, chance) of every sequence of up to `order + 1` bytes.
+    chances: DataFrame
+    #: (context, escape): log10 of what a context leaves to each byte's chance in the next shorter one.
+    escapes: DataFrame
+    single_bytes: list[float]
+    order: int
+
+    def log_chances(self, wanted: DataFrame) -> DataFrame:
+        """(sequence, log) for different sequences of `order + 1` bytes, seen in training or not."""
+        steps = (
+            wanted.select("sequence", F.explode(F.sequence(F.lit(2), F.lit(self.order + 1))).alias("length"))
+            .withColumn("part", _end(F.col("length")))
+            .withColumn("context", F.shiftright("part", 8))
+            .join(self.chances.select(F.col("sequence").alias("part"), F.log10("chance").alias("log")), "part", "left")
+            .join(self.escapes, "context", "left")
+            .groupBy("sequence")
+            .agg(F.sort_array(F.collect_list(F.struct("length", "log", "escape")), asc=False).alias("steps"))
+        )
+        # From the longest context down: escapes add up until a context knows the byte.
+        last_byte = F.get(F.array(*map(F.lit, self.single_bytes)), F.col("sequence").bitwiseAND(255).cast("int"))
+        log = F.aggregate(
+            "steps",
+            F.struct(F.lit(0.0).alias("log"), F.lit(False).alias("known")),
+            lambda sofar, step: F.when(sofar.known, sofar).otherwise(
+                F.struct((sofar.log + F.coalesce(step.log, step.escape, F.lit(0.0))).alias("log"), step.log.isNotNull().alias("known"))
+            ),
+            lambda sofar: sofar.log + F.when(sofar.known, 0.0).otherwise(last_byte),
+        )
+        return steps.select("sequence", log.alias("log"))
+
+
+def _end(length: Column) -> Column:
+    """The last `length` bytes of the column `sequence`, as a sequence."""
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), (length * 8).cast("int"))
+    return F.col("sequence").bitwiseAND(mark - 1).bitwiseOR(mark)
+
+
+def train_bytes(counted: DataFrame, order: int = ORDER) -> ByteModel:
     """The model of (sequence, count) rows, whose sequences have `order + 1` bytes."""
-    ends = F.explode(
-        F.array(*(F.col("sequence").bitwiseAND(F.lit((1 << 8 * n) - 1)).bitwiseOR(F.lit(1 << 8 * n)) for n in range(1, order + 2)))
-    )
-    counts = materialized(counted.select(ends.alias("sequence"), "count").groupBy("sequence").agg(F.sum("count").alias("count")))
-    kept = most_frequent(counts, most).toArrow()
-    return ByteModel(kept["sequence"].to_numpy(), kept["count"].to_numpy(), order)
+    lengths = F.explode(F.sequence(F.lit(1), F.lit(order + 1))).alias("length")
+    ends = counted.select("sequence", "count", lengths).withColumn("sequence", _end(F.col("length")))
+    counts = ends.groupBy("length", "sequence").agg(F.sum("count").alias("count"))
+    # A context is followed by 256 different bytes at most, so these windows are small.
+    context = F.shiftright("sequence", 8)
+    chance = (F.col("count") - 0.5) / F.sum("count").over(Window.partitionBy(context))
+    chances = materialized(counts.withColumn("chance", chance))
+
+    # What the next shorter context gives to the bytes seen in this one is excluded after an escape.
+    longer = chances.where("length > 1").select(_end(F.col("length") - 1).alias("end"), context.alias("context"), "chance")
+    shorter = chances.select(F.col("sequence").alias("end"), F.col("chance").alias("ruled_out"))
+    left = F.greatest(1 - F.sum("ruled_out"), F.lit(1e-9))
+    escapes = longer.join(shorter, "end").groupBy("context").agg(F.log10((1 - F.sum("chance")) / left).alias("escape"))
+
+    single = np.zeros(256)
+    for row in chances.where("length = 1").collect():
+        single[row.sequence & 255] = row.chance
+    unseen = single == 0
+    single[unseen] = (1 - single.sum()) / max(unseen.sum(), 1)
+    return ByteModel(chances, escapes, np.log10(single).tolist(), order)
+
+
+def _counts_per_text(owners: np.ndarray, keys: np.ndarray, texts: int) -> pa.Array:
+    """For each text its different keys and how often each comes."""
+    order = np.lexsort((keys, owners))
+    owners, keys = owners[order], keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
+    first = np.flatnonzero(new)
+    pairs = pa.StructArray.from_arrays([pa.array(keys[first]), pa.array(np.diff(first, append=len(keys)))], ["sequence", "times"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owners[first], np.arange(texts + 1)), pa.int32()), pairs)
 
 
 def score_texts(
@@ -190,13 +209,18 @@ def score_texts(
     learnt = training.select(F.col(text_column).alias("text"))
     counted = materialized(training_counts(learnt, order).groupBy("word", "sequence").agg(F.sum("count").alias("count")))
     model = train_bytes(counted.where("sequence is not null").select("sequence", "count"), order)
+    frequent = most_frequent(model.chances.where(F.col("length") == order + 1), COMMON_SEQUENCES).select("sequence", "chance").toArrow()
+    common_places = IntegerMap(frequent["sequence"].to_numpy())
+    # The place -1 of sequences that are not there leads to the zero at the end.
+    common_logs = np.append(np.log10(frequent["chance"].to_numpy()), 0.0)
     words = counted.where("word is not null").select("word", "count")
     size = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first()
     common = {bytes(row.word): row["count"] for row in most_frequent(words, COMMON_WORDS).toLocalIterator()}
 
     source = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     schema = source.selectExpr(
-        "doc_id", "0L as n_tokens", "0L as known", "0D as logs", "0D as score", "array(struct(cast('' as binary) as word, 0L as times)) as rare"
+        "doc_id", "0L as n_tokens", "0L as known", "0D as logs", "0D as score",
+        "array(struct(cast('' as binary) as word, 0L as times)) as rare", "array(struct(0L as sequence, 0L as times)) as rare_sequences",
     ).schema
     rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
 
@@ -204,7 +228,11 @@ def score_texts(
         for block in text_blocks(batches):
             texts = [text.lower().split() for text in bytes_of(block)]
             data, places, sizes = byte_stream(texts, order)
-            scores = np.add.reduceat(model.log_chances(data, places), np.cumsum(sizes) - sizes)
+            keys = sequences(data, places, order + 1)
+            found_at = common_places.find(keys)
+            scores = np.add.reduceat(common_logs[found_at], np.cumsum(sizes) - sizes)
+            missing = found_at < 0
+            rare_sequences = _counts_per_text(np.repeat(np.arange(len(texts)), sizes)[missing], keys[missing], len(texts))
             flat = [word for text in texts for word in (*text, END)]
             counts = np.fromiter((common.get(word, 0) for word in flat), np.int64, len(flat))
             tokens = np.array([len(text) + 1 for text in texts])
@@ -215,7 +243,7 @@ def score_texts(
             for (row, word), times in Counter(zip(owners[others].tolist(), map(flat.__getitem__, others.tolist()))).items():
                 rare[row].append({"word": word, "times": times})
             known, logs = np.add.reduceat(counts > 0, starts, dtype=np.int64), np.add.reduceat(np.log10(counts + 1), starts)
-            columns = [pa.array(tokens), pa.array(known), pa.array(logs), pa.array(scores), pa.array(rare, rare_type)]
+            columns = [pa.array(tokens), pa.array(known), pa.array(logs), pa.array(scores), pa.array(rare, rare_type), rare_sequences]
             yield pa.RecordBatch.from_arrays([block.column("doc_id"), *columns], schema.names)
 
     scored = materialized(source.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()))
@@ -223,12 +251,17 @@ def score_texts(
         scored.select("row", F.explode("rare").alias("one")).select("row", "one.*").join(words, "word")
         .groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("more_logs"))
     )
+    others = scored.select("row", F.explode("rare_sequences").alias("one")).select("row", "one.*")
+    rest = (
+        others.join(model.log_chances(others.select("sequence").distinct()), "sequence")
+        .groupBy("row").agg(F.sum(F.col("times") * F.col("log")).alias("rest"))
+    )
     whole = np.log10(size.tokens + size.kinds + 1)
-    return scored.join(found, "row", "left").select(
+    return scored.join(found, "row", "left").join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(size.tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * float(whole)).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"),
     )
