@@ -6,8 +6,12 @@ taken for part of the host's page frame and does not count as content; a
 document that is left with too little content is rejected.
 
 Copies of one document share their lines without any of them being page frame.
-A frame line stands in documents whose main text differs, so a line counts as
-frame only if its documents have many different longest lines.
+A frame line also stands beside many different main texts.  These are counted
+over the documents that consist for the most part of lines below the limit: a
+large group of copies has no such lines and adds nothing to the count, and
+neither do pages that are all frame, however many there are.  Copies edited in
+one line stay: that line only speaks for the others if it is longer than all of
+them together, and then it is content enough.
 """
 
 from __future__ import annotations
@@ -16,15 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelens.llm.columns import ASCII_SPACE, bound, line_key
+from gazelens.plans.materialize import materialized
 
 FEWEST_WORDS = 50
 #: Percentage of words in repeated three-word windows above which a text is rejected.
 MOST_REPEATED = 50
 SYMBOLS = "[#*$%&|<>]"
-#: Documents of a host that may hold a line before it counts as page frame.
+#: Documents of a host that may hold a line, and main texts it may stand beside, before it counts as page frame.
 LINE_LIMIT = 20
-#: Different longest lines among those documents, as a share of their number, from which on they are no copies.
-DIFFERING_SHARE = 0.5
+#: A document has a main text if more than this share of its characters is in lines below the limit.
+MAIN_SHARE = 0.5
 #: Share of a document's characters that must remain without frame lines.
 LEAST_CONTENT = 0.3
 _SPACES = r"[ \t\n\x0B\f\r]+"
@@ -80,12 +85,13 @@ def depleted_documents(
     text_column: str = "text",
     host_column: str = "source",
     line_limit: int = LINE_LIMIT,
-    differing_share: float = DIFFERING_SHARE,
     least_content: float = LEAST_CONTENT,
 ) -> DataFrame:
     """(doc_id): ids of the documents that consist mostly of their host's page frame.
 
     Null hosts are one host.  Documents without an id or a text are never named.
+    A host whose pages are all frame, with no main text on more than
+    `line_limit` of them, looks like a group of near copies and is left alone.
     """
     lines = F.transform(F.split(F.col(text_column), "\n"), lambda line: line_key(line))
     hashed = F.transform(F.filter(lines, lambda k: k != ""), lambda k: F.struct(F.xxhash64(k).alias("line"), F.length(k).alias("chars")))
@@ -94,19 +100,30 @@ def depleted_documents(
         .select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"), hashed.alias("lines"))
         .where(F.size("lines") > 0)
     )
-    held = texts.select(
+    common = (
+        texts.select("host", F.explode(F.array_distinct("lines")["line"]).alias("line"))
+        .groupBy("host", "line").count().where(F.col("count") > line_limit).select("host", "line")
+    )
+    all_lines = texts.select(
+        "doc_id",
         "host",
-        F.array_max(F.transform("lines", lambda one: F.struct(one["chars"], one["line"])))["line"].alias("longest"),
-        F.explode(F.array_distinct("lines")["line"]).alias("line"),
+        F.aggregate("lines", F.lit(0), lambda n, line: n + line["chars"]).alias("total"),
+        F.aggregate("lines", F.lit(0).cast("long"), lambda mark, line: mark.bitwiseXOR(line["line"])).alias("mark"),
+        F.explode("lines").alias("one"),
+    )
+    # Taking the common lines' hashes out of the mark leaves one that names the document's other lines.
+    holders = materialized(
+        all_lines.select("doc_id", "host", "total", "mark", "one.*").join(common, ["host", "line"])
+        .groupBy("doc_id", "host", "total", "mark")
+        .agg(F.sum("chars").alias("common_chars"), F.bit_xor("line").alias("common_mark"), F.collect_list(F.struct("line", "chars")).alias("lines"))
     )
     frame = (
-        held.groupBy("host", "line", "longest").count()
-        .groupBy("host", "line").agg(F.sum("count").alias("docs"), F.count("*").alias("differing"))
-        .where((F.col("docs") > line_limit) & (F.col("differing") >= F.col("docs") * differing_share))
-        .select("host", "line")
+        holders.where(F.col("total") - F.col("common_chars") > F.col("total") * MAIN_SHARE)
+        .select("host", F.col("mark").bitwiseXOR(F.col("common_mark")).alias("main_text"), F.explode("lines.line").alias("line"))
+        .distinct()
+        .groupBy("host", "line").count().where(F.col("count") > line_limit).select("host", "line")
     )
-    all_lines = texts.select("doc_id", "host", F.aggregate("lines", F.lit(0), lambda n, line: n + line["chars"]).alias("total"), F.explode("lines").alias("one"))
-    in_frame = all_lines.select("doc_id", "host", "total", "one.*").join(frame, ["host", "line"])
+    in_frame = holders.select("doc_id", "host", "total", F.explode("lines").alias("one")).select("doc_id", "host", "total", "one.*").join(frame, ["host", "line"])
     left = 1 - F.sum("chars") / F.max("total")
     return in_frame.groupBy("doc_id").agg(left.alias("left")).where(F.col("left") < least_content).select("doc_id")
 
