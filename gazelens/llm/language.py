@@ -18,8 +18,6 @@ from gazelens.llm.blocks import text_blocks, texts_of
 
 #: Documents per language that training takes on average, chosen by a hash of their text.
 SAMPLE_DOCS = 3000
-#: Words of the training vocabulary, the most frequent of the sample.
-MAX_WORDS = 50_000
 LONGEST_NGRAM = 4
 UNDETERMINED = "und"
 REMEMBERED_WORDS = 300_000
@@ -28,26 +26,33 @@ _NOT_LETTERS = r"[^\p{L}\p{M}]+"
 
 
 class FrequencyTable:
-    """Log frequencies per language, relative to the likeliest language, of words or n-grams."""
+    """Scores words or n-grams by their log frequency in each language, 0 where a language lacks them.
+
+    What a language lacks is equally unlikely in all of them, however little text
+    each was learnt from.  Only the languages that have a key take up memory.
+    """
 
     def __init__(self, entries: Iterable[tuple[str, int, int]], languages: int):
         self.places: dict[str, int] = {}
-        places = self.places
-        cells = [(places.setdefault(key, len(places)), lang, count) for key, lang, count in entries]
-        counts = np.full((len(places), languages), 0.5)
-        if cells:
-            rows, langs, values = np.array(cells, np.int64).T
-            np.add.at(counts, (rows, langs), values)
-        shares = np.log(counts / counts.sum(axis=0, keepdims=True)) if cells else counts
-        self.scores = (shares - shares.max(axis=1, keepdims=True)).astype(np.float32) if cells else shares
+        places, self.languages = self.places, languages
+        cells = np.fromiter(((places.setdefault(key, len(places)), lang, count) for key, lang, count in entries), np.dtype((np.int64, 3)))
+        rows, langs, counts = cells.reshape(-1, 3).T
+        cell, which = np.unique(rows * languages + langs, return_inverse=True)
+        sums = np.bincount(which, counts, len(cell))
+        self.starts = np.searchsorted(cell, np.arange(len(places) + 1) * languages)
+        self.langs = (cell % max(languages, 1)).astype(np.int32)
+        totals = np.bincount(self.langs, sums, languages)
+        self.scores = np.log1p(sums / totals[self.langs] * 2 * totals.max(initial=0)).astype(np.float32)
 
     def means(self, groups: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Mean scores of the known keys of each group, and how many are known."""
         found = [[at for key in group if (at := self.places.get(key, -1)) >= 0] for group in groups]
         counts = np.array([len(group) for group in found], np.int64)
-        rows = np.repeat(np.arange(len(groups)), counts)
-        sums = np.zeros((len(groups), self.scores.shape[1]))
-        np.add.at(sums, rows, self.scores[[at for group in found for at in group]])
+        flat = np.array([at for group in found for at in group], np.int64)
+        sizes = self.starts[flat + 1] - self.starts[flat]
+        cells = np.repeat(self.starts[flat] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        sums = np.zeros((len(groups), self.languages))
+        np.add.at(sums, (np.repeat(np.repeat(np.arange(len(groups)), counts), sizes), self.langs[cells]), self.scores[cells])
         return sums / np.maximum(counts, 1)[:, None], counts
 
 
@@ -69,7 +74,7 @@ class LanguageModel:
         return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        """One value per word and language, 0 for the likeliest language."""
+        """One value per word and language, higher for likelier languages."""
         scores, known = self.words.means([[word] for word in words])
         unseen = np.flatnonzero(known == 0)
         for size, table in self.grams.items():
@@ -102,7 +107,7 @@ def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang",
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_docs / n))))
     sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     words = sample.select("lang", F.explode(F.split(F.lower("text"), _NOT_LETTERS)).alias("word")).where("word <> ''")
-    counts = words.groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(MAX_WORDS)
+    counts = words.groupBy("lang", "word").count()
     return LanguageModel([tuple(row) for row in counts.toLocalIterator()])
 
 
