@@ -29,6 +29,18 @@ def text_blocks(
     pa.default_memory_pool().release_unused()
 
 
+def stretches(text: bytes, breaks: bytes, size: int = BLOCK_BYTES) -> Iterator[bytes]:
+    """Cut a long text into parts of `size` bytes or a little more, each but the last ending with a byte of `breaks`."""
+    start = 0
+    while len(text) - start > size:
+        ends = [end for end in (text.find(breaks[i : i + 1], start + size - 1) for i in range(len(breaks))) if end >= 0]
+        if not ends:
+            break
+        yield text[start : min(ends) + 1]
+        start = min(ends) + 1
+    yield text[start:] if start else text
+
+
 def texts_of(block: pa.RecordBatch, column: str = "text") -> list[str]:
     """The texts of a block; a null text counts as empty."""
     return [text or "" for text in block.column(column).to_pylist()]

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelens.llm import decontamination, language, line_dedup, ppm, quality_model, quality_rules, repeated_text, sentencepiece_bpe, simhash, url_filter
+from gazelens.llm import decontamination, language, lexical_search, line_dedup, ppm, quality_model, quality_rules, repeated_text
+from gazelens.llm import sentencepiece_bpe, simhash, url_filter
 from gazelens.llm.columns import sha256_hex
 
 ALLOWED_SITES = ["com/", "www.example.com/en/"]
@@ -104,3 +105,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: measures of its words and lines, and whether the quality rules keep it."""
     return quality_rules.judge_documents(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benchmark item: the ten documents that match its terms best."""
+    return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
