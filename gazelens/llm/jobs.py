@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gazelens.llm import decontamination, language, lexical_search, line_dedup, ppm, quality_model, quality_rules, repeated_text
-from gazelens.llm import sentencepiece_bpe, simhash, url_filter
+from gazelens.llm import collocations, decontamination, language, lexical_search, line_dedup, ppm, quality_model, quality_rules
+from gazelens.llm import repeated_text, sentencepiece_bpe, simhash, url_filter
 from gazelens.llm.columns import sha256_hex
 
 ALLOWED_SITES = ["com/", "www.example.com/en/"]
@@ -110,3 +110,8 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per benchmark item: the ten documents that match its terms best."""
     return lexical_search.best_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per language: the phrases of two to four words that hold together best, with their counts."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
