@@ -8,13 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazelens.llm import collocations, decontamination, language, lexical_search, line_dedup, ppm, quality_model, quality_rules
-from gazelens.llm import repeated_text, sentencepiece_bpe, simhash, url_filter
+from gazelens.llm import repeated_text, sentencepiece_bpe, simhash, toxicity, url_filter
 from gazelens.llm.columns import sha256_hex
 
 ALLOWED_SITES = ["com/", "www.example.com/en/"]
 BLOCKED_SITES = ["example.com/en/", "net/es/", "net/fr/"]
 #: Score from which a document counts as good.
 GOOD_SCORE = 0.7
+#: Score from which a document counts as toxic.
+TOXIC_SCORE = 0.5
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -115,3 +117,11 @@ def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per language: the phrases of two to four words that hold together best, with their counts."""
     return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its toxicity by a lexicon that never saw a label of the held-out fold."""
+    docs = _table(spark, tables_dir, "documents")
+    lexicon = toxicity.train(docs, _table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0))
+    toxic = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, lexicon).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", toxic)
