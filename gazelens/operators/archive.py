@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazelens.operators.stats import DATED_MS
 from gazelens.schemas import RECORD_ID
+from gazelens.streaming.snapshots import finished_batches, read_all_batches, write_batch
 
 
 def without_resends(records: DataFrame, digest: str = "payload_digest") -> DataFrame:
@@ -16,8 +20,21 @@ def without_resends(records: DataFrame, digest: str = "payload_digest") -> DataF
     outside the years 1 to 9999.  Equal payloads have equal event times, so resends
     belong to the date of the record that stays.
     """
-    kept = [c for c in records.columns if c not in (digest, "log_time", *RECORD_ID)]
+    kept = [c for c in records.columns if c not in ("log_time", *RECORD_ID)]
     first = F.min(F.struct("log_time", *RECORD_ID, *kept)).alias("first")
     found = records.groupBy(digest).agg(first, (F.count("*") - 1).alias("resends")).select("first.*", "resends")
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts_ms") / 86_400_000).cast("int"))
     return found.withColumn("event_date", F.when(F.col("ts_ms").between(*DATED_MS), day))
+
+
+def add_new_rows(rows: DataFrame, folder: str, keys, partition_by=()) -> None:
+    """Append those `rows` to an archive folder whose `keys` it does not hold yet."""
+    spark = rows.sparkSession
+    batches = finished_batches(spark, folder)
+    held = read_all_batches(spark, folder, rows.schema).select(*keys)
+    same = reduce(and_, (rows[key].eqNullSafe(held[key]) for key in keys))
+    new = rows.join(held, same, "left_anti")
+    if not new.isEmpty():
+        # Rebalancing brings a date together in few files and splits a very large one.
+        new = new.hint("rebalance", *partition_by) if partition_by else new
+        write_batch(new, folder, batches[-1][0] + 1 if batches else 0, partition_by)

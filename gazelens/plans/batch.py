@@ -6,6 +6,8 @@ is collected.  The column lists are the public result layouts.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,11 @@ from gazelens.schemas import (
     HIGH_LOAD_LABEL,
     LOAD_THRESHOLD_MS,
     LOW_LOAD_KEY,
+    RECORD_ID,
     ROUTED_TOPIC,
 )
 from gazelens.sources.topics import distinct_records
-from gazelens.streaming.snapshots import read_all_batches, write_batch
-from gazelens.streaming.workspace import new_run_dir
+from gazelens.streaming.workspace import work_root
 
 STATS_COLUMNS = ("aoi", "fixation_count", "total_duration_ms", "avg_duration_ms")
 ROUTED_COLUMNS = (
@@ -478,19 +480,21 @@ def click_preceding_fixation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return looks.last_looks(clicks, seen).select("log_partition", "log_offset", "aoi", "last_fixation_ms", lead)
 
 
-def event_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write both topics without resends, split by event date; return the rows kept and left out per date."""
-    folder = new_run_dir(spark, "event_archive")
+def event_archive(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Add both topics to an archive without resends, split by event date; return each date's records and resends.
+
+    Only records that `archive_dir` does not hold yet are written, so archiving a table
+    again adds nothing.  Without a folder, the tables of one `tables_dir` share an archive
+    under the checkpoint folder.
+    """
+    folder = archive_dir or f"{work_root(spark)}/gazelens/event_archive/{sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
     parts = []
-    for topic, records, quarantine in (
-        (FIXATION_TOPIC, inputs.archived_fixations, inputs.fixation_quarantine),
-        (CLICK_TOPIC, inputs.archived_clicks, inputs.click_quarantine),
-    ):
-        rows = archive.without_resends(records(spark, tables_dir))
-        # Rebalancing brings a date together in few files and splits a very large one.
-        write_batch(rows.hint("rebalance", "event_date"), f"{folder}/{topic}", 0, ("event_date",))
-        write_batch(quarantine(spark, tables_dir), f"{folder}/quarantine/{topic}", 0)
-        stored = read_all_batches(spark, f"{folder}/{topic}", "event_date date, resends long")
-        counts = stored.groupBy("event_date").agg(F.count("*").alias("records"), F.sum("resends").alias("resends"))
+    for topic, records in ((FIXATION_TOPIC, inputs.archivable_fixations), (CLICK_TOPIC, inputs.archivable_clicks)):
+        decoded = materialized(records(spark, tables_dir))
+        rows = archive.without_resends(decoded.where("reason is null").drop("reason", "payload"))
+        archive.add_new_rows(rows, f"{folder}/{topic}", ("event_date", "payload_digest"), ("event_date",))
+        bad = decoded.where("reason is not null").select(*RECORD_ID, "reason", "payload")
+        archive.add_new_rows(bad, f"{folder}/quarantine/{topic}", RECORD_ID)
+        counts = rows.groupBy("event_date").agg(F.count("*").alias("records"), F.sum("resends").alias("resends"))
         parts.append(counts.select(F.lit(topic).alias("topic"), "event_date", "records", "resends"))
     return parts[0].unionByName(parts[1])

@@ -131,19 +131,20 @@ def click_quarantine(spark, tables_dir) -> DataFrame:
     return rows.where(F.col("reason").isNotNull())
 
 
-def _archived(decoded: DataFrame, columns) -> DataFrame:
+def _archivable(decoded: DataFrame, columns) -> DataFrame:
     digest = F.sha2("payload", 256).alias("payload_digest")
-    return distinct_records(_good(decoded).select(*columns, "log_time", digest))
+    raw = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+    return distinct_records(decoded.select(*columns, "log_time", "reason", digest, raw))
 
 
-def archived_fixations(spark, tables_dir) -> DataFrame:
-    """Distinct fixations with their arrival time and a digest of the payload as sent."""
-    return _archived(decoded_fixations(spark, tables_dir), FIXATION_COLUMNS)
+def archivable_fixations(spark, tables_dir) -> DataFrame:
+    """Every distinct fixation record with its arrival time and a digest of its payload; the payload itself if undecodable."""
+    return _archivable(decoded_fixations(spark, tables_dir), FIXATION_COLUMNS)
 
 
-def archived_clicks(spark, tables_dir) -> DataFrame:
-    """Distinct clicks with their arrival time and a digest of the payload as sent."""
-    return _archived(decoded_clicks(spark, tables_dir), CLICK_COLUMNS)
+def archivable_clicks(spark, tables_dir) -> DataFrame:
+    """Every distinct click record with its arrival time and a digest of its payload; the payload itself if undecodable."""
+    return _archivable(decoded_clicks(spark, tables_dir), CLICK_COLUMNS)
 
 
 def kept_fixations(spark, tables_dir, keep=(), min_duration_ms=MIN_DURATION_MS) -> DataFrame:

@@ -44,6 +44,7 @@ from gazelens.schemas import (
 from gazelens.sources.topics import read_topic
 from gazelens.operators.consumer import after_resume_position
 from gazelens.operators.stats import DATED_MS, click_count, minute_window, pupil_stats
+from gazelens.streaming.commit_log import ConsumerBatch
 from gazelens.streaming.snapshots import (
     BEFORE_FIRST,
     BatchFanOut,
@@ -693,9 +694,10 @@ def start_consumer_report_job(
     ``commits``: one new commit row per partition read, in the layout of the
     offset-commit table, recorded after the batch's other outputs.
 
-    The start positions are saved at the first start.  A restart reads on from
-    the checkpoint with the same ones, so the commits of an earlier run never
-    hide records that arrive later with lower offsets.  Commits never fall.
+    The start positions are saved at the first start, and a restart reads on from
+    the checkpoint with the same ones.  Commits never fall and never pass a record
+    of the topic that is still unread, so a job whose checkpoint was lost can start
+    anew from them, with a new ``out_root``.
     """
     starts = _saved_positions(spark, positions, out_root)
     env = after_resume_position(topic_stream(spark, routed, max_files_per_trigger), starts, group_id, topic)
@@ -710,12 +712,8 @@ def start_consumer_report_job(
     def poison(b):
         return b.where(F.col("reason").isNotNull()).select("log_partition", "log_offset", "reason", "payload")
 
-    def commits(b):
-        earlier = read_all_batches(b.sparkSession, f"{out_root}/commits", OFFSET_COMMITS_SCHEMA)
-        earlier = earlier.groupBy("log_partition").agg(F.max("committed_offset").alias("earlier"))
-        read = b.groupBy("log_partition").agg((F.max("log_offset") + 1).alias("next"))
-        both = read.join(earlier, "log_partition", "left").withColumn("committed_offset", F.greatest("next", "earlier"))
-        return both.select(
+    def commits(progress):
+        return progress.select(
             F.lit(group_id).alias("group_id"),
             F.lit(topic).alias("topic"),
             "log_partition",
@@ -728,6 +726,8 @@ def start_consumer_report_job(
         "report": (report, ()),
         "lines": (lambda b: report(b).select("line"), (), "text"),
         "poison": (poison, ()),
-        "commits": (commits, ()),
     }
-    return _start(stream, checkpoint, trigger, handler=BatchFanOut(out_root, outputs))
+    own = starts.where((F.col("group_id") == group_id) & (F.col("topic") == topic))
+    folder = None if isinstance(routed, DataFrame) else routed
+    handler = ConsumerBatch(out_root, outputs, ("report", "poison"), folder, own, commits)
+    return _start(stream, checkpoint, trigger, handler=handler)

@@ -73,6 +73,12 @@ def read_all_batches(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).option("basePath", root).parquet(*dirs).drop("batch_id", "attempt")
 
 
+def read_batch(spark: SparkSession, root: str, batch_id: int, schema) -> DataFrame:
+    """The rows of one finished batch; none if there is no such batch."""
+    attempt = _finished_attempt(spark, batch_dir(root, batch_id))
+    return spark.read.schema(schema).parquet(attempt) if attempt else workspace.empty_frame(spark, schema)
+
+
 def read_latest(spark: SparkSession, root: str, schema) -> DataFrame:
     """The newest finished snapshot (a complete table per batch)."""
     done = finished_batches(spark, root)

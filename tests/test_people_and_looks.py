@@ -89,9 +89,34 @@ def test_archive_keeps_the_first_of_equal_payloads(spark):
     }
 
 
-def test_jobs_agree_on_sample_tables(spark, tables_root):
+def test_archiving_again_adds_only_new_records(spark, tmp_path):
+    topic = "log_offset long, log_partition int, log_time timestamp, record_key binary, payload binary"
+    record = lambda offset, text: (offset, 0, dt.datetime(2026, 4, 6, 0, 0, offset, tzinfo=UTC), None, text.encode())
+    shown = [record(i, f'{{"Timestamp": {86_400_000 * (i % 2)}, "Xpos": {i // 2}}}') for i in range(6)]
+    archive = str(tmp_path / "archive")
+
+    def run(name, fixations):
+        folder = tmp_path / name
+        spark.createDataFrame(fixations, topic).write.parquet(f"{folder}/fixation_events.parquet")
+        spark.createDataFrame([record(1, '{"aoi": "A"}')], topic).write.parquet(f"{folder}/click_events.parquet")
+        return {(r.topic, str(r.event_date)): (r.records, r.resends) for r in batch.event_archive(spark, str(folder), archive).collect()}
+
+    def held(part):
+        return sorted(r.log_offset for r in spark.read.option("recursiveFileLookup", True).parquet(f"{archive}/{part}").collect())
+
+    resend, bad = (9, *shown[0][1:2], dt.datetime(2026, 4, 7, tzinfo=UTC), None, shown[0][4]), record(8, "{")
+    first = run("a", [*shown, resend, bad])
+    assert first == {("fixations", "1970-01-01"): (3, 1), ("fixations", "1970-01-02"): (3, 0), ("clicks", "1970-01-01"): (1, 0)}
+    assert (held("fixations"), held("quarantine/fixations"), held("clicks")) == ([0, 1, 2, 3, 4, 5], [8], [1])
+    assert run("b", [*shown, resend, bad]) == first
+    assert (held("fixations"), held("quarantine/fixations")) == ([0, 1, 2, 3, 4, 5], [8])
+    run("c", [shown[2], record(20, '{"Timestamp": 5}'), record(21, "[")])
+    assert (held("fixations"), held("quarantine/fixations"), held("clicks")) == ([0, 1, 2, 3, 4, 5, 20], [8, 21], [1])
+
+
+def test_jobs_agree_on_sample_tables(spark, tables_root, tmp_path):
     odd = f"{tables_root}/odd"
-    archived = batch.event_archive(spark, odd).collect()
+    archived = batch.event_archive(spark, odd, str(tmp_path / "archive")).collect()
     for topic, decoded in (("fixations", batch.fixation_json_decode), ("clicks", batch.click_json_decode)):
         assert sum(r.records + r.resends for r in archived if r.topic == topic) == decoded(spark, odd).count()
     kept = batch.inputs.translated(spark, odd, keep=("participant",), columns=("duration_ms",)).where("participant is not null").count()

@@ -260,3 +260,34 @@ def test_consumer_sees_every_record_once_across_restarts(spark, small_tables, tm
     assert sorted(seen) == sorted(r.log_offset for r in routed.collect())
     end = max(seen) + 1
     assert [r.committed_offset for r in commits.collect()] == [end, end]
+
+
+def test_consumer_goes_on_from_its_commits_when_the_checkpoint_is_lost(spark, small_tables, tmp_path):
+    from gazelens.operators.consumer import resume_positions
+    from gazelens.schemas import OFFSET_COMMITS_SCHEMA
+
+    routed = spark.read.parquet(f"{small_tables}/routed_fixations.parquet").dropDuplicates(["log_partition", "log_offset"])
+    half = routed.where("log_partition = 0").agg(F.percentile_approx("log_offset", 0.5)).first()[0]
+    topic = str(tmp_path / "topic")
+    # The stream takes files in the order in which they were written, so the high offsets come first.
+    for part in (routed.where(F.col("log_offset") > half), routed.where(F.col("log_offset") <= half)):
+        part.coalesce(1).write.mode("append").parquet(topic)
+    commits, seen, logs = spark.createDataFrame([], OFFSET_COMMITS_SCHEMA), set(), []
+    for run, stop_after in (("first", 1), ("second", None)):
+        out = str(tmp_path / run)
+        query = jobs.start_consumer_report_job(
+            spark, topic, resume_positions(commits), out, str(tmp_path / f"{run}-ck"), group_id="load-readers", max_files_per_trigger=1
+        )
+        query.awaitTermination()
+        assert query.exception() is None
+        read = lambda name: [f"{out}/{name}/batch_id={b}" for b in range(stop_after or 2)]
+        rows = lambda name, schema: spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*read(name))
+        # Only what was there after the first batch is known to the second run.
+        seen |= {(r.log_partition, r.log_offset) for name in ("report", "poison") for r in rows(name, "log_partition int, log_offset long").collect()}
+        commits = rows("commits", OFFSET_COMMITS_SCHEMA)
+        logs.append({r.log_partition: r.committed_offset for r in commits.orderBy("committed_offset").collect()})
+    records = {(r.log_partition, r.log_offset) for r in routed.collect()}
+    assert seen == records
+    lowest = {p: min(o for q, o in records if q == p and o <= half) for p in logs[0] if any(q == p and o <= half for q, o in records)}
+    assert all(logs[0][p] == offset for p, offset in lowest.items())
+    assert logs[1] == {p: max(o for q, o in records if q == p) + 1 for p, _ in records}
