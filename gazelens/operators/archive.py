@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazelens.operators.stats import DATED_MS
+from gazelens.operators.stats import event_date
 from gazelens.schemas import RECORD_ID
 from gazelens.streaming.snapshots import finished_batches, read_all_batches, write_batch
 
@@ -23,8 +23,7 @@ def without_resends(records: DataFrame, digest: str = "payload_digest") -> DataF
     kept = [c for c in records.columns if c not in ("log_time", *RECORD_ID)]
     first = F.min(F.struct("log_time", *RECORD_ID, *kept)).alias("first")
     found = records.groupBy(digest).agg(first, (F.count("*") - 1).alias("resends")).select("first.*", "resends")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("ts_ms") / 86_400_000).cast("int"))
-    return found.withColumn("event_date", F.when(F.col("ts_ms").between(*DATED_MS), day))
+    return found.withColumn("event_date", event_date("ts_ms"))
 
 
 def add_new_rows(rows: DataFrame, folder: str, keys, partition_by=()) -> None:

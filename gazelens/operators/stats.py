@@ -74,6 +74,12 @@ DATED_MS = (-62_135_596_800_000, 253_402_300_799_999)
 MAX_TIMESTAMP_MS = (2**63 - 1) // 1000 - 60000
 
 
+def event_date(ts: str = "ts_ms"):
+    """UTC date of epoch-ms ``ts``; null outside the years 1 to 9999."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col(ts) / 86_400_000).cast("int"))
+    return F.when(F.col(ts).between(*DATED_MS), day)
+
+
 def minute_window(ts: str = "ts_ms"):
     """Start of the one-minute tumbling window holding epoch-ms ``ts``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gazelens.functions.avro_codec import with_avro_frames, with_decoded_frames
 from gazelens.operators import changelog as history
-from gazelens.operators import archive, consumer, looks, participants, segments, sequences, sessions, stats, store
+from gazelens.operators import archive, consumer, looks, participants, paths, reach, segments, sequences, sessions, shifts, stats, store
 from gazelens.operators.aoi import uniform_aoi
 from gazelens.operators.fixations import CONTENT_COLUMNS, TRANSLATED_COLUMNS
 from gazelens.operators.fixations import content_filter as project_content
@@ -40,7 +40,7 @@ from gazelens.schemas import (
     ROUTED_TOPIC,
 )
 from gazelens.sources.topics import distinct_records
-from gazelens.streaming.workspace import work_root
+from gazelens.streaming.workspace import new_run_dir, work_root
 
 STATS_COLUMNS = ("aoi", "fixation_count", "total_duration_ms", "avg_duration_ms")
 ROUTED_COLUMNS = (
@@ -472,6 +472,28 @@ def participant_gaze_segments(spark: SparkSession, tables_dir: str) -> DataFrame
     return segments.gaze_segments(inputs.translated(spark, tables_dir, keep=("participant",), columns=AREA_DURATION))
 
 
+def shared_gaze_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths from area to area that at least one in 1,000 viewing sessions holds."""
+    return paths.shared_paths(inputs.translated(spark, tables_dir, keep=("participant",), columns=("ts_ms", "aoi")))
+
+
+def weekly_reach(spark: SparkSession, tables_dir: str, summary_dir: str | None = None) -> DataFrame:
+    """Per area and date: fixations, people and median duration of the week up to then.
+
+    Each day is summed up once in `summary_dir` (a new folder if None); a later run with
+    the same folder adds the records that came since.
+    """
+    folder = summary_dir or new_run_dir(spark, "weekly_reach")
+    reach.add_to_summaries(inputs.translated(spark, tables_dir, keep=("participant",), columns=("ts_ms", *AREA_DURATION)), folder)
+    return reach.reach(spark, folder, days=7)
+
+
+def layout_attention_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per change of layout and area: the mean change in people's share of attention, with its uncertainty."""
+    looks = inputs.translated(spark, tables_dir, keep=("participant",), columns=AREA_DURATION, with_layout=True)
+    return shifts.attention_shifts(looks, inputs.regions(spark, tables_dir))
+
+
 def click_preceding_fixation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per labelled click: when its area was last looked at before, and how long before."""
     clicks = materialized(inputs.clicks(spark, tables_dir, columns=("aoi", "ts_ms")).where("aoi is not null"))
