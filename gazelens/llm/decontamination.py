@@ -3,7 +3,8 @@
 An item with at most `k` edits, cut into `k + 1` pieces, keeps at least one
 piece untouched.  One pass over a document finds all exact piece hits with an
 Aho-Corasick automaton; only the stretches around hits are then compared with
-the item by Myers' bit-parallel edit distance.
+the item by Myers' bit-parallel edit distance.  Short items must stand in the
+text without edits and as whole words.
 
 Texts are compared in lower case with every run of white space as one space;
 positions refer to that form.
@@ -18,13 +19,14 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gazelens.llm.blocks import text_blocks, texts_of
 
 #: Edits allowed per character of an item.
 EDIT_SHARE = 0.05
-#: Items with fewer characters say too little to mark a document as contaminated.
-SHORTEST_ITEM = 40
+#: Items with fewer characters are common enough by chance to need an exact match of whole words.
+SHORT_ITEM = 40
 #: Characters of items searched for in one pass over the documents.
 ITEM_BLOCK_CHARS = 4_000_000
 
@@ -59,16 +61,16 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 class ItemSearch:
     """Searches texts for a block of items at once."""
 
-    def __init__(self, items: list[tuple], edit_share: float = EDIT_SHARE):
+    def __init__(self, items: list[tuple], edit_share: float = EDIT_SHARE, short_item: int = SHORT_ITEM):
         self.items = [(number, plain(text)) for number, text in items]
-        self.edit_share = edit_share
+        self.edit_share, self.short_item = edit_share, short_item
         self._automaton = None
 
     def __getstate__(self):
         return {**self.__dict__, "_automaton": None}
 
     def budget(self, item: str) -> int:
-        return int(len(item) * self.edit_share)
+        return int(len(item) * self.edit_share) if len(item) >= self.short_item else 0
 
     @property
     def automaton(self) -> ahocorasick.Automaton:
@@ -102,8 +104,10 @@ class ItemSearch:
     def _verify(self, item: str, text: str, starts: list[int]) -> tuple[int, int, int] | None:
         budget, size = self.budget(item), len(item)
         for start in starts:
-            if start >= 0 and text.startswith(item, start):
+            if start >= 0 and text.startswith(item, start) and (size >= self.short_item or _stands_alone(text, start, start + size)):
                 return 0, start, start + size
+        if size < self.short_item:
+            return None
         best = None
         while starts:
             # Hits whose stretches overlap are compared in one go.
@@ -118,19 +122,25 @@ class ItemSearch:
         return best
 
 
-def _searches(items: DataFrame, edit_share: float, shortest: int) -> Iterator[ItemSearch]:
-    """The items in blocks of bounded size, each with its text; null and short items are left out."""
+def _stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no letter or digit goes on beyond either end of a stretch."""
+    joined = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not joined(start) and not joined(end)
+
+
+def _searches(items: DataFrame, edit_share: float, short_item: int) -> Iterator[ItemSearch]:
+    """The items in blocks of bounded size, each with its text; items without a letter or digit are left out."""
     block, chars = [], 0
     for row in items.where("text is not null").toLocalIterator():
-        if len(plain(row.text)) < shortest:
+        if not any(map(str.isalnum, row.text)):
             continue
         block.append((row.item_id, row.text))
         chars += len(row.text)
         if chars >= ITEM_BLOCK_CHARS:
-            yield ItemSearch(block, edit_share)
+            yield ItemSearch(block, edit_share, short_item)
             block, chars = [], 0
     if block:
-        yield ItemSearch(block, edit_share)
+        yield ItemSearch(block, edit_share, short_item)
 
 
 def _item_table(items: DataFrame, item_id: str, item_text: str) -> DataFrame:
@@ -145,7 +155,7 @@ def benchmark_matches(
     item_id: str = "item_id",
     item_text: str = "text",
     edit_share: float = EDIT_SHARE,
-    shortest: int = SHORTEST_ITEM,
+    short_item: int = SHORT_ITEM,
 ) -> DataFrame:
     """(doc_id, item_id, edits, start, end): the best match of each item in each document that holds it.
 
@@ -158,7 +168,7 @@ def benchmark_matches(
         "doc_id", "item_id", "0 as edits", "0 as start", "0 as end"
     )
     schema = result.schema
-    found = [source.mapInArrow(_matcher(search, schema), schema) for search in _searches(table, edit_share, shortest)]
+    found = [source.mapInArrow(_matcher(search, schema), schema) for search in _searches(table, edit_share, short_item)]
     if not found:
         return docs.sparkSession.createDataFrame([], schema)
     matches = found[0]
@@ -168,7 +178,7 @@ def benchmark_matches(
 
 
 def _matcher(search: ItemSearch, schema):
-    names = schema.names
+    names, types = schema.names, to_arrow_schema(schema).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -176,7 +186,7 @@ def _matcher(search: ItemSearch, schema):
             if rows:
                 at, items, edits, starts, ends = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [block.column("doc_id").take(pa.array(at)), pa.array(items), *(pa.array(c, pa.int32()) for c in (edits, starts, ends))],
+                    [block.column("doc_id").take(pa.array(at)), *map(pa.array, (items, edits, starts, ends), types[1:])],
                     names,
                 )
 
@@ -190,10 +200,10 @@ def without_benchmark_passages(
     item_id: str = "item_id",
     item_text: str = "text",
     edit_share: float = EDIT_SHARE,
-    shortest: int = SHORTEST_ITEM,
+    short_item: int = SHORT_ITEM,
 ) -> DataFrame:
     """The documents in which no item is found, all columns kept; null texts stay."""
-    for search in _searches(_item_table(items, item_id, item_text), edit_share, shortest):
+    for search in _searches(_item_table(items, item_id, item_text), edit_share, short_item):
         docs = docs.mapInArrow(_keeper(search, text_column), docs.schema)
     return docs
 

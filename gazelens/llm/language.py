@@ -11,18 +11,22 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazelens.llm.blocks import text_blocks, texts_of
 
-#: Documents per language that training takes on average, chosen by a hash of their text.
-SAMPLE_DOCS = 3000
+#: Documents and text bytes that training takes on average, chosen by a hash of their text.
+#: Languages get equal parts, and each has one document at least.
+SAMPLE_DOCS = 12_000
+SAMPLE_BYTES = 48 << 20
 LONGEST_NGRAM = 4
 UNDETERMINED = "und"
 REMEMBERED_WORDS = 300_000
-#: Letters stay; everything else parts words.
+#: Letters and the marks on them stay; everything else parts words.
 _NOT_LETTERS = r"[^\p{L}\p{M}]+"
+_PARTS = regex.compile(_NOT_LETTERS)
 
 
 class FrequencyTable:
@@ -93,19 +97,32 @@ class LanguageModel:
 
 def _words(token: str) -> list[str]:
     token = token.lower()
-    return [token] if token.isalpha() else "".join(c if c.isalpha() else " " for c in token).split()
+    return [token] if token.isalpha() else [word for word in _PARTS.split(token) if word]
 
 
-def train(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", sample_docs: int = SAMPLE_DOCS) -> LanguageModel:
-    """Learn from a bounded sample of the documents with a text and a language."""
+def training_sample(
+    docs: DataFrame, text_column: str = "text", lang_column: str = "lang", sample_docs: int = SAMPLE_DOCS, sample_bytes: int = SAMPLE_BYTES
+) -> DataFrame:
+    """(lang, text): a bounded sample of the documents with a text and a language, every language in it."""
     labelled = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).isNotNull()).select(
         F.col(lang_column).alias("lang"), F.col(text_column).alias("text")
     )
-    sizes = {row.lang: row["count"] for row in labelled.groupBy("lang").count().toLocalIterator()}
-    if not sizes:
-        return LanguageModel([])
-    share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_docs / n))))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003))
+    sizes = labelled.groupBy("lang").agg(
+        F.count("*").alias("docs"), F.sum(F.octet_length("text").cast("long")).alias("bytes"), F.min(draw).alias("first")
+    )
+    # One row per language.
+    found = [(row.lang, row.docs, row.bytes, row.first) for row in sizes.toLocalIterator()]
+    if not found:
+        return labelled
+    share = lambda n, size: min(1.0, sample_docs / len(found) / n, sample_bytes / len(found) / max(size, 1))
+    up_to = F.create_map(*(F.lit(x) for lang, n, size, first in found for x in (lang, max(first, int(share(n, size) * 1_000_003)))))
+    return labelled.where(draw <= up_to[F.col("lang")])
+
+
+def train(docs: DataFrame, **sampling) -> LanguageModel:
+    """Learn from the documents that `training_sample` takes; `sampling` goes there."""
+    sample = training_sample(docs, **sampling)
     words = sample.select("lang", F.explode(F.split(F.lower("text"), _NOT_LETTERS)).alias("word")).where("word <> ''")
     counts = words.groupBy("lang", "word").count()
     return LanguageModel([tuple(row) for row in counts.toLocalIterator()])
