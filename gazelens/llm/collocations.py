@@ -30,13 +30,16 @@ from gazelens.plans.materialize import materialized
 SUPPORT = 30
 #: Words of the longest phrases.
 LONGEST = 4
-SHARDS = 6
+#: The fewer shards, the fewer phrases are frequent in one of them only by chance.
+SHARDS = 2
 #: Phrases returned for each language.
 BEST = 2000
 #: A phrase is left out if a longer one holds it and has this part of its occurrences, in hundredths.
 COVERED = 80
 #: The filter has 64 bits for each of this many places (as a power of two).
 FILTER_BITS = 21
+#: Shards are counted by the upper 40 bits of the hashes, which are shuffled.
+KEPT_SHIFT = 24
 BLOCK_BYTES = 4 << 20
 
 #: A-Z in lower case, a line feed for every sign that ends a piece, a space for a tab.
@@ -58,13 +61,14 @@ class PhraseFilter:
 
     def add(self, keys: DataFrame) -> None:
         """Set the bits of all `key`s; however many there are, the driver gets no more than the filter's size."""
-        place = F.shiftrightunsigned("key", self.shift).alias("place")
-        bit = F.expr("shiftleft(1L, cast(key & 63 as int))")
+        place = F.shiftright("key", self.shift - KEPT_SHIFT).alias("place")
+        bit = F.expr(f"shiftleft(1L, cast(shiftright(key, {self.shift - KEPT_SHIFT - 6}) & 63 as int))")
         found = keys.groupBy(place).agg(F.bit_or(bit).alias("bits")).toArrow()
         self.places[found["place"].to_numpy()] |= found["bits"].to_numpy()
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        return (self.places[keys >> np.uint64(self.shift)] >> (keys & np.uint64(63)).astype(np.int64)) & 1 == 1
+        bit = keys >> np.uint64(self.shift - 6) & np.uint64(63)
+        return (self.places[keys >> np.uint64(self.shift)] >> bit.astype(np.int64)) & 1 == 1
 
 
 class Words:
@@ -135,9 +139,8 @@ def _frequent_in_a_shard(docs: DataFrame, length: int, known: PhraseFilter, supp
         shard = TaskContext.get().partitionId() % shards
         for _, words in _word_blocks(batches):
             *_, (_, _, keys) = words.phrases(length, known)
-            keys, counts = np.unique(keys, return_counts=True)
-            columns = [np.full(len(keys), shard, np.int32), keys.view(np.int64), counts]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "key", "n"])
+            keys, counts = np.unique(keys >> np.uint64(KEPT_SHIFT), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (np.full(len(keys), shard, np.int32), keys.view(np.int64), counts)], ["shard", "key", "n"])
 
     counted = docs.mapInArrow(run, "shard int, key long, n long").groupBy("shard", "key").agg(F.sum("n").alias("n"))
     return counted.where(F.col("n") >= -(-support // shards))
@@ -196,33 +199,31 @@ def rank_phrases(found: DataFrame, best: int = BEST, covered: int = COVERED) ->
     phrase are left out.
     """
     exact = lambda name: F.col(name).cast("decimal(20,0)")
+    phrases = found.where("phrase like '% %'")
     words = F.split("phrase", " ")
-    phrases = found.where(F.size(words) > 1).withColumn("words", words)
-
-    cuts = phrases.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
-    cuts = cuts.select(
-        "lang", "phrase", "a", "k",
-        F.array_join(F.slice("words", 1, F.col("k")), " ").alias("head"),
-        F.array_join(F.slice("words", F.col("k") + 1, F.size("words")), " ").alias("tail"),
-    )
-    known = lambda name, count: found.select("lang", F.col("phrase").alias(name), F.col("a").alias(count))
-    cuts = cuts.join(known("head", "l"), ["lang", "head"]).join(known("tail", "r"), ["lang", "tail"])
+    part = F.explode(_parts(F.size(words))).alias("part")
+    inner = phrases.where(F.size(words) > 2).select("lang", words.alias("words"), F.col("a").alias("longer"), part)
+    inner = inner.select("lang", F.array_join(F.slice("words", F.col("part.first"), F.col("part.length")), " ").alias("phrase"), "longer")
+    inner = inner.groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
+    alone = F.col("longer").isNull() | (100 * exact("longer") < covered * exact("a"))
+    kept = phrases.join(inner, ["lang", "phrase"], "left").where(alone).drop("longer")
+
+    cuts = kept.select("*", F.explode(F.sequence(F.lit(1), F.size(words) - 1)).alias("k"))
+    head = F.expr("substring_index(phrase, ' ', k)")
+    tail = F.expr("substring_index(phrase, ' ', k - size(split(phrase, ' ')))")
+    # The parts are worked out where they are looked up, so that only the phrase itself is shuffled.
+    for cut_part, count in ((head, "l"), (tail, "r")):
+        known = found.select(F.col("lang").alias("known_lang"), F.col("phrase").alias("known"), F.col("a").alias(count))
+        cuts = cuts.join(known, (cuts["lang"] == known["known_lang"]) & (cut_part == known["known"])).drop("known_lang", "known")
     doubled = (F.lit(2_000_000).cast("decimal(7,0)") * exact("a")).alias("doubled")
-    scored = cuts.select("lang", "phrase", "a", "k", "l", "r", doubled, (exact("l") + exact("r")).alias("both"))
+    cuts = cuts.select("lang", "phrase", "a", "k", "l", "r", doubled, (exact("l") + exact("r")).alias("both"))
     weakest = F.min(F.struct(F.expr("doubled div both").alias("score"), "k", "l", "r")).alias("cut")
-    scored = scored.groupBy("lang", "phrase", "a").agg(weakest).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-
-    part = F.explode(_parts(F.size("words"))).alias("part")
-    inner = phrases.where(F.size("words") > 2).select("lang", "words", "a", part)
-    inner = inner.select("lang", F.array_join(F.slice("words", F.col("part.first"), F.col("part.length")), " ").alias("phrase"), "a")
-    longer = inner.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
-    alone = F.col("longer").isNull() | (100 * exact("longer") < covered * exact("a"))
-    kept = scored.join(longer, ["lang", "phrase"], "left").where(alone).drop("longer")
+    scored = cuts.groupBy("lang", "phrase", "a").agg(weakest).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
     # A language's phrases are first ranked in parts, so that no task sorts all of them.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     parts = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(64))).orderBy(*order)
-    top = kept.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= best)
+    top = scored.withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= best)
     ranked = top.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("long")).where(F.col("rank") <= best)
     totals = found.where("phrase = ''").select("lang", F.col("a").alias("n"))
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
