@@ -242,7 +242,9 @@ def train(
     around = _document_counts(sample, lambda folded: _neighbours(lexicon, folded))
     harmless = around.where((F.col("clean") >= LEAST_DOCS) & (F.col("toxic") * (n_all - n_toxic) < F.col("clean") * n_toxic))
     lexicon = Lexicon(lexicon.weights, sorted(row.entry for row in harmless.orderBy(F.desc("clean"), "entry").limit(MOST_CANDIDATES).collect()))
-    rows = _measured(sample, lexicon, "weight share", lambda measures: measures).orderBy("weight", "share", "label").toArrow()
+    rows = _measured(sample, lexicon, "weight share", lambda measures: measures).toArrow()
+    # Tasks may return in any order; a fixed order of rows gives a fixed curve.
+    rows = rows.sort_by([(name, "ascending") for name in ("weight", "share", "label")])
     lexicon.curve = _fit_curve(np.column_stack([rows["weight"].to_numpy(), rows["share"].to_numpy()]), rows["label"].to_numpy().astype(float))
     return lexicon
 
