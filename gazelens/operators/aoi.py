@@ -7,9 +7,11 @@ Two resolvers are offered:
   with the latest ``valid_from`` not after the event; where regions of that
   layout overlap, higher ``priority`` wins, then the smaller ``region_id``.
   Points outside every region (or before every layout) get ``UNASSIGNED``.
-* ``uniform_aoi`` assigns one of the five areas with equal chance from a hash
+* ``UniformAreas`` assigns one of the five areas with equal chance from a hash
   of the record, a repeatable stand-in for a random lookup.
 
+Either can be given to ``translate`` and to the jobs that build on it.
+
 Both are pure functions of the record, so every consumer of a fixation (the
 routed topic and the statistics) sees the same area.
 """
@@ -134,3 +136,19 @@ def uniform_aoi(ts: str = "ts_ms", x: str = "x", y: str = "y", seed: int = DEFAU
     h = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
     names = F.array(*[F.lit(n) for n in AOI_NAMES])
     return F.element_at(names, (h % len(AOI_NAMES) + 1).cast("int"))
+
+
+class UniformAreas:
+    """A stand-in for ``RegionIndex`` where no layout is known: areas from ``uniform_aoi``, no layout and no region."""
+
+    def __init__(self, seed: int = DEFAULT_AOI_SEED):
+        self.seed = seed
+
+    def assign(self, df: DataFrame, ts: str = "ts_ms", x: str = "x", y: str = "y") -> DataFrame:
+        """Append ``layout``, ``region_id`` and ``aoi`` to ``df``."""
+        return df.select(
+            *df.columns,
+            F.lit(None).cast("string").alias("layout"),
+            F.lit(None).cast("bigint").alias("region_id"),
+            uniform_aoi(ts, x, y, self.seed).alias("aoi"),
+        )

@@ -44,7 +44,7 @@ def translate(
 ) -> DataFrame:
     """Translated fixations: kept by duration, widened, with their area.
 
-    ``index`` is a ``RegionIndex``; ``keep`` names extra columns to carry.
+    ``index`` finds the areas: a ``RegionIndex`` or ``UniformAreas``; ``keep`` names extra columns to carry.
     Works on batch and streaming DataFrames alike.
     """
     base = content_filter(

@@ -29,13 +29,14 @@ def load_key(branch: str = "branch") -> Column:
     return F.when(F.col(branch) == 0, F.lit(LOW_LOAD_KEY)).otherwise(F.lit(HIGH_LOAD_KEY))
 
 
-def load_partition(key: str = "record_key") -> Column:
-    """Output partition chosen from the key alone: high load to 1, else 0."""
-    return (
-        F.when(F.col(key) == F.lit(HIGH_LOAD_KEY), F.lit(HIGH_LOAD_PARTITION))
-        .otherwise(F.lit(LOW_LOAD_PARTITION))
-        .cast("int")
-    )
+# Output partition of each routing key; any other key goes to that of low load.
+KEY_PARTITIONS = {HIGH_LOAD_KEY: HIGH_LOAD_PARTITION}
+
+
+def load_partition(key: str = "record_key", partitions: dict[str, int] = KEY_PARTITIONS, other: int = LOW_LOAD_PARTITION) -> Column:
+    """Output partition chosen from the key alone: that of ``partitions``, or ``other`` for a key it lacks."""
+    chosen = [F.when(F.col(key) == name, F.lit(partition)) for name, partition in partitions.items()]
+    return F.coalesce(*chosen, F.lit(other)).cast("int")
 
 
 def load_label(partition: str = "log_partition") -> Column:
@@ -45,8 +46,10 @@ def load_label(partition: str = "log_partition") -> Column:
     )
 
 
-def route(translated: DataFrame, threshold_ms: float = LOAD_THRESHOLD_MS) -> DataFrame:
-    """Label every translated fixation with branch, key and output partition.
+def route(
+    translated: DataFrame, threshold_ms: float = LOAD_THRESHOLD_MS, partitions: dict[str, int] = KEY_PARTITIONS, other: int = LOW_LOAD_PARTITION
+) -> DataFrame:
+    """Label every translated fixation with branch, key and output partition (see ``load_partition``).
 
     Both branches leave in one pass: the union of the two branch streams is
     the labelled stream itself, so nothing is split and re-joined.
@@ -54,7 +57,7 @@ def route(translated: DataFrame, threshold_ms: float = LOAD_THRESHOLD_MS) -> Dat
     return (
         translated.withColumn("branch", load_branch("duration_ms", threshold_ms))
         .withColumn("record_key", load_key("branch"))
-        .withColumn("partition", load_partition("record_key"))
+        .withColumn("partition", load_partition("record_key", partitions, other))
     )
 
 

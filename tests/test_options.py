@@ -1,6 +1,8 @@
 """Optional paths: bounded de-duplication state, grid-join lookup, spreading."""
 
-from gazelens.operators.aoi import RegionIndex
+from gazelens.operators.aoi import RegionIndex, UniformAreas, uniform_aoi
+from gazelens.operators.routing import route
+from gazelens.operators.stats import fixation_stats
 from gazelens.plans import inputs
 from gazelens.sources.topics import read_topic
 from gazelens.streaming import jobs
@@ -61,3 +63,18 @@ def test_kafka_sink_layout(spark):
     row = kafka_frame(routed, "fixations-out").first()
     assert kafka_frame(routed, "fixations-out").columns == ["topic", "key", "value", "partition"]
     assert (row.topic, row.key, row.partition) == ("fixations-out", b"high CL", 1)
+
+
+def test_statistics_take_any_area_resolver(spark, tables_root):
+    folder = f"{tables_root}/sf0.001"
+    found = {r.aoi: r.fixation_count for r in fixation_stats(inputs.translated(spark, folder, index=UniformAreas(seed=5))).collect()}
+    kept = inputs.kept_fixations(spark, folder).withColumn("aoi", uniform_aoi(seed=5))
+    assert found == {r.aoi: r["count"] for r in kept.groupBy("aoi").count().collect()} and len(found) == 5
+
+
+def test_keys_go_to_the_partitions_asked_for(spark):
+    rows = spark.createDataFrame([(100.0,), (300.0,)], "duration_ms double")
+    partitions = lambda **options: [r.partition for r in route(rows, **options).orderBy("duration_ms").collect()]
+    assert partitions() == [0, 1]
+    assert partitions(partitions={"low CL": 4, "high CL": 2}) == [4, 2]
+    assert partitions(partitions={"low CL": 4}, other=7) == [4, 7]
