@@ -28,6 +28,7 @@ from gazelens.schemas import (
 )
 from gazelens.sources.topics import table_path
 from gazelens.streaming import jobs
+from gazelens.streaming.live_sessions import published_sessions
 from gazelens.streaming.snapshots import read_all_batches, read_latest
 from gazelens.streaming.workspace import new_run_dir
 
@@ -339,6 +340,13 @@ def stream_click_minute_counts(spark: SparkSession, tables_dir: str) -> DataFram
     return _minutes(spark, tables_dir, "stream_click_minute_counts", CLICK_MINUTES, click_path=_paths(tables_dir)[1])
 
 
+def live_gaze_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per participant session: its times, fixations, those of high cognitive load, and whether it is over."""
+    run = new_run_dir(spark, "live_gaze_sessions")
+    _finish(jobs.start_live_sessions_job(spark, _paths(tables_dir)[0], f"{run}/out", f"{run}/checkpoint"))
+    return published_sessions(spark, f"{run}/out")
+
+
 # ------------------------------------------------------------------ consumer
 def _consume(spark, tables_dir, job: str, positions: DataFrame) -> str:
     """Run the consumer of the routed topic over the whole table; returns its output folder."""

@@ -45,6 +45,7 @@ from gazelens.sources.topics import read_topic
 from gazelens.operators.consumer import after_resume_position
 from gazelens.operators.stats import DATED_MS, click_count, minute_window, pupil_stats
 from gazelens.streaming.commit_log import ConsumerBatch
+from gazelens.streaming.live_sessions import LiveSessionsBatch
 from gazelens.streaming.snapshots import (
     BEFORE_FIRST,
     BatchFanOut,
@@ -539,6 +540,29 @@ def minute_totals(minutes: DataFrame) -> DataFrame:
     return minutes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in minutes.columns if c not in keys])
 
 
+def start_live_sessions_job(
+    spark: SparkSession,
+    fixation_path: str,
+    out_root: str,
+    checkpoint: str,
+    *,
+    trigger=None,
+    max_files_per_trigger=None,
+    dedupe_watermark=None,
+) -> StreamingQuery:
+    """Each participant's viewing sessions, published to ``sessions`` once they are over.
+
+    ``live_sessions.published_sessions`` reads them together with those still open.
+    Fixations whose event time is far from their arrival go to ``late`` and
+    undecodable records to ``quarantine``.
+    """
+    columns = ("log_partition", "log_offset", "ts_ms", "duration_ms", "participant")
+    stream = decoded_fixation_stream(
+        spark, fixation_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark, columns=columns
+    )
+    return _start(stream, checkpoint, trigger, handler=LiveSessionsBatch(out_root))
+
+
 # ------------------------------------------------------------------ whole application
 def merge_totals(previous: DataFrame | None, increment: DataFrame) -> DataFrame:
     """Per-area running totals plus one batch's totals (counts and sums add)."""
