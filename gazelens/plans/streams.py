@@ -24,6 +24,7 @@ from gazelens.schemas import (
     FIXATION_CLICK_STORE,
     FIXATION_FIELDS,
     FIXATION_STATS_STORE,
+    SNAPSHOT_SCHEMA,
     spark_type,
 )
 from gazelens.sources.topics import table_path
@@ -59,16 +60,6 @@ ROUTED_OUTPUT_SCHEMA = T.StructType(
         T.StructField("value", T.BinaryType()),
     ]
 )
-SNAPSHOT_SCHEMA = T.StructType(
-    [
-        T.StructField("store", T.StringType()),
-        T.StructField("aoi", T.StringType()),
-        T.StructField("fixation_count", T.LongType()),
-        T.StructField("total_duration_ms", T.DoubleType()),
-        T.StructField("avg_duration_ms", T.DoubleType()),
-        T.StructField("click_count", T.LongType()),
-    ]
-)
 PUPIL_SCHEMA = T.StructType(
     [
         T.StructField("aoi", T.StringType()),
@@ -146,19 +137,17 @@ def fixation_routing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ live tables
 def _snapshot(spark, tables_dir, job, *, fixations=True, clicks=True) -> DataFrame:
     run = new_run_dir(spark, job)
-    topics = dict(zip(("fixations", "clicks"), _paths(tables_dir)))
-    read = [kind for kind, wanted in (("fixations", fixations), ("clicks", clicks)) if wanted]
-    index = inputs.region_index(spark, tables_dir) if fixations else None
+    fixation_path, click_path, _ = _paths(tables_dir)
     _finish(
         jobs.start_live_tables_job(
             spark,
-            index,
+            inputs.region_index(spark, tables_dir) if fixations else None,
             f"{run}/snapshots",
             f"{run}/checkpoint",
-            fixation_path=topics["fixations"] if fixations else None,
-            click_path=topics["clicks"] if clicks else None,
-        ),
-        *[jobs.start_quarantine_job(spark, topics[kind], kind, f"{run}/{kind}", f"{run}/checkpoint-{kind}") for kind in read],
+            fixation_path=fixation_path if fixations else None,
+            click_path=click_path if clicks else None,
+            quarantine_root=f"{run}/quarantine",
+        )
     )
     return read_latest(spark, f"{run}/snapshots", SNAPSHOT_SCHEMA)
 
@@ -285,7 +274,7 @@ def gaze_stream_app(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = inputs.region_index(spark, tables_dir)
     _finish(
         jobs.start_gaze_app_job(
-            spark, index, fx, ck, f"{run}/out", f"{run}/checkpoint", SNAPSHOT_SCHEMA
+            spark, index, fx, ck, f"{run}/out", f"{run}/checkpoint"
         )
     )
     snap = read_latest(spark, f"{run}/out/snapshots", SNAPSHOT_SCHEMA)
@@ -298,7 +287,7 @@ def live_tables_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     fx, ck, _ = _paths(tables_dir)
     _finish(
         jobs.start_gaze_app_job(
-            spark, inputs.region_index(spark, tables_dir), fx, ck, f"{run}/out", f"{run}/checkpoint", SNAPSHOT_SCHEMA,
+            spark, inputs.region_index(spark, tables_dir), fx, ck, f"{run}/out", f"{run}/checkpoint",
             starting_tables=restore_tables(inputs.changelog(spark, tables_dir)),
             positions=resume_positions(inputs.commits(spark, tables_dir)),
             group_id=APPLICATION_GROUP,

@@ -135,3 +135,16 @@ _SPARK_TYPES = {
 
 def spark_type(kind: str) -> T.DataType:
     return _SPARK_TYPES[kind]
+
+
+# A snapshot of the live per-area tables, stacked under their names.
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("store", T.StringType()),
+        T.StructField("aoi", T.StringType()),
+        T.StructField("fixation_count", T.LongType()),
+        T.StructField("total_duration_ms", T.DoubleType()),
+        T.StructField("avg_duration_ms", T.DoubleType()),
+        T.StructField("click_count", T.LongType()),
+    ]
+)

@@ -14,6 +14,8 @@ known to arrive within that delay of each other.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,6 +42,7 @@ from gazelens.schemas import (
     FIXATION_TOPIC,
     RECORD_ID,
     ROUTED_TOPIC,
+    SNAPSHOT_SCHEMA,
 )
 from gazelens.sources.topics import read_topic
 from gazelens.operators.consumer import after_resume_position
@@ -266,63 +269,28 @@ def start_kafka_routing_job(
 
 
 # ------------------------------------------------------------------ live tables
-def _fixation_side(stream: DataFrame, index: RegionIndex) -> DataFrame:
-    t = translate(_good(stream), index)
-    return t.select(
-        "aoi",
-        F.lit(1).cast("bigint").alias("is_fixation"),
-        F.col("duration_ms").alias("duration_ms"),
-        F.lit(0).cast("bigint").alias("is_click"),
-    )
-
-
-def _click_side(stream: DataFrame) -> DataFrame:
-    return _good(stream).where(F.col("aoi").isNotNull()).select(
-        "aoi",
-        F.lit(0).cast("bigint").alias("is_fixation"),
-        F.lit(None).cast("double").alias("duration_ms"),
-        F.lit(1).cast("bigint").alias("is_click"),
-    )
-
+def live_area_totals(translated: DataFrame | None, clicks: DataFrame | None) -> DataFrame:
+    """One row per area: fixation count, total duration, click count.
 
-def live_area_totals(
-    fixations: DataFrame | None,
-    clicks: DataFrame | None,
-    index: RegionIndex | None,
-    *,
-    translated_input: bool = False,
-) -> DataFrame:
-    """One running row per area: fixation count, total duration, click count.
-
-    Spark cannot join two streaming aggregates, so both streams are tagged,
-    unioned and aggregated once; the joined table is the rows where both
-    counts are positive.  Counts only grow, so no row is ever retracted.
-    With ``translated_input`` the fixations are already translated.
+    Both inputs are tagged, stacked and aggregated once; the joined table is
+    the rows where both counts are positive.  Either input can be left out.
     """
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
     sides = []
-    if fixations is not None:
-        if translated_input:
-            sides.append(
-                fixations.select(
-                    "aoi",
-                    F.lit(1).cast("bigint").alias("is_fixation"),
-                    F.col("duration_ms"),
-                    F.lit(0).cast("bigint").alias("is_click"),
-                )
-            )
-        else:
-            sides.append(_fixation_side(fixations, index))
+    if translated is not None:
+        sides.append(translated.select("aoi", one.alias("is_fixation"), "duration_ms", none.alias("is_click")))
     if clicks is not None:
-        sides.append(_click_side(clicks))
-    merged = sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1])
-    return merged.groupBy("aoi").agg(
+        no_duration = F.lit(None).cast("double").alias("duration_ms")
+        labelled = clicks.where(F.col("aoi").isNotNull())
+        sides.append(labelled.select("aoi", none.alias("is_fixation"), no_duration, one.alias("is_click")))
+    return reduce(DataFrame.unionByName, sides).groupBy("aoi").agg(
         F.sum("is_fixation").alias("fixation_count"),
         F.sum("duration_ms").alias("total_duration_ms"),
         F.sum("is_click").alias("click_count"),
     )
 
 
-def store_rows(totals: DataFrame, stores=(FIXATION_STATS_STORE, CLICK_COUNT_STORE, FIXATION_CLICK_STORE)) -> DataFrame:
+def store_rows(totals: DataFrame) -> DataFrame:
     """The named per-area tables of one consistent snapshot, stacked.
 
     Each area row yields its entry in every store it belongs to, in one pass
@@ -344,13 +312,11 @@ def store_rows(totals: DataFrame, stores=(FIXATION_STATS_STORE, CLICK_COUNT_STOR
             ),
         )
 
-    entries = []
-    if FIXATION_STATS_STORE in stores:
-        entries.append(entry(FIXATION_STATS_STORE, fc > 0, fc, total, avg, none_l))
-    if CLICK_COUNT_STORE in stores:
-        entries.append(entry(CLICK_COUNT_STORE, cc > 0, none_l, none_d, none_d, cc))
-    if FIXATION_CLICK_STORE in stores:
-        entries.append(entry(FIXATION_CLICK_STORE, (fc > 0) & (cc > 0), fc, total, avg, cc))
+    entries = [
+        entry(FIXATION_STATS_STORE, fc > 0, fc, total, avg, none_l),
+        entry(CLICK_COUNT_STORE, cc > 0, none_l, none_d, none_d, cc),
+        entry(FIXATION_CLICK_STORE, (fc > 0) & (cc > 0), fc, total, avg, cc),
+    ]
     e = F.col("__e")
     return (
         totals.select("aoi", F.explode(F.array(*entries)).alias("__e"))
@@ -378,32 +344,19 @@ def start_live_tables_job(
     max_files_per_trigger=None,
     dedupe_watermark=None,
     keep_snapshots: int = 3,
+    quarantine_root: str | None = None,
 ) -> StreamingQuery:
     """Keep the per-area tables current and publish a snapshot per batch.
 
     With both topics the snapshot holds ``fixationStats``, ``clickCount`` and
     ``FixationClickStats``; with one topic only its own table.  Undecodable
-    records are not in the tables; ``start_quarantine_job`` sets them aside.
+    records are not in the tables; they go to a folder per topic under
+    ``quarantine_root`` if it is given.
     """
-    fx = (
-        decoded_fixation_stream(
-            spark, fixation_path, max_files_per_trigger=max_files_per_trigger,
-            dedupe_watermark=dedupe_watermark, columns=APP_FIXATION_COLUMNS,
-        )
-        if fixation_path
-        else None
-    )
-    ck = decoded_click_stream(spark, click_path, max_files_per_trigger=max_files_per_trigger, dedupe_watermark=dedupe_watermark) if click_path else None
-    stores = []
-    if fx is not None:
-        stores.append(FIXATION_STATS_STORE)
-    if ck is not None:
-        stores.append(CLICK_COUNT_STORE)
-    if fx is not None and ck is not None:
-        stores.append(FIXATION_CLICK_STORE)
-    totals = live_area_totals(fx, ck, index)
-    publisher = SnapshotPublisher(snapshot_root, transform=lambda b: store_rows(b, tuple(stores)), keep=keep_snapshots)
-    return _start(totals, checkpoint, trigger, handler=publisher, mode="complete")
+    fixations = topic_stream(spark, fixation_path, max_files_per_trigger) if fixation_path else None
+    clicks = topic_stream(spark, click_path, max_files_per_trigger) if click_path else None
+    handler = AreaTablesBatch(index, snapshot_root, quarantine_root, keep=keep_snapshots)
+    return _start(decoded_topics(fixations, clicks, dedupe_watermark), checkpoint, trigger, handler=handler)
 
 
 def start_pupil_job(
@@ -588,50 +541,81 @@ def totals_of_snapshot(snapshot: DataFrame) -> DataFrame:
     return merge_totals(fx, ck)
 
 
-class GazeAppBatch:
-    """``foreachBatch`` handler of the whole application.
+def decoded_topics(fixations: DataFrame | None, clicks: DataFrame | None, dedupe_watermark: str | None = None) -> DataFrame:
+    """The distinct records of one or both topics in one narrow layout, under their ``topic``.
 
-    Each micro-batch is translated once; the same translated rows feed the
-    routed topic and the per-area tables, so a fixation's area and load key
-    agree between them.  Outputs are keyed by batch id and written once, so
-    a replayed batch changes nothing.
+    Records are decoded map-side before copies are removed by (topic, record
+    id), so raw bytes travel only for undecodable ones.
     """
+    sides = []
+    if fixations is not None:
+        no_label = F.lit(None).cast("string").alias("aoi")
+        sides.append(decode_fixation_topic(fixations).select(
+            F.lit(FIXATION_TOPIC).alias("topic"), *APP_FIXATION_COLUMNS, no_label, "log_time", "reason", _bad_payload()
+        ))
+    if clicks is not None:
+        unused = [F.lit(None).cast(t).alias(c) for c, t in (("ts_ms", "bigint"), ("x", "int"), ("y", "int"), ("pupil_size", "double"), ("duration_ms", "double"))]
+        sides.append(decode_click_topic(clicks).select(
+            F.lit(CLICK_TOPIC).alias("topic"), *RECORD_ID, *unused, "aoi", "log_time", "reason", _bad_payload()
+        ))
+    return distinct_stream(reduce(DataFrame.unionByName, sides), ("topic", *RECORD_ID), dedupe_watermark)
 
-    def __init__(self, index: RegionIndex, out_root: str, snapshot_schema, schema_id: int, keep: int):
+
+class AreaTablesBatch:
+    """``foreachBatch`` handler over ``decoded_topics``: per-area tables, quarantine and routed fixations.
+
+    Each micro-batch is decoded and translated once; the same translated rows
+    feed the routed topic and the per-area tables, so a fixation's area and
+    load key agree between them.  Outputs are keyed by batch id and written
+    once, so a replayed batch changes nothing.  ``quarantine_root`` and
+    ``routed_root`` are left out if None; without ``index`` only clicks count.
+    """
+
+    def __init__(
+        self,
+        index: RegionIndex | None,
+        snapshot_root: str,
+        quarantine_root: str | None = None,
+        routed_root: str | None = None,
+        *,
+        schema_id: int = DEFAULT_SCHEMA_ID,
+        keep: int = 3,
+    ):
         self.index = index
-        self.root = out_root
-        self.schema = snapshot_schema
+        self.snapshot_root, self.quarantine_root, self.routed_root = snapshot_root, quarantine_root, routed_root
         self.schema_id = schema_id
-        self.publisher = SnapshotPublisher(f"{out_root}/snapshots", keep=keep)
-
-    def _previous(self, spark, batch_id):
-        done = [d for i, d in finished_batches(spark, f"{self.root}/snapshots") if i < batch_id]
-        if not done:
-            return None
-        return totals_of_snapshot(spark.read.schema(self.schema).parquet(done[-1]))
+        self.publisher = SnapshotPublisher(snapshot_root, keep=keep)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+        spark, held = batch.sparkSession, []
+
+        def kept(df: DataFrame) -> DataFrame:
+            held.append(df.persist())
+            return held[-1]
+
         try:
-            topic = F.col("topic")
-            write_batch(_bad(batch.where(topic == FIXATION_TOPIC)), f"{self.root}/quarantine/fixations", batch_id)
-            write_batch(_bad(batch.where(topic == CLICK_TOPIC)), f"{self.root}/quarantine/clicks", batch_id)
-            fx = _good(batch.where(topic == FIXATION_TOPIC)).select(*APP_FIXATION_COLUMNS)
-            translated = translate(fx, self.index).persist()
-            write_batch(routed_frames(translated, self.schema_id), f"{self.root}/routed", batch_id, ("partition",))
-            if any(i == batch_id for i, _ in finished_batches(spark, f"{self.root}/snapshots")):
+            batch = kept(batch)
+            fixations, clicks = (batch.where(F.col("topic") == topic) for topic in (FIXATION_TOPIC, CLICK_TOPIC))
+            if self.quarantine_root:
+                write_batch(_bad(fixations), f"{self.quarantine_root}/fixations", batch_id)
+                write_batch(_bad(clicks), f"{self.quarantine_root}/clicks", batch_id)
+            translated = None
+            if self.index is not None:
+                translated = translate(_good(fixations).select(*APP_FIXATION_COLUMNS), self.index)
+            if self.routed_root:
+                translated = kept(translated)
+                write_batch(routed_frames(translated, self.schema_id), self.routed_root, batch_id, ("partition",))
+            done = finished_batches(spark, self.snapshot_root)
+            if any(number == batch_id for number, _ in done):
                 return
-            clicks = _good(batch.where(topic == CLICK_TOPIC)).select("aoi", "reason")
-            increment = live_area_totals(translated, clicks, None, translated_input=True)
-            # one row per area, read by each stacked store
-            totals = merge_totals(self._previous(spark, batch_id), increment).persist()
+            before = [folder for number, folder in done if number < batch_id]
+            previous = totals_of_snapshot(spark.read.schema(SNAPSHOT_SCHEMA).parquet(before[-1])) if before else None
+            # One row per area, read by each stacked table.
+            totals = kept(merge_totals(previous, live_area_totals(translated, _good(clicks))))
             self.publisher(store_rows(totals), batch_id)
         finally:
-            for name in ("batch", "translated", "totals"):
-                df = locals().get(name)
-                if df is not None:
-                    df.unpersist()
+            for df in held:
+                df.unpersist()
 
 
 def _saved_positions(spark: SparkSession, positions: DataFrame, out_root: str) -> DataFrame:
@@ -647,7 +631,6 @@ def start_gaze_app_job(
     clicks,
     out_root: str,
     checkpoint: str,
-    snapshot_schema,
     *,
     schema_id: int = DEFAULT_SCHEMA_ID,
     trigger=None,
@@ -678,20 +661,10 @@ def start_gaze_app_job(
         starts = _saved_positions(spark, positions, out_root)
         fixations = after_resume_position(fixations, starts, group_id, FIXATION_TOPIC)
         clicks = after_resume_position(clicks, starts, group_id, CLICK_TOPIC)
-    # Both topics are decoded map-side into one narrow layout, then copies
-    # are removed by (topic, record id); raw bytes travel only for bad rows.
-    fx = decode_fixation_topic(fixations).select(
-        F.lit(FIXATION_TOPIC).alias("topic"), *APP_FIXATION_COLUMNS,
-        F.lit(None).cast("string").alias("aoi"), "log_time", "reason", _bad_payload(),
-    )
-    ck = decode_click_topic(clicks).select(
-        F.lit(CLICK_TOPIC).alias("topic"), "log_partition", "log_offset",
-        *[F.lit(None).cast(t).alias(c) for c, t in (("ts_ms", "bigint"), ("x", "int"), ("y", "int"), ("pupil_size", "double"), ("duration_ms", "double"))],
-        "aoi", "log_time", "reason", _bad_payload(),
+    handler = AreaTablesBatch(
+        index, f"{out_root}/snapshots", f"{out_root}/quarantine", f"{out_root}/routed", schema_id=schema_id, keep=keep_snapshots
     )
-    records = distinct_stream(fx.unionByName(ck), ("topic", *RECORD_ID), dedupe_watermark)
-    handler = GazeAppBatch(index, out_root, snapshot_schema, schema_id, keep_snapshots)
-    return _start(records, checkpoint, trigger, handler=handler)
+    return _start(decoded_topics(fixations, clicks, dedupe_watermark), checkpoint, trigger, handler=handler)
 
 
 # ------------------------------------------------------------------ consumer

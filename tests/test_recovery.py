@@ -37,7 +37,7 @@ def test_tables_go_on_from_restored_ones(spark, tmp_path):
     def run(positions):
         _finish(
             jobs.start_gaze_app_job(
-                spark, RegionIndex(five_bands(spark)), fx, ck, out, f"{tmp_path}/state", streams.SNAPSHOT_SCHEMA,
+                spark, RegionIndex(five_bands(spark)), fx, ck, out, f"{tmp_path}/state",
                 starting_tables=restored, positions=positions, group_id="app",
             )
         )

@@ -195,7 +195,7 @@ def test_whole_app_restart_and_micro_batches(spark, topics):
     out, ckpt = str(tmp / "app"), str(tmp / "app-ckpt")
 
     def run():
-        q = jobs.start_gaze_app_job(spark, index, fx, ck, out, ckpt, SNAPSHOT_SCHEMA, max_files_per_trigger=1)
+        q = jobs.start_gaze_app_job(spark, index, fx, ck, out, ckpt, max_files_per_trigger=1)
         q.awaitTermination()
         assert q.exception() is None
 
