@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gazelens.functions.avro_codec import with_avro_frames, with_decoded_frames
 from gazelens.operators import changelog as history
-from gazelens.operators import archive, consumer, looks, participants, paths, reach, segments, sequences, sessions, shifts, stats, store
+from gazelens.operators import archive, consumer, looks, participants, paths, periods, reach, segments, sequences, sessions, shifts, stats, store
 from gazelens.operators.aoi import uniform_aoi
 from gazelens.operators.fixations import CONTENT_COLUMNS, TRANSLATED_COLUMNS
 from gazelens.operators.fixations import content_filter as project_content
@@ -494,6 +494,11 @@ def layout_attention_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.attention_shifts(looks, inputs.regions(spark, tables_dir))
 
 
+def attention_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady attention, with the share of each area in them."""
+    return periods.steady_periods(inputs.translated(spark, tables_dir, columns=("ts_ms", "aoi")))
+
+
 def click_preceding_fixation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per labelled click: when its area was last looked at before, and how long before."""
     clicks = materialized(inputs.clicks(spark, tables_dir, columns=("aoi", "ts_ms")).where("aoi is not null"))
