@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazelens.llm.columns import bound, line_key
@@ -61,6 +61,13 @@ class LineRuns:
         return lines.join(firsts.hint("merge"), [*_HASH, "doc"], "left_anti")
 
 
+def place_in_order(ids: DataFrame) -> Column:
+    """A number that never falls along the order of the column `doc`: text ids go by their first seven bytes."""
+    if ids.schema["doc"].dataType.typeName() != "string":
+        return F.col("doc")
+    return F.conv(F.rpad(F.substring(F.hex("doc"), 1, 14), 14, "0"), 16, 10).cast("long")
+
+
 def hashed_lines(docs: DataFrame, id_column: str, text_column: str, shortest: int) -> DataFrame:
     """(doc, version, place, high, low) for every line long enough; `version` tells apart texts under one id."""
     text = F.coalesce(F.col(text_column), F.lit(""))
@@ -90,9 +97,10 @@ def drop_repeated_lines(
     that repeat an id are one document.
     """
     lines = materialized(hashed_lines(docs, id_column, text_column, shortest))
+    order = place_in_order(lines)
     shares = [k / batches for k in range(1, batches)]
-    cuts = lines.agg(F.percentile_approx("doc", F.array(*map(F.lit, shares)), 1000)).first()[0] if shares else []
-    batch = sum((F.col("doc") > cut).cast("int") for cut in cuts or []) + F.lit(0)
+    cuts = lines.agg(F.percentile_approx(order, F.array(*map(F.lit, shares)), 1000)).first()[0] if shares else []
+    batch = sum((order > cut).cast("int") for cut in cuts or []) + F.lit(0)
     runs = LineRuns()
     for number in range(len(cuts or []) + 1):
         runs.add(lines.where(batch == number))

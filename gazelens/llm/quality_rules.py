@@ -152,7 +152,10 @@ def judge_documents(
 def kept_documents(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", host_column: str = "source", **limits
 ) -> DataFrame:
-    """The documents that pass all rules, all columns kept."""
+    """The documents that pass all rules, all columns kept.
+
+    If one of several rows under an id is rejected, all of them go; rows without an id stay.
+    """
     judged = judge_documents(docs, id_column, text_column, host_column, **limits)
     rejected = judged.where(~F.col("kept") & F.col("doc_id").isNotNull()).select(F.col("doc_id").alias(id_column)).distinct()
     return docs.join(rejected, id_column, "left_anti").select(docs.columns)

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 #: Terms that block a page alone.
 STRICT_TERMS = ["casino", "escort", "hentai", "malware", "phishing", "porn", "porno", "spam", "torrent", "viagra", "warez", "xxx"]
-#: Terms that block a page together with others, and their weights.
+#: Terms that block a page together with others, and their weights: 2 for words of
+#: unwanted trades, 1 for words that ordinary pages use too.
 SOFT_TERMS = {
-    "ads": 1, "adult": 1, "bet": 1, "bets": 1, "bonus": 1, "cheap": 1, "click": 1, "deals": 1, "farm": 1, "free": 1, "jackpot": 1,
-    "loan": 1, "loans": 1, "pill": 1, "pills": 1, "poker": 1, "popup": 1, "promo": 1, "sex": 1, "slots": 1, "track": 1, "tracker": 1, "win": 1,
+    "ads": 2, "adult": 2, "bet": 2, "bets": 2, "bonus": 1, "cheap": 1, "click": 1, "deals": 1, "farm": 1, "free": 1, "jackpot": 2,
+    "loan": 1, "loans": 2, "pill": 2, "pills": 2, "poker": 2, "popup": 2, "promo": 1, "sex": 2, "slots": 2, "track": 1, "tracker": 2, "win": 1,
 }
-#: Weight of distinct soft terms that blocks a page.
-SOFT_LIMIT = 2
+#: Weight of distinct soft terms that blocks a page; no term reaches it alone.
+SOFT_LIMIT = 3
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -87,8 +88,8 @@ def judge_urls(
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, strict_terms, soft_weight) for every page.
 
-    A null or malformed URL has an empty host and path, no rule and no terms,
-    and is allowed.  Repeated rows are judged as often as they come.
+    A null URL has no terms and is allowed.  A text without `://` has an empty host and
+    path and no rule, so its terms alone decide.  Repeated rows are judged as often as they come.
     """
     source = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"))
     schema = source.selectExpr("*", "0 as strict_terms", "0 as soft_weight").schema
