@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from gazelens.operators import archive
 from gazelens.operators.archive import without_resends
 from gazelens.operators.looks import last_looks
 from gazelens.operators.participants import identities
@@ -114,6 +115,19 @@ def test_archiving_again_adds_only_new_records(spark, tmp_path):
     assert (held("fixations"), held("quarantine/fixations"), held("clicks")) == ([0, 1, 2, 3, 4, 5, 20], [8, 21], [1])
 
 
+def test_archive_sorts_out_resends_once(spark, tables_root, tmp_path, monkeypatch):
+    plans, add = [], archive.add_new_rows
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        add(rows, *args)
+
+    monkeypatch.setattr(archive, "add_new_rows", noted)
+    counts = batch.event_archive(spark, f"{tables_root}/odd", str(tmp_path / "archive"))
+    assert counts.count() and len(plans) == 4
+    assert not [plan for plan in plans if "Exchange" in plan or "Aggregate" in plan]
+
+
 def test_jobs_agree_on_sample_tables(spark, tables_root, tmp_path):
     odd = f"{tables_root}/odd"
     archived = batch.event_archive(spark, odd, str(tmp_path / "archive")).collect()
