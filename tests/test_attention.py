@@ -8,6 +8,7 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from gazelens.operators import paths, reach, shifts
 
@@ -57,6 +58,19 @@ def test_shared_paths_equal_plain_counts(spark, sessions_per_path, per_bucket):
     assert {tuple(row) for row in found.collect()} == expected and max(stops for _, stops, _, _ in expected) > 2
 
 
+def test_shared_paths_read_every_fixation_once(spark):
+    rows = looks(random.Random(3), [f"p{i}" for i in range(10)], 20)
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def noted(offset):
+        read.add(1)
+        return offset
+
+    frame = spark.createDataFrame(rows, LOOK).withColumn("log_offset", noted.asNondeterministic()("log_offset"))
+    assert paths.shared_paths(frame).count() and read.value == len(rows)
+
+
 def test_no_session_shares_no_path(spark):
     nobody = spark.createDataFrame([(None, 0, 0, 0, "A", 60.0)], LOOK)
     assert paths.shared_paths(nobody).count() == 0
