@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from gazelens.llm import collocations
 from tests.llm.helpers import corpus, odd_texts, text
 
@@ -57,6 +60,44 @@ def test_a_full_filter_still_gives_exact_counts(spark, monkeypatch):
     assert found == ranked([("en", t) for t in texts], 5, collocations.BEST)
 
 
+def test_counts_over_many_batches_and_above_one_byte(spark):
+    rng = random.Random(21)
+    texts = odd_texts(rng) + [text(rng, 30) for _ in range(20)]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3")
+    try:
+        for support in (5, 700):
+            found = collocations.collocations(corpus(spark, texts).repartition(4), support=support)
+            assert {tuple(row) for row in found.collect()} == ranked([("en", t) for t in texts], support, collocations.BEST)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_packs_are_small_and_keep_every_count():
+    rng = np.random.default_rng(5)
+    different = rng.integers(0, 1 << 64, 200_000, np.uint64)
+    times = np.where(np.arange(len(different)) % 1000, 1, rng.integers(1, 1200, len(different)))
+    packs = collocations._packed(np.repeat(different, times), 1)
+    assert packs.nbytes < 5 * len(different)
+    found = Counter()
+    for key, count in zip(*(column.tolist() for column in collocations._unpacked(packs))):
+        found[key] += count
+    expected = Counter()
+    for key, count in zip((different >> np.uint64(collocations.KEPT_SHIFT)).tolist(), times.tolist()):
+        expected[key + (1 << 36)] += count
+    assert found == expected
+
+
+def test_a_sparse_filter_travels_in_little_space():
+    known = collocations.PhraseFilter()
+    known.places[::5000] = 1 << 7
+    sent = pickle.dumps(known)
+    keys = np.random.default_rng(1).integers(0, 1 << 64, 100_000, np.uint64)
+    assert len(sent) < known.places.nbytes / 50
+    assert (pickle.loads(sent).places == known.places).all() and (pickle.loads(sent).holds(keys) == known.holds(keys)).all()
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.collocations(corpus(spark, ["ka lo"]).where("false")).count() == 0
     assert collocations.collocations(corpus(spark, [None, "", "ka"])).count() == 0
